@@ -80,9 +80,10 @@ def _busiest(unit: str) -> str:
 
 
 TRAFFIC_PEAKS = f"""
+    WITH h AS ({_busiest("hour")}), m AS ({_busiest("minute")})
     SELECT log_date, records, hour(h.began)::INT AS peak_hour, h.n AS peak_hour_records,
            m.began AS peak_minute, m.n AS peak_minute_records, h.n / (records / 24) AS peak_to_mean
-    FROM ({TRAFFIC_BY_DATE}) JOIN ({_busiest("hour")}) h USING (log_date) JOIN ({_busiest("minute")}) m USING (log_date)
+    FROM ({TRAFFIC_BY_DATE}) JOIN h USING (log_date) JOIN m USING (log_date)
 """
 
 HOURLY_ERROR_RATE = """

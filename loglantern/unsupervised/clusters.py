@@ -62,5 +62,5 @@ def cluster_addresses(logs: DataFrame, clusters: int = CLUSTERS, restarts: int =
     if seen["rows"] < 2:
         return behaviour.withColumn("cluster", F.lit(0))
     features = {"features": array_to_vector(F.col("point"))}
-    model = _best_of(points.withColumns(features), clusters, restarts)
+    model = _best_of(points.withColumns(features), min(clusters, seen["rows"]), restarts)
     return model.transform(located.withColumns(features)).select(*behaviour.columns, F.col("prediction").alias("cluster"))
