@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.measures import ratio_or_zero, record_count, sum_or_zero, sums
+from loglantern.functions.measures import ratio_or_zero, record_count, sum_or_zero, sums, suspicious_count
 from loglantern.functions.requests import NORMAL, SUSPICIOUS, is_suspicious
 from loglantern.operators.ranking import with_running_totals
 from loglantern.plans.scratch import materialize
@@ -84,9 +84,10 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     histogram = scored.groupBy(highest_exceeded.alias("threshold_percent")).agg(
         F.count_if(is_suspicious()).alias("positives"), F.count_if(~is_suspicious()).alias("negatives")
     )
-    thresholds = scored.sparkSession.range(1, 100, numPartitions=1).select(F.col("id").cast("int").alias("threshold_percent"))
-    in_order = Window.orderBy("threshold_percent")
-    above, below = in_order.rowsBetween(0, Window.unboundedFollowing), in_order.rowsBetween(Window.unboundedPreceding, -1)
+    percents = scored.sparkSession.range(1, 100, numPartitions=1)
+    thresholds = percents.select(F.col("id").cast("int").alias("threshold_percent"))
+    above = Window.orderBy("threshold_percent").rowsBetween(0, Window.unboundedFollowing)
+    below = Window.orderBy("threshold_percent").rowsBetween(Window.unboundedPreceding, -1)
     return (
         histogram.unionByName(thresholds, allowMissingColumns=True)
         .groupBy("threshold_percent")
@@ -104,6 +105,20 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of probability: what the model claims on average, and the share that is truly suspicious.
+
+    The two agree only if probabilities can be taken at face value, as alert levels assume.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("probability_from")).agg(
+        record_count(),
+        suspicious_count(),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(is_suspicious().cast("int")).alias("suspicious_share"),
+    )
+
+
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row with the exact ROC AUC, average precision and log loss; no score is binned or sampled."""
     against = F.when(is_suspicious(), -F.col("score")).otherwise(F.col("score"))
@@ -120,11 +135,12 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
     positives, so_far = F.col("positives").cast("double"), F.col("positives_so_far")
     negatives = F.col("records") - positives
+    precision = so_far / F.col("records_so_far")
     pairs = F.sum(positives) * F.sum(negatives)
     return ranked.agg(
         sum_or_zero("records").alias("records"),
         sum_or_zero("positives").alias("positives"),
         F.try_divide(F.sum(negatives * (so_far - positives / 2)), pairs).alias("roc_auc"),
-        F.when(pairs > 0, F.sum(positives * so_far / F.col("records_so_far")) / F.sum(positives)).alias("average_precision"),
+        F.when(pairs > 0, F.sum(positives * precision) / F.sum(positives)).alias("average_precision"),
         F.try_divide(F.sum("loss"), F.sum("records")).alias("log_loss"),
     )

@@ -13,8 +13,8 @@ from loglantern.errors import InputError
 from loglantern.features.text import TextSettings
 from loglantern.operators.sampling import DEFAULT_SEED, sample_rows
 from loglantern.plans.scratch import materialize
-from loglantern.schema import TABLE_SCHEMAS
 from loglantern.sources.json_lines import open_logs
+from loglantern.sources.tables import replace_output
 
 DASHBOARD_SAMPLE_SIZE = 200
 DASHBOARD_SAMPLE_LIMITS = (50, 2_000)
@@ -40,15 +40,12 @@ def train_final(
     spark: SparkSession, source: str, model_folder: str, settings: TextSettings, c: float = 1.0
 ) -> DataFrame:
     """Train on every record, save the model for deployment, and return its table of terms."""
-    save_model(spark, fit_logs(open_logs(spark, source), settings, c), model_folder)
-    return spark.read.schema(TABLE_SCHEMAS["model_terms"]).parquet(model_folder)
+    return save_model(spark, fit_logs(open_logs(spark, source), settings, c), model_folder)
 
 
 def score_all(spark: SparkSession, source: str, model: LinearModel, output: str) -> DataFrame:
     """Score every request, store the predictions in place of the earlier ones, and return them."""
-    predictions = prediction_table(score_logs(open_logs(spark, source), model), "probability")
-    predictions.write.mode("overwrite").parquet(output)
-    return spark.read.schema(predictions.schema).parquet(output)
+    return replace_output(prediction_table(score_logs(open_logs(spark, source), model), "probability"), output)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.errors import InputError
+from loglantern.features.term_matrix import Features
 from loglantern.features.vocabulary import Vocabulary, read_term_table, write_term_table
 from loglantern.schema import TABLE_SCHEMAS
 from loglantern.sources.tables import local_table, read_table, table_path
@@ -21,15 +22,20 @@ class LinearModel:
     weights: np.ndarray
     intercept: float
 
+    def scores(self, cells: Features) -> np.ndarray:
+        """The score of each row of a batch's feature matrix."""
+        return cells.row_sums(cells.values * self.weights[cells.columns]) + self.intercept
+
     def rows(self) -> list[tuple[str, float, float]]:
         """The model as `(term, idf, weight)` rows, the intercept first."""
         terms = zip(self.vocabulary.terms.to_pylist(), self.vocabulary.idf.tolist(), self.weights.tolist())
         return [(INTERCEPT_TERM, 0.0, float(self.intercept)), *terms]
 
 
-def save_model(spark: SparkSession, model: LinearModel, folder: str) -> None:
+def save_model(spark: SparkSession, model: LinearModel, folder: str) -> DataFrame:
     """Save a model in place of the earlier one. Text settings, terms and weights share one file."""
-    write_term_table(local_table(spark, model.rows(), TABLE_SCHEMAS["model_terms"]), model.vocabulary.settings, folder)
+    table = local_table(spark, model.rows(), TABLE_SCHEMAS["model_terms"])
+    return write_term_table(table, model.vocabulary.settings, folder)
 
 
 def load_model(spark: SparkSession, path: str, stop_words: DataFrame | None = None) -> LinearModel:

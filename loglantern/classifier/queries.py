@@ -156,6 +156,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_scored(spark, data_dir))
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the deployed model's probabilities match how often requests really are suspicious."""
+    return evaluation.calibration(_scored(spark, data_dir))
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the deployed model ranks suspicious above normal requests, at no particular threshold."""
     return evaluation.ranking_quality(_scored(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.classifier.model import LinearModel
-from loglantern.features.term_matrix import find_terms, per_row, tfidf
+from loglantern.features.term_matrix import find_terms, tfidf
 from loglantern.features.text import with_label, with_text
 from loglantern.functions.requests import class_name, is_suspicious
 from loglantern.plans.barriers import with_column_once
@@ -22,11 +22,7 @@ def assess(text: Column | str, model: LinearModel) -> Column:
     def assess_batch(texts: pa.Array) -> pa.Array:
         found = find_terms(texts, vocabulary.settings.stop_words)
         cells = tfidf(found, vocabulary.terms, vocabulary.idf)
-        columns = [
-            np.bincount(cells.rows, cells.values * model.weights[cells.columns], len(texts)) + float(model.intercept),
-            np.bincount(found.rows, minlength=len(texts)),
-            np.bincount(cells.rows, cells.counts, len(texts)).astype(np.int64),
-        ]
+        columns = [model.scores(cells), np.bincount(found.rows, minlength=len(texts)), cells.row_sums(cells.counts)]
         return pa.StructArray.from_arrays(columns, ["score", "terms", "known_terms"])
 
     return assess_batch(F.lower(text))
@@ -66,16 +62,13 @@ def explain_flags(logs: DataFrame, model: LinearModel, terms_per_record: int = 3
     def raising_terms(texts: pa.Array) -> pa.Array:
         cells = vocabulary.features(texts)
         added = cells.values * model.weights[cells.columns]
-        flagged = np.bincount(cells.rows, added, len(texts)) + model.intercept > 0
-        raising = flagged[cells.rows] & (added > 0)
-        terms = vocabulary.terms.take(cells.columns[raising])
-        return per_row(cells.rows[raising], len(texts), rank=-added[raising], term=terms)
+        raising = (model.scores(cells) > 0)[cells.rows] & (added > 0)
+        return cells.row_lists(raising, rank=-added[raising], term=vocabulary.terms.take(cells.columns[raising]))
 
     strongest = F.slice(F.sort_array(raising_terms(F.lower("text"))), 1, terms_per_record)
     return (
         with_text(logs, vocabulary.settings.excluded_fields)
         .select("log_id", F.posexplode(strongest).alias("position", "reason"))
-        .select(
-            "log_id", (F.col("position") + 1).alias("place"), "reason.term", (-F.col("reason.rank")).alias("contribution")
-        )
+        .withColumns({"place": F.col("position") + 1, "contribution": -F.col("reason.rank")})
+        .select("log_id", "place", "reason.term", "contribution")
     )

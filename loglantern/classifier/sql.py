@@ -26,7 +26,9 @@ _SCORED_BLIND = _scored(record_json(name for name in TEXT_FIELDS if name not in
 _SCORED_SORTED = _scored(record_json(sorted(TEXT_FIELDS, key=json_key), keep_nulls=True))
 
 _SHOWN = "log_id, logged_at, ip_address, method, endpoint, status_code"
-_CLASS_NAMES = "if(label = 1, 'SUSPICIOUS', 'NORMAL') AS true_label, if(flagged, 'SUSPICIOUS', 'NORMAL') AS predicted_label"
+_CLASS_NAMES = """
+    if(label = 1, 'SUSPICIOUS', 'NORMAL') AS true_label, if(flagged, 'SUSPICIOUS', 'NORMAL') AS predicted_label
+"""
 _F1 = _ratio('2 * "precision" * recall', '"precision" + recall')
 
 SCORE_LOGS = f"SELECT log_id, score, probability, flagged FROM ({SCORED_LOGS})"
@@ -51,8 +53,8 @@ CLASSIFICATION_REPORT = f"""
     WITH scored AS MATERIALIZED (SELECT label, flagged::INT AS prediction FROM ({SCORED_LOGS})),
     per_class AS (
         SELECT c::VARCHAR AS report_row,
-               {_ratio("count(*) FILTER (label = c AND prediction = c)", "count(*) FILTER (prediction = c)")} AS "precision",
-               {_ratio("count(*) FILTER (label = c AND prediction = c)", "count(*) FILTER (label = c)")} AS recall,
+               coalesce(avg((label = c)::INT) FILTER (prediction = c), 0) AS "precision",
+               coalesce(avg((prediction = c)::INT) FILTER (label = c), 0) AS recall,
                {_F1} AS f1, count(*) FILTER (label = c) AS support
         FROM (VALUES (0), (1)) classes(c) LEFT JOIN scored ON c IN (label, prediction) GROUP BY c)
     SELECT * FROM per_class
@@ -76,6 +78,12 @@ THRESHOLD_SWEEP = f"""
           FROM range(1, 100) thresholds(t))
 """
 
+PROBABILITY_CALIBRATION = f"""
+    SELECT least(floor(probability * 10), 9) / 10 AS probability_from, count(*) AS records, {SUSPICIOUS},
+           avg(probability) AS mean_probability, avg(label) AS suspicious_share
+    FROM ({SCORED_LOGS}) GROUP BY 1
+"""
+
 RANKING_QUALITY = f"""
     SELECT count(*) AS records, count(*) FILTER (label = 1) AS positives,
            sum(negatives_up_to - tied_negatives / 2) FILTER (label = 1)
@@ -123,7 +131,8 @@ RECALL_BY_PATTERN = f"""
 """
 
 SCORING_TEXT_SKEW = f"""
-    SELECT trained.label, trained.flagged AS flagged_as_trained, by_key.flagged AS flagged_as_sorted, count(*) AS records
+    SELECT trained.label, trained.flagged AS flagged_as_trained, by_key.flagged AS flagged_as_sorted,
+           count(*) AS records
     FROM ({SCORED_LOGS}) trained JOIN ({_SCORED_SORTED}) by_key USING (log_id) GROUP BY ALL
 """
 

@@ -7,6 +7,8 @@ group of trials: once to count terms per part, and once to build all their examp
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,10 @@ from loglantern.classifier.examples import Examples, Probe, Subset
 from loglantern.classifier.regression import Fit, run_fits
 from loglantern.classifier.training import both_classes
 from loglantern.features.text import TextSettings, with_label, with_text
-from loglantern.features.vocabulary import choose_vocabulary, count_terms
+from loglantern.features.vocabulary import Vocabulary, choose_vocabulary, count_terms
 from loglantern.functions.measures import sums
 from loglantern.functions.times import SLOT_ORIGIN, WEEK, slot_number
-from loglantern.plans.scratch import materialize
+from loglantern.plans.scratch import materialized
 from loglantern.plans.sizing import collect_bounded
 from loglantern.sources.tables import local_table
 
@@ -49,6 +51,23 @@ class Outcome:
     excess: float
 
 
+class _Run(NamedTuple):
+    trial: Trial
+    c: float
+    fit: Fit
+    test_subset: int
+
+
+def _vocabularies(corpus: DataFrame, part: Column, settings: TextSettings, trials: Sequence[Trial]) -> list[Vocabulary]:
+    vocabularies = []
+    with materialized(count_terms(corpus, settings, part), "term-counts") as term_counts:
+        for trial in trials:
+            seen = term_counts.where(F.col("part").isin(*trial.train_parts))
+            totals = seen.groupBy("term").agg(*sums("total_count", "doc_count"))
+            vocabularies.append(choose_vocabulary(totals, sum(trial.class_sizes), settings))
+    return vocabularies
+
+
 def _labels_per_part(labelled: DataFrame, part: Column) -> dict[int, Counter]:
     counts = defaultdict(Counter)
     for number, label, records in collect_bounded(labelled.groupBy(part, "label").count(), 2 * _MAX_PARTS, "parts"):
@@ -60,25 +79,21 @@ def run_trials(
     labelled: DataFrame, part: Column, settings: TextSettings, trials: Sequence[Trial], strengths: Sequence[float]
 ) -> Iterator[Outcome]:
     """Fit features and one model per strength to each trial's training parts, and test them."""
-    if not trials:
-        return
     corpus = with_text(labelled, settings.excluded_fields)
-    term_counts = materialize(count_terms(corpus, settings, part), "term-counts")
-    for first in range(0, len(trials), TRIALS_PER_GROUP):
+    vocabularies = _vocabularies(corpus, part, settings, trials) if trials else []
+    for group in batched(zip(trials, vocabularies), TRIALS_PER_GROUP):
         subsets, runs = [], []
-        for trial in trials[first : first + TRIALS_PER_GROUP]:
-            seen = term_counts.where(F.col("part").isin(*trial.train_parts))
-            seen = seen.groupBy("term").agg(*sums("total_count", "doc_count"))
-            vocabulary = choose_vocabulary(seen, sum(trial.class_sizes), settings)
+        for trial, vocabulary in group:
             training, testing = len(subsets), len(subsets) + 1
             subsets += [Subset(vocabulary, trial.train_parts), Subset(vocabulary, (trial.test_part,))]
-            runs += [(trial, c, Fit(training, len(vocabulary.terms), trial.class_sizes, c), testing) for c in strengths]
+            for c in strengths:
+                runs.append(_Run(trial, c, Fit(training, len(vocabulary.terms), trial.class_sizes, c), testing))
         with Examples(corpus, subsets, part) as examples:
-            run_fits(examples, [fit for _, _, fit, _ in runs])
-            tests = examples.sums([Probe(testing, fit.coefficients) for _, _, fit, testing in runs])
-        for (trial, c, _, _), test in zip(runs, tests):
+            run_fits(examples, [run.fit for run in runs])
+            tests = examples.sums([Probe(run.test_subset, run.fit.coefficients) for run in runs])
+        for run, test in zip(runs, tests):
             # The intercept's gradient is the sum of probability minus label.
-            yield Outcome(trial, c, test.loss, float(test.gradient[0, 0]))
+            yield Outcome(run.trial, run.c, test.loss, float(test.gradient[0, 0]))
 
 
 def tune_regularisation(

@@ -27,7 +27,8 @@ def label_leaks(logs: DataFrame, settings: TextSettings, least_percent: int = 1)
         .groupBy("term")
         .agg(holders(1).alias("suspicious_records"), holders(0).alias("normal_records"))
         .where((suspicious > 0) & (suspicious * 100 >= class_size * least_percent))
-        .withColumns({"coverage": suspicious / class_size, "purity": suspicious / (suspicious + F.col("normal_records"))})
+        .withColumn("coverage", suspicious / class_size)
+        .withColumn("purity", suspicious / (suspicious + F.col("normal_records")))
     )
 
 

@@ -33,11 +33,8 @@ def record_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's text without JSON punctuation: with apostrophes for training, without for scoring."""
-    return _corpus(spark, data_dir).select(
-        "log_id",
-        text.cleaned("text").alias("training_text"),
-        text.cleaned("text", strip_apostrophes=True).alias("scoring_text"),
-    )
+    both = text.with_cleaned_texts(_corpus(spark, data_dir))
+    return both.select("log_id", "training_text", "scoring_text")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

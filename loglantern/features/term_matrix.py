@@ -17,20 +17,36 @@ _BLANK_ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() or chr(b) == "_
 
 
 class Occurrences(NamedTuple):
-    """Occurrence `n` is of the term `terms[codes[n]]` in the text at `rows[n]`."""
+    """Occurrence `n` is of the term `terms[codes[n]]` in text `rows[n]` of `row_count` texts."""
 
     terms: pa.Array
     rows: np.ndarray
     codes: np.ndarray
+    row_count: int
+
+    def of_rows(self, chosen: np.ndarray) -> "Occurrences":
+        """The occurrences in the rows that a mask chooses, with those rows numbered anew."""
+        kept = chosen[self.rows]
+        return Occurrences(self.terms, (np.cumsum(chosen) - 1)[self.rows[kept]], self.codes[kept], int(chosen.sum()))
 
 
 class Features(NamedTuple):
-    """The filled cells of a TF-IDF matrix, by row and then by vocabulary position."""
+    """The filled cells of a TF-IDF matrix, by row and vocabulary position, and each row's scale factor."""
 
     rows: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
     values: np.ndarray
+    row_scales: np.ndarray
+
+    def row_sums(self, per_cell: np.ndarray) -> np.ndarray:
+        """For each row, the sum of a number that is given per cell."""
+        return np.bincount(self.rows, per_cell, len(self.row_scales)).astype(per_cell.dtype)
+
+    def row_lists(self, chosen: np.ndarray | slice = slice(None), **fields: np.ndarray | pa.Array) -> pa.ListArray:
+        """For each row, a list of structs from fields that are given per chosen cell."""
+        offsets = np.searchsorted(self.rows[chosen], np.arange(len(self.row_scales) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -56,6 +72,7 @@ def find_terms(texts: pa.Array, stop_words: Sequence[str]) -> Occurrences:
         pa.concat_arrays([tokens, pc.binary_join_element_wise(tokens.take(firsts), tokens.take(seconds), " ")]),
         np.concatenate([rows, rows[1:][neighbours]]),
         np.concatenate([codes, len(tokens) + pairs.indices.to_numpy()]),
+        len(texts),
     )
 
 
@@ -71,11 +88,6 @@ def tfidf(found: Occurrences, terms: pa.Array, idf: np.ndarray) -> Features:
     known = positions >= 0
     rows, columns, counts = count_cells(found.rows[known], positions[known])
     values = counts * idf[columns]
-    lengths = np.sqrt(np.bincount(rows, values * values))
-    return Features(rows, columns, counts, values / np.where(lengths > 0, lengths, 1.0)[rows])
-
-
-def per_row(rows: np.ndarray, row_count: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
-    """Cells that are ordered by row, as one list of structs for each row."""
-    offsets = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+    lengths = np.sqrt(np.bincount(rows, values * values, found.row_count))
+    lengths[lengths == 0] = 1
+    return Features(rows, columns, counts, values / lengths[rows], 1 / lengths)

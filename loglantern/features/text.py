@@ -70,6 +70,13 @@ def cleaned(text: Column | str, strip_apostrophes: bool = False) -> Column:
     return F.trim(F.lower(F.regexp_replace(text, rf"[{_SEPARATORS}{apostrophe}\p{{IsWhite_Space}}]+", " ")))
 
 
+def with_cleaned_texts(corpus: DataFrame) -> DataFrame:
+    """Add `training_text`, cleaned with its apostrophes kept, and `scoring_text`, cleaned without them."""
+    stripped = F.when(F.col("text").contains("'"), cleaned("text", strip_apostrophes=True))
+    with_training_text = corpus.withColumn("training_text", cleaned("text"))
+    return with_training_text.withColumn("scoring_text", F.coalesce(stripped, "training_text"))
+
+
 def tokenize(corpus: DataFrame) -> DataFrame:
     """Add `tokens`: the runs of two or more letters, numerals or underscores in the lower-cased text."""
     return corpus.withColumn("tokens", F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0))

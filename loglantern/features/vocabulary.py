@@ -7,15 +7,17 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
-from loglantern.features.term_matrix import Features, count_cells, find_terms, per_row, tfidf
+from loglantern.features.term_matrix import Features, count_cells, find_terms, tfidf
 from loglantern.features.text import TextSettings
+from loglantern.functions.measures import sums
 from loglantern.plans.sizing import collect_bounded
 from loglantern.sources import files
-from loglantern.sources.tables import local_table
+from loglantern.sources.tables import local_table, replace_output
 
 VOCABULARY_SIZE = 4_000
 # Every task gets a copy of the vocabulary, so its size is checked wherever one is made or loaded.
@@ -43,40 +45,53 @@ class Vocabulary:
         return tfidf(find_terms(texts, self.settings.stop_words), self.terms, self.idf)
 
 
-def count_terms(corpus: DataFrame, settings: TextSettings, part: Column | None = None) -> DataFrame:
+def count_terms(
+    corpus: DataFrame, settings: TextSettings, part: Column | None = None, weight: Column | None = None
+) -> DataFrame:
     """Per term: its `total_count` of occurrences and the `doc_count` of texts that hold it.
 
-    With `part`, a never-null integer with few values, terms are counted per `part`. Counts are
-    combined within each task before the shuffle, so a term that every record holds is not a hot key.
+    With `part`, a never-null integer with few values, terms are counted per `part`. With `weight`,
+    `doc_weight` adds up the weights of those texts. Counts are combined within each task before the
+    shuffle, so a term that every record holds is not a hot key.
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = find_terms(batch["text"], settings.stop_words)
-            rows, codes, counts = count_cells(found.rows, found.codes)
-            parts = batch["part"].to_numpy()
-            for value in np.unique(parts):
-                chosen = (parts == value)[rows]
-                holders = np.bincount(codes[chosen])
+            for number in batch["part"].unique():
+                texts = batch.filter(pc.equal(batch["part"], number))
+                found = find_terms(texts["text"], settings.stop_words)
+                rows, codes, counts = count_cells(found.rows, found.codes)
+                holders = np.bincount(codes)
                 seen = np.flatnonzero(holders)
-                totals = np.bincount(codes[chosen], counts[chosen])[seen].astype(np.int64)
-                columns = [np.full(len(seen), value), found.terms.take(seen), totals, holders[seen]]
-                yield pa.record_batch(columns, ["part", "term", "total_count", "doc_count"])
+                yield pa.record_batch(
+                    {
+                        "part": pa.repeat(number, len(seen)),
+                        "term": found.terms.take(seen),
+                        "total_count": np.bincount(codes, counts)[seen].astype(np.int64),
+                        "doc_count": holders[seen],
+                        "doc_weight": np.bincount(codes, texts["weight"].to_numpy()[rows])[seen].astype(float),
+                    }
+                )
 
     keys = ["term"] if part is None else ["part", "term"]
+    measures = ["total_count", "doc_count"] if weight is None else ["total_count", "doc_count", "doc_weight"]
     return (
-        corpus.select(F.lower("text").alias("text"), (F.lit(0) if part is None else part).cast("bigint").alias("part"))
-        .mapInArrow(count_batches, "part bigint, term string, total_count bigint, doc_count bigint")
+        corpus.select(
+            F.lower("text").alias("text"),
+            F.lit(0 if part is None else part).cast("bigint").alias("part"),
+            F.lit(1 if weight is None else weight).cast("double").alias("weight"),
+        )
+        .mapInArrow(count_batches, "part bigint, term string, total_count bigint, doc_count bigint, doc_weight double")
         .groupBy(*keys)
-        .agg(F.sum("total_count").alias("total_count"), F.sum("doc_count").alias("doc_count"))
+        .agg(*sums(*measures))
     )
 
 
-def most_frequent(term_counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def most_frequent(term_counts: DataFrame, size: int = VOCABULARY_SIZE, by: str = "total_count") -> DataFrame:
     """The `size` terms that occur most. Ties go to the lower term, so the choice is repeatable."""
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise InputError(f"A vocabulary holds from 1 to {MAX_VOCABULARY_SIZE:,} terms, not {size:,}.")
-    return term_counts.orderBy(F.desc("total_count"), "term").limit(size)
+    return term_counts.orderBy(F.desc(by), "term").limit(size)
 
 
 def smoothed_idf(records: int, doc_count: int) -> float:
@@ -106,8 +121,7 @@ def store_vocabulary(corpus: DataFrame, settings: TextSettings, folder: str, siz
         for index, row in enumerate(chosen)
     ]
     schema = "term string, term_index int, total_count bigint, doc_count bigint, idf double"
-    write_term_table(local_table(corpus.sparkSession, rows, schema), settings, folder)
-    return corpus.sparkSession.read.schema(schema).parquet(folder)
+    return write_term_table(local_table(corpus.sparkSession, rows, schema), settings, folder)
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -116,10 +130,10 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return Vocabulary.of(settings, {row.term: row.idf for row in rows})
 
 
-def write_term_table(table: DataFrame, settings: TextSettings, folder: str) -> None:
-    """Replace a folder by one Parquet file of terms that carries its text settings in its schema."""
+def write_term_table(table: DataFrame, settings: TextSettings, folder: str) -> DataFrame:
+    """Save terms in place of the earlier ones, as one file that has the text settings in its schema."""
     described = table.withMetadata("term", {_SETTINGS_KEY: json.dumps(asdict(settings))})
-    described.coalesce(1).write.mode("overwrite").parquet(folder)
+    return replace_output(described.coalesce(1), folder)
 
 
 def read_term_table(spark: SparkSession, path: str, stop_words: DataFrame | None = None) -> tuple[list, TextSettings]:
@@ -144,7 +158,6 @@ def tfidf_rows(corpus: DataFrame, vocabulary: Vocabulary, key: str = "log_id") -
     @F.arrow_udf("array<struct<term: string, term_count: bigint, weight: double>>")
     def cells(texts: pa.Array) -> pa.Array:
         found = vocabulary.features(texts)
-        terms = vocabulary.terms.take(found.columns)
-        return per_row(found.rows, len(texts), term=terms, term_count=found.counts, weight=found.values)
+        return found.row_lists(term=vocabulary.terms.take(found.columns), term_count=found.counts, weight=found.values)
 
     return corpus.select(key, F.inline(cells(F.lower("text"))))

@@ -24,7 +24,12 @@ def record_json(fields: Iterable[str], keep_nulls: bool = False) -> Column:
 
 def is_blank(line: Column) -> Column:
     """The line is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    return line.rlike(r"\A[ \t]*\z")
+
+
+def is_integer(text: Column) -> Column:
+    """The text is a whole number in plain digits."""
+    return text.rlike(r"\A-?[0-9]+\z")
 
 
 def parse_object(line: Column, shape: str) -> Column:

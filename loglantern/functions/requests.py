@@ -83,16 +83,14 @@ def agent_browser() -> Column:
     return F.nullif(F.regexp_extract(last_word, r"\A([A-Za-z]+)/[0-9.]+\z", 1), F.lit(""))
 
 
-def referrer_origin() -> Column:
-    """A referrer as `(kind, source)`: a `url` and its host, a plain `tag`, or `none`."""
-    text = F.lower(F.trim("referrer"))
-    host = F.regexp_extract(text, r"\Ahttps?://(?:www\.)?([^/:?#]*)", 1)
-
-    def origin(kind: str, source: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), source.alias("source"))
-
-    return (
-        F.when(text.isNull() | text.isin("", "-"), origin("none", F.lit(None).cast("string")))
-        .when(text.startswith("http://") | text.startswith("https://"), origin("url", host))
-        .otherwise(origin("tag", text))
-    )
+def referrer_kind(referrer: Column) -> Column:
+    """Whether a trimmed, lower-cased referrer is a `url`, a plain `tag` or `none`."""
+    is_url = referrer.startswith("http://") | referrer.startswith("https://")
+    return F.when(is_url, "url").when(~referrer.isin("", "-"), "tag").otherwise("none")
+
+
+def referrer_source(referrer: Column) -> Column:
+    """The host of a trimmed, lower-cased referrer without `www.`, or its tag; null if it has neither."""
+    kind = referrer_kind(referrer)
+    host = F.regexp_extract(referrer, r"://(?:www\.)?([^/:?#]*)", 1)
+    return F.when(kind == "url", host).when(kind == "tag", referrer)

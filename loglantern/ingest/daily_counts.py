@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.measures import record_count, sums, suspicious_count
 from loglantern.functions.times import parse_time
 from loglantern.ingest.lines import line_fields
-from loglantern.ingest.uploads import UPLOAD_SCHEMA, newer_uploads
+from loglantern.ingest.uploads import UploadRegister
 from loglantern.plans.barriers import with_column_once
 from loglantern.plans.sizing import broadcast_if_small
 from loglantern.sources.keyed_table import KeyedTable
@@ -16,8 +16,8 @@ _COUNTS = ("records", "suspicious")
 _COUNT_SCHEMA = "log_date date, status_code string, records bigint, suspicious bigint"
 
 
-def count_uploads(lines: DataFrame) -> DataFrame:
-    """Records and suspicious records per upload, date and status, counting each line once."""
+def count_files(lines: DataFrame) -> DataFrame:
+    """Records and suspicious records per file, date and status, counting each line once."""
     # A label of the wrong type does not stop a record from being counted; it just is not 1.
     unlabelled = line_fields("logged_at", "status_code").withField("label", F.lit(None).cast("int"))
     record = F.coalesce(line_fields("logged_at", "status_code", "label"), unlabelled)
@@ -26,13 +26,13 @@ def count_uploads(lines: DataFrame) -> DataFrame:
         .where(F.col("record").isNotNull())
         .select(
             "line_id",
-            "upload_id",
+            "file_path",
             parse_time(F.col("record.timestamp")).cast("date").alias("log_date"),
             "record.status_code",
             "record.label",
         )
         .distinct()
-        .groupBy("upload_id", *_GROUP)
+        .groupBy("file_path", *_GROUP)
         .agg(record_count(), suspicious_count())
     )
 
@@ -46,29 +46,28 @@ class DailyCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = KeyedTable(spark, f"{path}/ledger", f"{UPLOAD_SCHEMA}, {_COUNT_SCHEMA}", ("file_path",))
+        self.register = UploadRegister(spark, f"{path}/uploads")
+        self.ledger = KeyedTable(spark, f"{path}/ledger", f"file_path string, {_COUNT_SCHEMA}", ("file_path",))
         self.totals = KeyedTable(spark, f"{path}/totals", _COUNT_SCHEMA, _GROUP)
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Count the uploads that are new, and take back the files that they replace."""
-        version = self.totals.next_version()
-        ledger = self.ledger.read(version)
-        if not (news := newer_uploads(uploads, lines, ledger)):
+        run = self.totals.next_version()
+        if not (admitted := self.register.admit(run, uploads, lines)):
             return
-        winners, their_lines = news
-        added = self.ledger.upsert(version, winners.join(count_uploads(their_lines), "upload_id", "left"))
-        taken_back = ledger.join(broadcast_if_small(winners), "file_path", "left_semi").withColumns(
-            {name: -F.col(name) for name in _COUNTS}
-        )
+        winners, their_lines = admitted
+        added = self.ledger.upsert(run, count_files(their_lines), delete=winners)
+        replaced = self.ledger.read(run).join(broadcast_if_small(winners), "file_path", "left_semi")
+        taken_back = replaced.withColumns({name: -F.col(name) for name in _COUNTS})
         changes = added.unionByName(taken_back).select(*_GROUP, *_COUNTS, F.lit(True).alias("changed"))
         changed_groups = (
-            changes.unionByName(self.totals.read(version).withColumn("changed", F.lit(False)))
+            changes.unionByName(self.totals.read(run).withColumn("changed", F.lit(False)))
             .groupBy(*_GROUP)
             .agg(*sums(*_COUNTS), F.max("changed").alias("changed"))
             .where("changed")
         )
         emptied = F.col("records") == 0
-        self.totals.upsert(version, changed_groups.where(~emptied), delete=changed_groups.where(emptied))
+        self.totals.upsert(run, changed_groups.where(~emptied), delete=changed_groups.where(emptied))
 
     def read(self) -> DataFrame:
         """The counts after the last complete run."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.json_text import is_blank, parse_object
+from loglantern.functions.json_text import is_blank, is_integer, parse_object
 from loglantern.functions.measures import sum_or_zero
 from loglantern.plans.barriers import with_column_once
 
@@ -17,7 +17,7 @@ def _json_kind(value: Column) -> Column:
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(is_integer(value), "integer")
         .when(value.isNotNull(), "number")
     )
 

@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.errors import InputError
 from loglantern.functions.json_text import is_blank, parse_object
 from loglantern.functions.times import parse_time
 from loglantern.plans.barriers import with_column_once
-from loglantern.plans.scratch import materialize
+from loglantern.plans.scratch import materialized
 from loglantern.schema import RECORD_FIELDS, RECORD_TYPES, TABLE_SCHEMAS, ddl, json_key
 from loglantern.sources import files
+from loglantern.sources.tables import read_output
 
 LOADED = "loaded"
-LOADED_SCHEMA = f"line_id bigint, upload_id bigint, {ddl(RECORD_TYPES)}"
-QUARANTINE_SCHEMA = "line_id bigint, upload_id bigint, line_no bigint, line string, verdict string"
+
+_ORIGIN_TYPES = {"line_id": "bigint", "upload_id": "bigint"}
+_LOADED_TYPES = _ORIGIN_TYPES | RECORD_TYPES
+_QUARANTINE_TYPES = _ORIGIN_TYPES | {"line_no": "bigint", "line": "string", "verdict": "string"}
+CHECKED_SCHEMA = ddl(_LOADED_TYPES | _QUARANTINE_TYPES)
 
 
 def _wire_shape(fields: Sequence[str]) -> str:
@@ -56,25 +61,25 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check lines once and return the typed records and the quarantined lines."""
-    rejected = F.col("verdict") != LOADED
-    checked = materialize(check_lines(lines).withColumn("line", F.when(rejected, F.col("line"))), "checked-lines")
-    return (
-        checked.where(~rejected).select("line_id", "upload_id", *RECORD_FIELDS),
-        checked.where(rejected).select("line_id", "upload_id", "line_no", "line", "verdict"),
-    )
+def for_storage(checked: DataFrame) -> DataFrame:
+    """Checked lines with their raw text kept only where it is all there is."""
+    return checked.withColumn("line", F.when(F.col("verdict") != LOADED, F.col("line")))
 
 
-def stored_lines(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
-    """Every stored line with its verdict; quarantined lines have null record fields."""
+def loaded_records(checked: DataFrame) -> DataFrame:
+    """The typed records among checked lines."""
+    return checked.where(F.col("verdict") == LOADED).select(*_LOADED_TYPES)
 
-    def read(path: str, schema: str) -> DataFrame:
-        paths = [path] if files.exists(spark, path) else []
-        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    loaded = read(table, LOADED_SCHEMA).withColumn("verdict", F.lit(LOADED))
-    both = loaded.unionByName(read(quarantine, QUARANTINE_SCHEMA), allowMissingColumns=True)
+def quarantined_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that were not loaded, with their raw text and verdict."""
+    return checked.where(F.col("verdict") != LOADED).select(*_QUARANTINE_TYPES)
+
+
+def stored_lines(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
+    """Every stored line with its verdict; quarantined lines have null record fields."""
+    loaded = read_output(spark, table, ddl(_LOADED_TYPES)).withColumn("verdict", F.lit(LOADED))
+    both = loaded.unionByName(read_output(spark, quarantine, ddl(_QUARANTINE_TYPES)), allowMissingColumns=True)
     return both.select("line_id", "upload_id", "verdict", *RECORD_FIELDS)
 
 
@@ -84,10 +89,12 @@ def ingest_lines(spark: SparkSession, source: str, table: str, quarantine: str)
     Lines that either place already holds are passed over. So a run can be repeated, whether or not
     it finished, and a later source may overlap an earlier one.
     """
+    if not files.holds_parquet(spark, source):
+        raise InputError(f"{source} is not a Parquet table of numbered lines.")
     lines = spark.read.schema(TABLE_SCHEMAS["log_lines"]).parquet(source).dropDuplicates(["line_id"])
     if files.exists(spark, table) or files.exists(spark, quarantine):
         lines = lines.join(stored_lines(spark, table, quarantine), "line_id", "left_anti")
-    records, rejects = sort_out_lines(lines)
-    records.write.mode("append").parquet(table)
-    rejects.write.mode("append").parquet(quarantine)
+    with materialized(for_storage(check_lines(lines)), "checked-lines") as checked:
+        loaded_records(checked).write.mode("append").parquet(table)
+        quarantined_lines(checked).write.mode("append").parquet(quarantine)
     return stored_lines(spark, table, quarantine)

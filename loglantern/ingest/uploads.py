@@ -2,41 +2,38 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import time_literal
-from loglantern.plans.scratch import scratch_path, write_measured
 from loglantern.plans.sizing import broadcast_if_small
 from loglantern.sources.keyed_table import KeyedTable
 
-UPLOAD_SCHEMA = "file_path string, upload_id bigint, uploaded_at timestamp_ntz"
+_UPLOAD_SCHEMA = "file_path string, upload_id bigint, uploaded_at timestamp_ntz"
 
 
-def _latest_upload() -> Column:
-    return F.max(F.struct("uploaded_at", "upload_id"))
+class UploadRegister:
+    """Which upload holds each path: the one with the latest `uploaded_at`, then the highest id."""
 
-
-def newer_uploads(uploads: DataFrame, lines: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-    """The uploads that take over a path from those `applied`, and their lines; None if none do.
-
-    The latest `uploaded_at` holds a path, and then the highest `upload_id`. The lines come with
-    their upload's columns and are read only from the stretch of ids that these uploads span.
-    """
-    offered = uploads.groupBy("file_path").agg(_latest_upload().alias("offered"))
-    held = applied.groupBy("file_path").agg(_latest_upload().alias("held"))
-    winners, seen = write_measured(
-        offered.join(held, "file_path", "left")
-        .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
-        .select("file_path", "offered.*"),
-        scratch_path(uploads.sparkSession, "newer-uploads"),
-        lowest=F.min("upload_id"),
-        highest=F.max("upload_id"),
-    )
-    if not seen["rows"]:
-        return None
-    candidates = lines.where(F.col("upload_id").between(seen["lowest"], seen["highest"]))
-    return winners, candidates.join(broadcast_if_small(winners), "upload_id")
+    def __init__(self, spark: SparkSession, path: str):
+        self.holders = KeyedTable(spark, path, _UPLOAD_SCHEMA, ("file_path",))
+
+    def admit(self, run: int, uploads: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """Enter the uploads that take over a path in this run; return them and their lines, if any do.
+
+        The lines come with their upload's columns and are read only from the stretch of ids that
+        these uploads span.
+        """
+        offers = uploads.withColumn("held", F.lit(False)).unionByName(
+            self.holders.read(run).withColumn("held", F.lit(True))
+        )
+        best = offers.groupBy("file_path").agg(F.max(F.struct("uploaded_at", "upload_id", "held")).alias("best"))
+        winners = self.holders.upsert(run, best.select("file_path", "best.*").where(~F.col("held")))
+        lowest, highest = winners.agg(F.min("upload_id"), F.max("upload_id")).first()
+        if lowest is None:
+            return None
+        candidates = lines.where(F.col("upload_id").between(lowest, highest))
+        return winners, candidates.join(broadcast_if_small(winners), "upload_id")
 
 
 def upload_history(uploads: DataFrame, runs: int) -> Iterator[DataFrame]:
@@ -52,23 +49,22 @@ class LineStore:
     """The lines of each path's current upload.
 
     A run writes only the new files' lines and a delete for each path that they take over. It is
-    complete once the register of current uploads has its version, which is written last; until then
-    readers do not see it, and the next run takes its place.
+    complete once the lines have its version, which is written last; until then readers do not see
+    it, and the next run takes its place.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        line_schema = f"line_id bigint, {UPLOAD_SCHEMA}, line_no bigint, line string"
-        self.lines = KeyedTable(spark, f"{path}/lines", line_schema, ("file_path",))
-        self.register = KeyedTable(spark, f"{path}/uploads", UPLOAD_SCHEMA, ("file_path",))
+        self.register = UploadRegister(spark, f"{path}/uploads")
+        schema = f"line_id bigint, {_UPLOAD_SCHEMA}, line_no bigint, line string"
+        self.lines = KeyedTable(spark, f"{path}/lines", schema, ("file_path",))
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Merge uploads into the store. Those already applied or outdated change nothing."""
-        version = self.register.next_version()
-        if news := newer_uploads(uploads, lines, self.register.read(version)):
-            winners, their_lines = news
-            self.lines.upsert(version, their_lines.distinct(), delete=winners)
-            self.register.upsert(version, winners)
+        run = self.lines.next_version()
+        if admitted := self.register.admit(run, uploads, lines):
+            winners, their_lines = admitted
+            self.lines.upsert(run, their_lines.distinct(), delete=winners)
 
     def read(self) -> DataFrame:
         """The store's lines after the last complete run."""
-        return self.lines.read(self.register.next_version())
+        return self.lines.read()

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from loglantern.plans.scratch import materialize, scratch_path, write_measured
 from loglantern.plans.sizing import broadcast_if_small
 
+# A hub takes its lowest neighbour's name in one step and, if ranks stay, absorbs the rest in the next.
+_STEPS_PER_RANKING = 4
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
@@ -23,11 +26,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours hashes lowest in this step."""
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours hashes lowest."""
 
     def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), column).alias("rank"), F.col(column).alias("name"))
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
 
     lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
     return _both_ways(edges).groupBy("node").agg(lowest["name"].alias("component"))
@@ -52,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, seen = write_measured(_simple(edges), f"{folder}/edges-{step}")
         if not seen["rows"]:
             break
-        leaders = materialize(_leaders(edges, step), "leaders")
+        leaders = materialize(_leaders(edges, step // _STEPS_PER_RANKING), "leaders")
         contractions.append(leaders)
         edges = _renamed(_renamed(edges, "a", leaders), "b", leaders)
 
@@ -78,10 +81,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         level, seen = write_measured(reached, f"{folder}/hops={hops}")
         if not seen["rows"]:
             return spark.read.schema(level.withColumn("hops", F.lit(0)).schema).parquet(folder)
+        arrivals = steps.join(broadcast_if_small(level), "node").select(F.col("neighbour").alias("node"), "origin")
+        visited = level.unionByName(before).select("node", F.lit(True).alias("visited"))
         reached = (
-            steps.join(broadcast_if_small(level), "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("origin").alias("origin"))
-            .join(broadcast_if_small(level.unionByName(before).select("node")), "node", "left_anti")
+            arrivals.unionByName(visited, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("origin").alias("origin"), F.count("visited").alias("visits"))
+            .where(F.col("visits") == 0)
+            .drop("visits")
         )
         before = level

@@ -49,12 +49,12 @@ def with_running_totals(
     )
 
 
-def with_dense_index(frame: DataFrame, key: str) -> DataFrame:
-    """Number the rows of a table with a unique key from 0, in an order that ignores file layout."""
+def with_dense_index(frame: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
+    """Add `index`, which numbers the unique keys of each group from 0, whatever the file layout."""
     scattered = F.xxhash64(key)
     numbered = with_running_totals(
         frame.withColumn("_one", F.lit(1)),
-        keys=[],
+        keys=per,
         order=F.struct(scattered, key),
         block=F.shiftright(scattered, 52),
         totals={"index": "_one"},

@@ -9,7 +9,7 @@ from loglantern.functions.times import HOUR, slot_number
 from loglantern.plans.scratch import materialize
 from loglantern.plans.sizing import broadcast_if_small
 
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 50_000
 
 
 def with_previous(logs: DataFrame, key: str, columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:

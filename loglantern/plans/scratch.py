@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
+from loglantern.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,7 +20,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loglantern-"))
     return context.getCheckpointDir()
@@ -28,20 +31,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
     This cuts the lineage, survives the loss of executors and gives later joins a true size to plan
-    with.
+    with. Like a checkpoint, the files stay, because a lazy result may depend on them.
     """
-    path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(frame.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files last only for a `with` block."""
+    spark = frame.sparkSession
+    with temporary_folder(spark, scratch_root(spark), purpose) as folder:
+        yield _written(frame, f"{folder}/rows")
 
 
 def write_measured(frame: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Write a frame to a new path; return it as stored, with `rows` and other aggregates seen."""
     observation = Observation()
     named = [value.alias(name) for name, value in measures.items()]
-    frame.observe(observation, F.count(F.lit(1)).alias("rows"), *named).write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get
+    stored = _written(frame.observe(observation, F.count(F.lit(1)).alias("rows"), *named), path)
+    return stored, observation.get

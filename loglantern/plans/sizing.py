@@ -1,6 +1,6 @@
 """Plan choices that depend on how large a frame is."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
@@ -23,13 +23,18 @@ def _input_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def is_small(frame: DataFrame) -> bool:
+    """Whether every executor can be sent a copy of the frame."""
+    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its size allows it.
 
     A larger side stays unmarked. It is then joined by shuffle, and adaptive execution splits the
     partitions of hot keys.
     """
-    return F.broadcast(frame) if estimated_bytes(frame) <= limit else frame
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -40,7 +45,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(frame: DataFrame, key: Column | str) -> DataFrame:
+def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
     An input large enough to have a split for every core is returned as it is, without a shuffle.
@@ -50,4 +55,4 @@ def spread(frame: DataFrame, key: Column | str) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = min(estimated_bytes(frame), _input_bytes(frame))
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return frame.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else frame
+    return frame.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else frame

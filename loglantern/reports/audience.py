@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.measures import error_count, record_count, sums, suspicious_count
-from loglantern.functions.requests import agent_browser, agent_system, referrer_origin
+from loglantern.functions.requests import agent_browser, agent_system, referrer_kind, referrer_source
 from loglantern.plans.sizing import broadcast_if_small
 
 
@@ -40,9 +40,10 @@ def user_agent_breakdown(logs: DataFrame) -> DataFrame:
 
 def referrer_sources(logs: DataFrame) -> DataFrame:
     """Requests, different addresses and suspicious requests per referring host or tag."""
+    referrer = F.col("referrer")
     return (
-        logs.withColumn("origin", referrer_origin())
-        .groupBy(F.col("origin.kind").alias("kind"), F.col("origin.source").alias("source"))
+        logs.withColumn("referrer", F.lower(F.trim(referrer)))
+        .groupBy(referrer_kind(referrer).alias("kind"), referrer_source(referrer).alias("source"))
         .agg(record_count(), F.count_distinct("ip_address").alias("addresses"), suspicious_count())
     )
 

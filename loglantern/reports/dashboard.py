@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
-from loglantern.functions.json_text import is_blank, last_value, parse_object
+from loglantern.functions.json_text import is_blank, is_integer, last_value, parse_object
 from loglantern.functions.measures import record_count
 from loglantern.functions.requests import is_error
 from loglantern.functions.times import parse_time
@@ -55,26 +55,24 @@ def section_items(logs: DataFrame, sections: Iterable[str], *carried: Column | s
     )
 
 
-def tally(logs: DataFrame, has_key: Column | None = None) -> DataFrame:
+def tally(logs: DataFrame, *flags: str) -> DataFrame:
     """Requests per section and item; the `response_time` row also has the time statistics.
 
-    A section is skipped if `logs` has no column for it. `has_key` maps optional sections to whether
-    a raw record has their key, and `keyed` tells whether any of a row's records did.
+    A section is skipped if `logs` has no column for it. Each of the boolean columns in `flags` comes
+    back as whether it held for any of a row's requests.
     """
     sections = ["total", *[section for section, field in SECTION_FIELDS.items() if field in logs.columns]]
     elapsed = F.col("response_time") if "response_time" in sections else F.lit(None)
-    has_key = F.lit(None).cast("map<string,boolean>") if has_key is None else has_key
-    section = F.col("section")
-    timed = F.when(section == "response_time", F.col("elapsed"))
+    timed = F.when(F.col("section") == "response_time", F.col("elapsed"))
     return (
-        section_items(logs, sections, elapsed.cast("double").alias("elapsed"), has_key.alias("has_key"))
+        section_items(logs, sections, elapsed.cast("double").alias("elapsed"), *flags)
         .groupBy("section", "item")
         .agg(
             record_count(),
             F.avg(timed).alias("avg"),
             F.max(timed).alias("max"),
             F.min(timed).alias("min"),
-            F.max(F.coalesce(F.try_element_at("has_key", section), F.lit(True))).alias("keyed"),
+            *[F.bool_or(flag).alias(flag) for flag in flags],
         )
     )
 
@@ -116,20 +114,18 @@ def report_from_lines(lines: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     """
     line, members = F.col("line"), F.col("members")
     parsed = with_column_once(lines.where(~is_blank(line)), "members", parse_object(line, "map<string,string>"))
-    texts = parsed.select(
-        *[last_value(members, json_key(field)).alias(field) for field in SECTION_FIELDS.values()],
-        F.coalesce(F.map_keys(members), F.array()).alias("keys"),
-    )
+    has_key = {
+        f"has_{section}": F.map_contains_key(members, json_key(SECTION_FIELDS[section]))
+        for section in OPTIONAL_SECTIONS
+    }
+    texts = parsed.withColumns({field: last_value(members, json_key(field)) for field in SECTION_FIELDS.values()})
     elapsed = F.col("response_time")
-    logs = texts.withColumns(
-        {"logged_at": parse_time(F.col("logged_at")), "response_time": F.when(elapsed.rlike(r"\A-?[0-9]+\z"), elapsed)}
-    )
-    has_key = F.map_from_arrays(
-        F.lit(list(OPTIONAL_SECTIONS)),
-        F.array(*[F.array_contains("keys", json_key(SECTION_FIELDS[section])) for section in OPTIONAL_SECTIONS]),
-    )
-    shown = shown_tallies(tally(logs, has_key), k)
-    return present(shown.withColumn("keyed", F.max("keyed").over(Window.partitionBy("section"))).where("keyed"))
+    typed = {"logged_at": parse_time(F.col("logged_at")), "response_time": F.when(is_integer(elapsed), elapsed)}
+    shown = shown_tallies(tally(texts.withColumns(typed | has_key), *has_key), k)
+
+    own_key = F.coalesce(*[F.when(F.col("section") == name, F.col(f"has_{name}")) for name in OPTIONAL_SECTIONS])
+    wanted = ~F.col("section").isin(*OPTIONAL_SECTIONS) | F.bool_or(own_key).over(Window.partitionBy("section"))
+    return present(shown.withColumn("wanted", wanted).where("wanted"))
 
 
 def dashboard_report(spark: SparkSession, source: str, k: int = TOP_LIST_LENGTH) -> DataFrame:
@@ -137,4 +133,4 @@ def dashboard_report(spark: SparkSession, source: str, k: int = TOP_LIST_LENGTH)
     lines = open_lines(spark, source).select("line")
     if lines.where(~is_blank(F.col("line"))).isEmpty():
         raise InputError(f"There are no log records in {source}.")
-    return report_from_lines(spread(lines, "line"), k)
+    return report_from_lines(spread(lines), k)

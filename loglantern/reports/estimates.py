@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.functions.measures import record_count, sums
 from loglantern.functions.times import log_date
+from loglantern.sources.keyed_table import KeyedTable
 
 # 2^14 registers take 8 KB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -34,11 +35,16 @@ def daily_client_summaries(logs: DataFrame) -> DataFrame:
     )
 
 
+def client_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored daily summaries."""
+    return KeyedTable(spark, folder, "log_date date, records bigint, addresses binary, users binary", ("log_date",))
+
+
 def store_client_summaries(logs: DataFrame, folder: str) -> DataFrame:
-    """Store the daily summaries in place of earlier ones, and return them as stored."""
-    summaries = daily_client_summaries(logs)
-    summaries.write.mode("overwrite").parquet(folder)
-    return logs.sparkSession.read.schema(summaries.schema).parquet(folder)
+    """Store the summaries of the dates in the logs beside those of other dates, and return them all."""
+    table = client_summary_table(logs.sparkSession, folder)
+    table.upsert(table.next_version(), daily_client_summaries(logs))
+    return table.read()
 
 
 def _union_size(sketches: Column | str) -> Column:

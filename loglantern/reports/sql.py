@@ -141,18 +141,19 @@ DEVICE_BROWSER_TOTALS = f"""
 """
 
 USER_AGENT_BREAKDOWN = r"""
-    SELECT regexp_extract_all(user_agent, '; ([^)]*)\)', 1)[1] AS agent_system,
-           regexp_extract_all(user_agent, '(?:^| )([A-Za-z]+)/[0-9.]+$', 1)[1] AS agent_browser,
-           count(*) AS records,
-           count(*) FILTER (browser <> regexp_extract_all(user_agent, '(?:^| )([A-Za-z]+)/[0-9.]+$', 1)[1]) AS mismatches
-    FROM request_logs GROUP BY 1, 2
+    SELECT agent_system, agent_browser, count(*) AS records, count(*) FILTER (browser <> agent_browser) AS mismatches
+    FROM (SELECT browser, regexp_extract_all(user_agent, '; ([^)]*)\)', 1)[1] AS agent_system,
+                 regexp_extract_all(user_agent, '(?:^| )([A-Za-z]+)/[0-9.]+$', 1)[1] AS agent_browser
+          FROM request_logs)
+    GROUP BY 1, 2
 """
 
 REFERRER_SOURCES = rf"""
     SELECT CASE WHEN coalesce(origin, '') IN ('', '-') THEN 'none'
                 WHEN regexp_matches(origin, '^https?://') THEN 'url' ELSE 'tag' END AS kind,
            CASE kind WHEN 'tag' THEN origin
-                     WHEN 'url' THEN regexp_replace(regexp_extract(origin, '://([^/:?#]*)', 1), '^www\.', '') END AS source,
+                     WHEN 'url' THEN regexp_replace(regexp_extract(origin, '://([^/:?#]*)', 1), '^www\.', '')
+           END AS source,
            count(*) AS records, count(DISTINCT ip_address) AS addresses, {SUSPICIOUS}
     FROM (SELECT *, lower(trim(referrer, ' ')) AS origin FROM request_logs) GROUP BY ALL
 """
@@ -169,7 +170,8 @@ REGION_TRAFFIC = f"""
 DEPARTMENT_USAGE = f"""
     SELECT a.department, a.user_role, count(DISTINCT user_name) AS accounts,
            count(*) FILTER (log_id IS NULL) AS idle_accounts, count(log_id) AS records, {SUSPICIOUS},
-           coalesce(sum(bytes_sent), 0)::BIGINT AS bytes_sent, coalesce(sum(bytes_received), 0)::BIGINT AS bytes_received
+           coalesce(sum(bytes_sent), 0)::BIGINT AS bytes_sent,
+           coalesce(sum(bytes_received), 0)::BIGINT AS bytes_received
     FROM accounts a LEFT JOIN request_logs USING (user_name) GROUP BY 1, 2
 """
 

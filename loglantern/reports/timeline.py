@@ -32,7 +32,9 @@ def traffic_peaks(logs: DataFrame) -> DataFrame:
     hours = minutes.groupBy(log_date("minute"), F.hour("minute").alias("hour")).agg(
         *sums("records"), busiest("minute").alias("minute")
     )
-    dates = hours.groupBy("log_date").agg(*sums("records"), busiest("hour").alias("hour"), F.min("minute").alias("minute"))
+    dates = hours.groupBy("log_date").agg(
+        *sums("records"), busiest("hour").alias("hour"), F.min("minute").alias("minute")
+    )
     return dates.select(
         "log_date",
         "records",

@@ -1,13 +1,13 @@
-"""Attacks that show as a high rate: password guessing and scraping."""
+"""Attacks that show as a high rate: password guessing, scanning and scraping."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.measures import record_count, sums, suspicious_count
-from loglantern.functions.requests import is_refused
+from loglantern.functions.requests import is_refused, is_suspicious, request_path
 from loglantern.functions.times import HOUR, MINUTE, slot_number, slot_start
 from loglantern.operators.sliding import with_trailing_sums
 from loglantern.plans.sizing import broadcast_if_small
@@ -17,9 +17,14 @@ from loglantern.reports.routes import calls_of_kind
 BRUTE_FORCE_FAILURES = 5
 BRUTE_FORCE_SPAN = timedelta(minutes=10)
 STUFFING_USERS_PER_HOUR = 3
+SCANNING_PATHS_PER_HOUR = 10
 SCRAPING_REQUESTS_PER_MINUTE = 1_000
 
 
+def _hour_start() -> Column:
+    return slot_start(HOUR, slot_number(HOUR)).alias("hour_start")
+
+
 def _sliding_counts(logs: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
     """Per key and time: the `records` at that time and those `in_span` that ends there."""
     moments = logs.dropna(subset=[*keys, "logged_at"]).groupBy(*keys, "logged_at").agg(record_count())
@@ -55,7 +60,7 @@ def credential_stuffing_sources(
     known = accounts.select("user_name", F.lit(True).alias("known"))
     return (
         failed_logins(logs, routes)
-        .groupBy("ip_address", slot_start(HOUR, slot_number(HOUR)).alias("hour_start"), "user_name")
+        .groupBy("ip_address", _hour_start(), "user_name")
         .agg(record_count(), suspicious_count())
         .join(broadcast_if_small(known), "user_name", "left")
         .groupBy("ip_address", "hour_start")
@@ -69,6 +74,21 @@ def credential_stuffing_sources(
     )
 
 
+def path_scanning_sources(logs: DataFrame, threshold: int = SCANNING_PATHS_PER_HOUR) -> DataFrame:
+    """Scanning: addresses that ask for `threshold` different missing paths within a clock hour."""
+    return (
+        logs.where(F.col("status_code") == "404")
+        .dropna(subset=["ip_address", "logged_at", "endpoint"])
+        .groupBy("ip_address", _hour_start())
+        .agg(
+            F.count_distinct(request_path()).alias("paths_tried"),
+            F.count("*").alias("misses"),
+            F.count_if(is_suspicious()).alias("labelled"),
+        )
+        .where(F.col("paths_tried") >= threshold)
+    )
+
+
 def request_rate_peaks(logs: DataFrame, threshold: int = SCRAPING_REQUESTS_PER_MINUTE) -> DataFrame:
     """Each address's most requests in any 60 seconds, when that first happened, and whether it scrapes."""
     peak = F.min(F.struct((-F.col("in_span")).alias("rank"), "logged_at"))

@@ -17,6 +17,11 @@ def credential_stuffing_sources(spark: SparkSession, data_dir: str) -> DataFrame
     return bursts.credential_stuffing_sources(request_logs(spark, data_dir), routes, accounts)
 
 
+def path_scanning_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanning: addresses that ask for ten different missing paths within a clock hour."""
+    return bursts.path_scanning_sources(request_logs(spark, data_dir))
+
+
 def request_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's highest request rate, marked as scraping from 1,000 a minute."""
     return bursts.request_rate_peaks(request_logs(spark, data_dir))

@@ -23,6 +23,15 @@ CREDENTIAL_STUFFING_SOURCES = f"""
     FROM ({_FAILED_LOGINS}) LEFT JOIN accounts a USING (user_name) GROUP BY 1, 2 HAVING users_tried >= 3
 """
 
+PATH_SCANNING_SOURCES = """
+    SELECT ip_address, date_trunc('hour', logged_at) AS hour_start,
+           count(DISTINCT split_part(endpoint, '?', 1)) AS paths_tried, count(*) AS misses,
+           count(*) FILTER (label = 1) AS labelled
+    FROM request_logs
+    WHERE status_code = '404' AND ip_address IS NOT NULL AND logged_at IS NOT NULL AND endpoint IS NOT NULL
+    GROUP BY 1, 2 HAVING paths_tried >= 10
+"""
+
 REQUEST_RATE_PEAKS = """
     SELECT ip_address, count(*) AS records, max(n) AS peak_requests,
            first(logged_at ORDER BY n DESC, logged_at) AS peak_at, max(n) >= 1000 AS scraping

@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible URI."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -38,10 +41,33 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The names of the folders directly under `parent` that hold a file named `marker`."""
+def subfolders(spark: SparkSession, parent: str, marker: str = "") -> list[str]:
+    """The names of the folders directly under `parent`, or of those that hold a file named `marker`."""
     file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{marker}")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or []]
+    matches = [match.getPath() for match in file_system.globStatus(pattern) or []]
+    return [(path.getParent() if marker else path).getName() for path in matches]
+
+
+def check_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
+    """Fail if writing over a path would lose anything but an earlier Spark output of the same format."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    _, output = _locate(spark, f"{escape_glob(folder)}/{{part-*.{extension}*,_SUCCESS,_temporary}}")
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(output) or []):
+        raise InputError(f"Will not replace {folder}: it holds something other than an earlier {extension} output.")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new, random name for a `with` block, and remove that folder afterwards."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def _first_data_file(file_system, status):

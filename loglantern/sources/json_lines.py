@@ -14,7 +14,9 @@ from loglantern.sources import files
 
 
 def write_logs(logs: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write logs as JSON Lines, creating the folder or replacing what it held."""
+    """Write logs as JSON Lines, creating the folder or replacing its earlier output."""
+    if mode == "overwrite":
+        files.check_replaceable(logs.sparkSession, folder, "json")
     records = logs.select(*[F.col(name).alias(json_key(name)) for name in LOG_TYPES if name in logs.columns])
     records.write.mode(mode).options(timestampNTZFormat=TIMESTAMP_FORMAT, ignoreNullFields=True).json(folder)
 

@@ -1,9 +1,11 @@
 """Upserts and deletes on plain Parquet, for jobs that keep a table current."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglantern.errors import InputError
 from loglantern.sources import files
@@ -11,15 +13,28 @@ from loglantern.sources import files
 _COMPLETE = "_COMPLETE"
 
 
+class _Folder(NamedTuple):
+    """One attempt at writing the changes of the versions from `first` to `last`."""
+
+    first: int
+    last: int
+    attempt: int
+
+    @property
+    def name(self) -> str:
+        return "-".join(f"{number:08d}" for number in self)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one writer, changed in numbered versions that each replace the rows of some keys.
 
-    A version is a folder holding only what changed, so an update costs what it changes and not
-    what the table holds. It counts once its marker file exists. Writing the latest version again is
-    safe, which is what a job does after a stop. Every `snapshot_every` versions the live rows are
-    rewritten without the replaced ones, and readers start from there.
+    A version is a new folder with only what changed, so an update costs what it changes and not
+    what the table holds. It counts once its marker file exists, and is never touched again. A job
+    that stopped writes its last version anew, and the newer attempt takes the older one's place.
 
+    Every `fold_every` folders are folded into one without the replaced rows, and so are those in
+    turn, which keeps both the folders to read and the rewrites of a row logarithmic in number.
     Without a `key`, versions only ever add rows.
     """
 
@@ -27,25 +42,15 @@ class KeyedTable:
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    snapshot_every: int = 32
+    fold_every: int = 16
 
     def next_version(self) -> int:
         """The number after that of the latest complete version."""
-        return max(self._complete()["changes"], default=-1) + 1
+        return max((folder.last for folder in self._folders(_COMPLETE)), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, as they are now or as they were before a version."""
-        folders = self._live_folders(before)
-        rows = self._scan(folders).where(~F.col("_deleted"))
-        if self.key and len(folders) > 1:
-            latest = (
-                self._scan(folders[1:])
-                .groupBy(*[F.col(name).alias(f"_of_{name}") for name in self.key])
-                .agg(F.max("_version").alias("_latest"))
-            )
-            same_key = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.key]
-            rows = rows.join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
-        return rows.drop("_version", "_deleted")
+        return _visible(self._latest_changes(self._live(self.next_version() if before is None else before)))
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Delete what is stored under the keys in `rows` and in `delete`, then store `rows`.
@@ -54,45 +59,63 @@ class KeyedTable:
         """
         if version + 1 < self.next_version():
             raise InputError(f"{self.path} is already past version {version}; it belongs to another run.")
-        changes = rows.select(*self._scan([]).columns[:-2], F.lit(False).alias("_deleted"))
+        self._fold_before(version)
+        changes = rows.select(*StructType.fromDDL(self.schema).names, F.lit(False).alias("_deleted"))
         if delete is not None:
-            changes = changes.unionByName(
-                delete.select(*self.key, F.lit(True).alias("_deleted")), allowMissingColumns=True
-            )
-        self._write("changes", version, changes)
-        if self.key and version and version % self.snapshot_every == 0:
-            self._write("snapshot", version, self.read(version + 1).withColumn("_deleted", F.lit(False)))
-        return self._scan([self._folder("changes", version)]).where(~F.col("_deleted")).drop("_version", "_deleted")
+            deletes = delete.select(*self.key, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(deletes, allowMissingColumns=True)
+        written = self._write(version, version, changes.withColumn("_version", F.lit(version).cast("bigint")))
+        return _visible(self._scan([written]))
 
     def expired_folders(self) -> list[str]:
         """Folders that neither readers nor a repeated last version need; retention may drop them."""
-        needed = {*self._live_folders(None), *self._live_folders(self.next_version() - 1)}
         latest = self.next_version() - 1
-        folders = [self._folder(kind, n) for kind, numbers in self._complete().items() for n in numbers if n < latest]
-        return sorted(set(folders) - needed)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
-
-    def _complete(self) -> dict[str, list[int]]:
-        found = {"changes": [], "snapshot": []}
-        for name in sorted(files.folders_with(self.spark, self.path, _COMPLETE)):
-            kind, number = name.split("-")
-            found[kind].append(int(number))
-        return found
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        complete = self._complete()
-        versions = [n for n in complete["changes"] if before is None or n < before]
-        # The last version may still be written again, so its snapshot is not relied on yet.
-        base = max((n for n in complete["snapshot"] if n in versions[:-1]), default=-1)
-        changes = [self._folder("changes", n) for n in versions if n > base]
-        return [self._folder("snapshot", base), *changes] if base >= 0 else changes
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint").parquet(*folders)
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(folder)
-        files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
+        settled = {folder for folder in self._folders() if folder.last < latest}
+        return [f"{self.path}/{folder.name}" for folder in sorted(settled - set(self._live(latest)))]
+
+    def _folders(self, marker: str = "") -> list[_Folder]:
+        return [_Folder(*map(int, name.split("-"))) for name in files.subfolders(self.spark, self.path, marker)]
+
+    def _live(self, before: int) -> list[_Folder]:
+        """The fewest complete folders that hold the versions before one, oldest first."""
+        live = []
+        for folder in sorted(self._folders(_COMPLETE), key=lambda one: (one.first, -one.last, -one.attempt)):
+            if folder.last < before and (not live or folder.first > live[-1].last):
+                live.append(folder)
+        return live
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
+        return reader.parquet(*[f"{self.path}/{folder.name}" for folder in folders])
+
+    def _latest_changes(self, folders: list[_Folder]) -> DataFrame:
+        if not self.key or len(folders) < 2:
+            return self._scan(folders)
+        latest = (
+            self._scan(folders[1:])
+            .groupBy(*[F.col(name).alias(f"_of_{name}") for name in self.key])
+            .agg(F.max("_version").alias("_latest"))
+        )
+        same_key = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.key]
+        return self._scan(folders).join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
+
+    def _fold_before(self, version: int) -> None:
+        span = 1
+        while version and version % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        first = version - span
+        if span > 1 and len(folders := [folder for folder in self._live(version) if folder.first >= first]) > 1:
+            changes = self._latest_changes(folders)
+            # A delete has to be kept for as long as there is an older folder that it applies to.
+            self._write(first, version - 1, changes if first else changes.where(~F.col("_deleted")))
+
+    def _write(self, first: int, last: int, changes: DataFrame) -> _Folder:
+        attempts = [folder.attempt for folder in self._folders() if folder[:2] == (first, last)]
+        folder = _Folder(first, last, max(attempts, default=-1) + 1)
+        changes.write.parquet(f"{self.path}/{folder.name}")
+        files.create_marker(self.spark, f"{self.path}/{folder.name}/{_COMPLETE}")
+        return folder
+
+
+def _visible(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_deleted")).drop("_deleted", "_version")

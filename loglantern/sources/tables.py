@@ -38,6 +38,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(path)
 
 
+def read_output(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """Read a job's Parquet output, which is empty if the job has not written any yet."""
+    return spark.read.schema(schema).parquet(*[folder] if files.exists(spark, folder) else [])
+
+
+def replace_output(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a frame as Parquet in place of a job's earlier output, and return it as stored."""
+    files.check_replaceable(frame.sparkSession, folder, "parquet")
+    frame.write.mode("overwrite").parquet(folder)
+    return read_output(frame.sparkSession, folder, frame.schema)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows held in Python. It is handed over as Arrow, so it starts no Python task."""
     fields = StructType.fromDDL(schema)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loglantern.classifier.model import LinearModel
 from loglantern.classifier.scoring import score_logs
@@ -13,7 +14,8 @@ from loglantern.reports.routes import calls_of_kind
 from loglantern.security.bursts import BRUTE_FORCE_FAILURES, BRUTE_FORCE_SPAN
 from loglantern.security.watchlist import first_listings
 from loglantern.sources.keyed_table import KeyedTable
-from loglantern.streaming.job import LiveJob
+from loglantern.sources.tables import read_output
+from loglantern.streaming.job import LiveJob, UpdatingJob
 from loglantern.streaming.reach import within_reach
 
 
@@ -24,26 +26,21 @@ class ScoringAlerts(LiveJob):
         super().__init__(spark, folder)
         self.model = model
         self.watchlist = watchlist
-        schema = (
-            "log_id bigint, logged_at timestamp_ntz, ip_address string, endpoint string, "
-            "probability double, watchlisted boolean"
-        )
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema)
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        return (
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        alerts = (
             score_logs(source, self.model)
             .where("flagged")
             .select("log_id", "logged_at", "ip_address", "endpoint", "probability")
             .join(broadcast_if_small(first_listings(self.watchlist)), "ip_address", "left")
             .withColumn("watchlisted", F.coalesce(F.col("listed_at") <= F.col("logged_at"), F.lit(False)))
+            .drop("listed_at")
         )
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        self.alerts.upsert(batch, changes)
+        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        request = "log_id bigint, logged_at timestamp_ntz, ip_address string, endpoint string"
+        return read_output(self.spark, f"{self.folder}/alerts", f"{request}, probability double, watchlisted boolean")
 
 
 def takeovers(attempts: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def takeovers(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("failed") == 0).join(alarming, ["user_name", "logged_at"])
 
 
-class LoginTakeovers(LiveJob):
+class LoginTakeovers(UpdatingJob):
     """Alerts when an account logs in within ten minutes after five failures, from any addresses.
 
     Login attempts are kept, because a failure that arrives late can raise an alert for a success

@@ -1,28 +1,36 @@
 """Loading raw lines as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from loglantern.functions.measures import record_count, suspicious_count
 from loglantern.functions.times import log_date
-from loglantern.ingest.lines import sort_out_lines, stored_lines
+from loglantern.ingest.lines import CHECKED_SCHEMA, check_lines, for_storage, loaded_records, quarantined_lines
+from loglantern.sources.tables import read_output
 from loglantern.streaming.job import LiveJob
 
 
 class LineIngest(LiveJob):
-    """Stores each line once: as a typed record under `logs`, or with its verdict under `quarantine`.
+    """Stores each line once, as a typed record or in quarantine with its raw text.
 
-    A line may be delivered again at any time, so the state keeps every line's id, and only that.
+    Both are partitions, by verdict, of one file sink, so a batch is parsed once and committed as a
+    whole. A line may be delivered again at any time, so the state keeps every line's id, and only that.
     """
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(["line_id"])
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        for name, lines in zip(("logs", "quarantine"), sort_out_lines(changes)):
-            lines.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch}")
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        checked = for_storage(check_lines(source.dropDuplicates(["line_id"])))
+        return checked.writeStream.format("parquet").partitionBy("verdict").option("path", f"{self.folder}/lines")
 
     def read(self) -> DataFrame:
-        return stored_lines(self.spark, f"{self.folder}/logs", f"{self.folder}/quarantine")
+        return read_output(self.spark, f"{self.folder}/lines", CHECKED_SCHEMA)
+
+    def records(self) -> DataFrame:
+        """The typed log table."""
+        return loaded_records(self.read())
+
+    def quarantine(self) -> DataFrame:
+        """The lines that did not fit, with their raw text and verdict."""
+        return quarantined_lines(self.read())
 
 
 def verdict_counts(stored: DataFrame) -> DataFrame:

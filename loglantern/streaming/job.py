@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Late rows are never dropped, so state is never evicted. It belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -32,8 +32,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class LiveJob(ABC):
     """A streaming job that keeps its results and its checkpoint together in `folder`.
 
-    Started again on the same folder, it carries on where it stopped. Spark then repeats the batch
-    that was in progress, so `store` must leave the same result however often it gets a batch.
+    Started again on the same folder, it carries on where it stopped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,12 +40,8 @@ class LiveJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def changes(self, source: DataFrame) -> DataFrame:
-        """The stream of new or updated rows that the job derives from its source."""
-
-    @abstractmethod
-    def store(self, changes: DataFrame, batch: int) -> None:
-        """Bring the stored results up to date with one batch of changes."""
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        """What the job derives from its source, and how that is stored."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -55,11 +50,30 @@ class LiveJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: with a batch at `every` interval, or else just until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.changes(source).writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
+        writer = self.writer(source).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _state_defaults(self.spark):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Work through all that has arrived so far, and return the stored results."""
         self.start(source).awaitTermination()
         return self.read()
+
+
+class UpdatingJob(LiveJob):
+    """A live job that changes rows that it stored earlier, which Spark's file sink cannot do.
+
+    After a stop Spark repeats the batch that was in progress, so `store` must leave the same result
+    however often it gets a batch.
+    """
+
+    @abstractmethod
+    def changes(self, source: DataFrame) -> DataFrame:
+        """The stream of new or updated rows that the job derives from its source."""
+
+    @abstractmethod
+    def store(self, changes: DataFrame, batch: int) -> None:
+        """Bring the stored results up to date with one batch of changes."""
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return self.changes(source).writeStream.outputMode("update").foreachBatch(self.store)

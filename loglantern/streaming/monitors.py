@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from loglantern.functions.measures import error_count, record_count, sums, suspicious_count
 from loglantern.reports import dashboard
 from loglantern.sources.keyed_table import KeyedTable
-from loglantern.streaming.job import LiveJob
+from loglantern.streaming.job import UpdatingJob
 
 
-class LiveDashboard(LiveJob):
+class LiveDashboard(UpdatingJob):
     """Keeps every dashboard panel current.
 
     Counts only rise, so an item can enter a top list only in a batch that changes it. The new report
@@ -22,23 +22,26 @@ class LiveDashboard(LiveJob):
         self.report = KeyedTable(spark, f"{folder}/report", schema, ("section",))
 
     def changes(self, source: DataFrame) -> DataFrame:
-        return dashboard.tally(source).drop("keyed")
+        return dashboard.tally(source)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         candidates = dashboard.shown_tallies(changes).unionByName(self.report.read(batch))
-        newest = candidates.groupBy("section", "item").agg(F.max(F.struct("records", "avg", "max", "min")).alias("tally"))
-        self.report.upsert(batch, dashboard.shown_tallies(newest.select("section", "item", "tally.*")).coalesce(1))
+        tally = F.max(F.struct("records", "avg", "max", "min")).alias("tally")
+        newest = candidates.groupBy("section", "item").agg(tally).select("section", "item", "tally.*")
+        self.report.upsert(batch, dashboard.shown_tallies(newest).coalesce(1))
 
     def read(self) -> DataFrame:
         return dashboard.present(self.report.read())
 
 
-class ErrorWindows(LiveJob):
+class ErrorWindows(UpdatingJob):
     """Error rate and response time in ten-minute windows that start every five minutes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "window_start timestamp_ntz, records bigint, errors bigint, error_rate double, avg_ms double, max_ms bigint"
+        schema = (
+            "window_start timestamp_ntz, records bigint, errors bigint, error_rate double, avg_ms double, max_ms bigint"
+        )
         self.windows = KeyedTable(spark, f"{folder}/windows", schema, ("window_start",))
 
     def changes(self, source: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ class ErrorWindows(LiveJob):
         return self.windows.read()
 
 
-class AddressProfiles(LiveJob):
+class AddressProfiles(UpdatingJob):
     """A running profile of every client address. Its latest request is chosen by time, not by arrival."""
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1,6 +1,8 @@
 """Live scoring with a model that is retrained as labelled requests come in."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.classifier.model import LinearModel, load_model, save_model
@@ -10,18 +12,19 @@ from loglantern.functions.measures import record_count, suspicious_count
 from loglantern.schema import TABLE_SCHEMAS
 from loglantern.sources.keyed_table import KeyedTable
 from loglantern.sources.tables import local_table
-from loglantern.streaming.job import LiveJob
+from loglantern.streaming.job import UpdatingJob
 
 RETRAIN_GROWTH = 1.5
 
 
-class ModelRefresh(LiveJob):
+class ModelRefresh(UpdatingJob):
     """Scores each batch with the newest model and only then learns from it, so no score has seen its label.
 
     Version 0 is the `deployed` model. A new version is fitted to all labelled requests whenever they
     have grown by the factor `growth`, which keeps the work of all refits within a fixed multiple of
-    the last. A version is saved under `models` and used from the next batch on, once it is entered in
-    `releases`; a batch that is repeated after a stop is scored by the same version as before.
+    the last. The fit runs beside the stream, which goes on scoring with the old version until the new
+    one is saved under `models` and entered in `releases`. A fit that a stop cut short is due again
+    with the next batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deployed: LinearModel, growth: float = RETRAIN_GROWTH):
@@ -35,6 +38,8 @@ class ModelRefresh(LiveJob):
             f"{folder}/predictions",
             "log_id bigint, model_version int, trained_on bigint, label int, probability double, prediction int",
         )
+        self._trainer = ThreadPoolExecutor(max_workers=1)
+        self._refit: Future | None = None
 
     def model_folder(self, version: int) -> str:
         """Where a retrained version is saved."""
@@ -45,24 +50,40 @@ class ModelRefresh(LiveJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         arrived = self.requests.upsert(batch, changes)
-        release = self.releases.read(batch).orderBy(F.desc("model_version")).first() or Row(model_version=0, trained_on=0)
-        version = release.model_version
+        version, trained_on = self._newest_release(before=batch)
         model = load_model(self.spark, self.model_folder(version)) if version else self.deployed
         stamps = {
             "model_version": F.lit(version),
-            "trained_on": F.lit(release.trained_on).cast("bigint"),
+            "trained_on": F.lit(trained_on).cast("bigint"),
             "prediction": F.col("flagged").cast("int"),
         }
         self.predictions.upsert(batch, score_logs(arrived, model).withColumns(stamps))
-        self._retrain_if_due(release, batch)
-
-    def _retrain_if_due(self, release: Row, batch: int) -> None:
-        labelled = self.requests.read().where(F.col("label").isNotNull())
-        records, suspicious = labelled.agg(record_count(), suspicious_count()).first()
-        if 0 < suspicious < records and records >= release.trained_on * self.growth:
-            version = release.model_version + 1
-            save_model(self.spark, fit_logs(labelled, self.deployed.vocabulary.settings), self.model_folder(version))
-            self.releases.upsert(batch, local_table(self.spark, [(version, records)], self.releases.schema))
+        if self._refit is None or self._refit.done():
+            self.await_refit()
+            self._refit = self._trainer.submit(self._retrain_if_due, batch)
 
     def read(self) -> DataFrame:
         return self.predictions.read()
+
+    def catch_up(self, source: DataFrame) -> DataFrame:
+        try:
+            return super().catch_up(source)
+        finally:
+            self.await_refit()
+
+    def await_refit(self) -> None:
+        """Wait for the latest fit to end, and raise its error if it failed."""
+        if self._refit is not None:
+            self._refit.result()
+
+    def _newest_release(self, before: int | None = None) -> tuple[int, int]:
+        return self.releases.read(before).orderBy(F.desc("model_version")).first() or (0, 0)
+
+    def _retrain_if_due(self, batch: int) -> None:
+        version, trained_on = self._newest_release()
+        labelled = self.requests.read(batch + 1).where(F.col("label").isNotNull())
+        records, suspicious = labelled.agg(record_count(), suspicious_count()).first()
+        if 0 < suspicious < records and records > trained_on * self.growth:
+            model = fit_logs(labelled, self.deployed.vocabulary.settings)
+            save_model(self.spark, model, self.model_folder(version + 1))
+            self.releases.upsert(batch, local_table(self.spark, [(version + 1, records)], self.releases.schema))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.measures import error_count, record_count, sums, suspicious_count
 from loglantern.operators.sessions import SESSION_GAP, activity_spans, with_session_start
-from loglantern.plans.scratch import materialize
+from loglantern.plans.scratch import materialized
 from loglantern.sources.keyed_table import KeyedTable
-from loglantern.streaming.job import LiveJob
+from loglantern.streaming.job import UpdatingJob
 from loglantern.streaming.reach import within_reach
 
 
-class UserSessions(LiveJob):
+class UserSessions(UpdatingJob):
     """Extends and merges stored sessions, however late the request that joins them.
 
     The session table is the job's only state. A batch is reduced to spans of activity, which are
@@ -31,14 +31,15 @@ class UserSessions(LiveJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         spans = activity_spans(changes, "user_name", SESSION_GAP, record_count(), error_count(), suspicious_count())
-        spans = materialize(spans.drop("slot"), "user-spans")
-        reopened = within_reach(self.sessions.read(batch), spans, "user_name", "started_at", "ended_at", SESSION_GAP)
-        merged = (
-            with_session_start(spans.unionByName(reopened), "user_name", SESSION_GAP)
-            .groupBy("user_name", F.col("session_start").alias("started_at"))
-            .agg(F.max("ended_at").alias("ended_at"), *sums("records", "errors", "suspicious"))
-        )
-        self.sessions.upsert(batch, merged, delete=reopened)
+        with materialized(spans.drop("slot"), "user-spans") as arrived:
+            stored = self.sessions.read(batch)
+            reopened = within_reach(stored, arrived, "user_name", "started_at", "ended_at", SESSION_GAP)
+            merged = (
+                with_session_start(arrived.unionByName(reopened), "user_name", SESSION_GAP)
+                .groupBy("user_name", F.col("session_start").alias("started_at"))
+                .agg(F.max("ended_at").alias("ended_at"), *sums("records", "errors", "suspicious"))
+            )
+            self.sessions.upsert(batch, merged, delete=reopened)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -28,7 +28,8 @@ STREAM_ADDRESS_PROFILES = f"""
 """
 
 STREAM_USER_SESSIONS = f"""
-    SELECT user_name, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS records, {ERRORS}, {SUSPICIOUS}
+    SELECT user_name, min(logged_at) AS started_at, max(logged_at) AS ended_at,
+           count(*) AS records, {ERRORS}, {SUSPICIOUS}
     FROM ({session_rows("user_name")}) GROUP BY user_name, visit
 """
 

@@ -1,59 +1,68 @@
 """Ranking requests by how unlike ordinary traffic they read."""
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.classifier.model import LinearModel
-from loglantern.classifier.scoring import SHOWN_FIELDS, score_corpus
+from loglantern.classifier.scoring import SHOWN_FIELDS
+from loglantern.features.term_matrix import find_terms, tfidf
 from loglantern.features.text import TextSettings, with_text
-from loglantern.features.vocabulary import Vocabulary, fit_vocabulary
-from loglantern.functions.measures import ratio_or_zero, record_count
+from loglantern.features.vocabulary import Vocabulary, count_terms, most_frequent
+from loglantern.functions.measures import record_count
+from loglantern.functions.times import HOUR, slot_number
 from loglantern.operators.ranking import with_running_totals
-from loglantern.plans.scratch import materialize
+from loglantern.plans.scratch import materialize, materialized
+from loglantern.plans.sizing import broadcast_if_small
 
-_SCORE_DECIMALS = 9
-_RANKING_BLOCKS = 10_000
+# Sums are rounded so that the order in which tasks add them up cannot break a tie.
+_DECIMALS = 6
+_BLOCKS_PER_SCORE_UNIT = 1_000
 
 
-def typical_direction(corpus: DataFrame, vocabulary: Vocabulary) -> LinearModel:
-    """The model that scores a text by its cosine with the corpus's mean TF-IDF vector."""
+def learn_normal_traffic(logs: DataFrame, settings: TextSettings) -> Vocabulary:
+    """The terms of ordinary traffic, each with minus the log of the share of visits that hold it.
 
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(vocabulary.terms))
-        for batch in batches:
-            cells = vocabulary.features(batch["text"])
-            totals += np.bincount(cells.columns, cells.values, len(totals))
-        yield pa.record_batch({"position": np.arange(len(totals)), "total": totals})
+    A visit is one address in one clock hour, and its requests split one vote among them. So a flood
+    cannot pass itself off as normal, while a quiet client that calls every hour does become routine.
+    """
+    visit = F.struct("ip_address", slot_number(HOUR).alias("hour"))
+    with materialized(logs.groupBy(visit.alias("visit")).agg(record_count()), "visit-sizes") as sizes:
+        requests = with_text(logs, settings.excluded_fields).withColumn("visit", visit)
+        counts = count_terms(requests.join(broadcast_if_small(sizes), "visit"), settings, weight=1 / F.col("records"))
+        common = most_frequent(counts.withColumn("votes", F.round("doc_weight", _DECIMALS)), by="votes").collect()
+        visits = sizes.count()
+    return Vocabulary.of(settings, {row.term: math.log(visits / row.doc_weight) for row in common})
 
-    partial = corpus.select(F.lower("text").alias("text")).mapInArrow(sum_batches, "position bigint, total double")
-    mean = np.array([total for _, total in sorted(partial.groupBy("position").sum("total").collect())])
-    return LinearModel(vocabulary, mean / (np.linalg.norm(mean) or 1.0), 0.0)
 
+def surprise(text: Column | str, normal: Vocabulary) -> Column:
+    """The mean rarity of a text's terms. A term outside the vocabulary counts as its rarest one."""
+    rarest = normal.idf.max(initial=0.0)
 
-def anomaly_scores(logs: DataFrame, settings: TextSettings) -> DataFrame:
-    """Every request with an `anomaly_score` from 0 to 1 and its `rank`, 1 being the most unusual.
+    @F.arrow_udf("double")
+    def mean_rarity(texts: pa.Array) -> pa.Array:
+        found = find_terms(texts, normal.settings.stop_words)
+        cells = tfidf(found, normal.terms, normal.idf)
+        terms = np.bincount(found.rows, minlength=len(texts))
+        total = terms * rarest + cells.row_sums(cells.counts * (normal.idf[cells.columns] - rarest))
+        return pa.array(total / np.maximum(terms, 1))
 
-    Normal traffic is learnt as the mean TF-IDF vector of all requests, most of which are harmless.
-    The score is one minus a request's cosine with it, where terms too rare for the vocabulary count
-    as pointing elsewhere. Requests with equal scores share a rank.
-    """
-    corpus = with_text(logs, settings.excluded_fields)
-    normal = typical_direction(corpus, fit_vocabulary(corpus, settings))
-    cosine = F.col("score") * F.sqrt(ratio_or_zero("known_terms", "terms"))
-    scores = score_corpus(corpus, normal).select(
-        *[name for name in SHOWN_FIELDS if name in logs.columns], F.round(1 - cosine, _SCORE_DECIMALS).alias("anomaly_score")
-    )
-    scores = materialize(scores, "anomaly-scores")
+    return mean_rarity(F.lower(text))
+
+
+def anomaly_scores(logs: DataFrame, settings: TextSettings) -> DataFrame:
+    """Every request with its `anomaly_score` and its `rank`; 1 is the most unusual, and ties share a rank."""
+    score = F.round(surprise("text", learn_normal_traffic(logs, settings)), _DECIMALS).alias("anomaly_score")
+    shown = [name for name in SHOWN_FIELDS if name in logs.columns]
+    scores = materialize(with_text(logs, settings.excluded_fields).select(*shown, score), "anomaly-scores")
     falling = -F.col("anomaly_score")
     levels = with_running_totals(
         scores.groupBy("anomaly_score").agg(record_count()),
         keys=[],
         order=falling,
-        block=F.floor(falling * _RANKING_BLOCKS),
+        block=F.floor(falling * _BLOCKS_PER_SCORE_UNIT),
         totals={"so_far": "records"},
     )
     rank = F.col("so_far") - F.col("records") + 1

@@ -13,7 +13,7 @@ from loglantern.functions.requests import is_error
 from loglantern.plans.scratch import materialize, scratch_path, write_measured
 
 CLUSTERS = 6
-RESTARTS = 8
+RESTARTS = 6
 
 
 def address_behaviour(logs: DataFrame) -> DataFrame:
@@ -63,4 +63,5 @@ def cluster_addresses(logs: DataFrame, clusters: int = CLUSTERS, restarts: int =
         return behaviour.withColumn("cluster", F.lit(0))
     features = {"features": array_to_vector(F.col("point"))}
     model = _best_of(points.withColumns(features), min(clusters, seen["rows"]), restarts)
-    return model.transform(located.withColumns(features)).select(*behaviour.columns, F.col("prediction").alias("cluster"))
+    assigned = model.transform(located.withColumns(features))
+    return assigned.select(*behaviour.columns, F.col("prediction").alias("cluster"))

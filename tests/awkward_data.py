@@ -14,15 +14,18 @@ _VALUES = {
     "user_name": ["ada", "ada", "ada", "Ada", "bo", "cy", "stranger", "10.1.2.3", "", None],
     "user_role": ["admin", "member", None],
     "department": ["People's Office", "Logística", "物流　部", None],
-    "ip_address": ["10.1.2.3", "10.1.2.3", "10.1.2.3", "10.12.0.1", "10.1.", "2001:db8::1", " 10.1.2.3", "ada", "", None],
+    "ip_address": ["10.1.2.3"] * 3 + ["10.12.0.1", "10.1.", "2001:db8::1", " 10.1.2.3", "ada", "", None],
     "method": ["GET", "get", "POST", None],
-    "endpoint": ["/in", "/in", "/in?next=/a/1", "/a/12", "/a/1/b/22", "/a/12/", "/a/١٢", "/admin", "/Admin", "7", "", None],
+    "endpoint": ["/in", "/in", "/in?next=/a/1", "/a/12", "/a/1/b/22"]
+    + ["/a/12/", "/a/١٢", "/admin", "/Admin", "7", "", None],
     "status_code": ["200", "204", "401", "401", "403", "404", "500", "503", "4xx", "5", " 404", "200\n", "", None],
     "response_time": [-1, 0, 10, 10, 50, 99, 100, 65_535, 65_536, 900_000, None],
-    "user_agent": ["W/5.0 (Desk; One OS) Fox/88.0", "Fox/1", "a) b; c", "x (a; ) y/1 ", "(p; q; r) Owl/.", "Fox/1\n", "", None],
+    "user_agent": ["W/5.0 (Desk; One OS) Fox/88.0", "Fox/1"]
+    + ["a) b; c", "x (a; ) y/1 ", "(p; q; r) Owl/.", "Fox/1\n", "", None],
     "device": ["Desktop", "desktop ", "", None],
     "browser": ["Fox", "Owl", "", None],
-    "referrer": [" HTTPS://WWW.A.example:8/x", "http://www.www.b#c", "https://", "Direct", "direct\t", "-", " ", "É", None],
+    "referrer": [" HTTPS://WWW.A.example:8/x", "http://www.www.b#c", "https://"]
+    + ["Direct", "direct\t", "-", " ", "É", None],
     "bytes_sent": [0, 120, 7_000_000_000, -5, None],
     "bytes_received": [1, 300, None],
     "label": [0, 0, 0, 1, 1, 2, None],
@@ -55,6 +58,8 @@ def _logs(rng):
         records.append({**login, "logged_at": START + timedelta(days=9, seconds=seconds), "status_code": status})
     for seconds in (599, 600, 601, 602):
         records.append({**login, "logged_at": START + timedelta(days=9, seconds=seconds), "status_code": "200"})
+    scan = {"ip_address": "10.12.0.1", "logged_at": START + timedelta(days=10), "status_code": "404"}
+    records += [{**scan, "endpoint": f"/hidden/{number % 10}?try={number}"} for number in range(12)]
     midnight = datetime(2025, 3, 20)
     records += [{"logged_at": midnight + timedelta(minutes=m), "status_code": "502"} for m in (-6, -1, 0, 10)]
     records += [{}, {}, *[{**records[7], **login, "logged_at": START, "status_code": "401"}] * 200]
@@ -87,7 +92,9 @@ def _line(rng, record):
 
 
 def _uploads_and_lines(rng, logs):
-    uploads = [(number, f"/logs/{rng.choice('abcdeE')}.json", START + timedelta(days=rng.randrange(5))) for number in range(16)]
+    uploads = [
+        (number, f"/logs/{rng.choice('abcdeE')}.json", START + timedelta(days=rng.randrange(5))) for number in range(16)
+    ]
     uploads.append((16, "/logs/a.json", START + timedelta(days=9)))
     texts = [_line(rng, record) for record in logs[:260]]
     lines = [(number, rng.choice([*range(16), 99]), number + 1, rng.choice(texts)) for number in range(500)]

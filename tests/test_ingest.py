@@ -56,7 +56,10 @@ def test_every_kind_of_line_gets_its_verdict(spark):
 
 
 def test_text_fields_are_unescaped_and_take_other_values_as_compact_json(spark):
-    line = '{"timestamp": "2025-03-09 02:30:00", "\\u0075ser": " \\u00c9\\" ", "status_code": 500, "device": {"a": [1, true]}}'
+    line = (
+        '{"timestamp": "2025-03-09 02:30:00", "\\u0075ser": " \\u00c9\\" ", '
+        '"status_code": 500, "device": {"a": [1, true]}}'
+    )
     fields = check_lines(line_frame(spark, [line])).select("logged_at", "user_name", "status_code", "device")
     assert tuples(fields) == [(datetime(2025, 3, 9, 2, 30), ' É" ', "500", '{"a":[1,true]}')]
 
@@ -103,7 +106,9 @@ STORES = [(LineStore, sql.MERGE_UPLOADS), (DailyCounts, sql.REFRESH_DAILY_COUNTS
 
 
 @pytest.mark.parametrize(("kind", "statement"), STORES, ids=["lines", "counts"])
-def test_store_ends_alike_after_shuffled_repeated_and_stopped_runs(spark, awkward_dir, tmp_path, monkeypatch, kind, statement):
+def test_store_ends_alike_after_shuffled_repeated_and_stopped_runs(
+    spark, awkward_dir, tmp_path, monkeypatch, kind, statement
+):
     uploads = table_rows(awkward_dir, "log_uploads")
     random.Random(8).shuffle(uploads)
     store, lines = kind(spark, str(tmp_path)), read_table(spark, awkward_dir, "log_lines")

@@ -1,6 +1,7 @@
 """The plan shapes and size checks that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from loglantern.catalog import all_queries
 from loglantern.classifier.model import deployed_model
 from loglantern.classifier.scoring import score_logs
 from loglantern.errors import InputError
-from loglantern.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_root
+from loglantern.plans.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_root
 from loglantern.plans.sizing import broadcast_if_small, collect_bounded, spread
 from loglantern.sources.tables import request_logs
 from tests.support import physical_plan
@@ -67,6 +68,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in written
 
 
+def test_a_passing_result_leaves_no_files(spark):
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    with materialized(spark.range(3), "passing") as numbers:
+        assert numbers.count() == 3 and list(scratch.glob("passing-*"))
+    assert not list(scratch.glob("passing-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match=CHECKPOINT_SETTING):

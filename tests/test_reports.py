@@ -100,9 +100,10 @@ def test_distinct_estimates_are_within_five_percent(spark, crowd_dir):
 
 
 def test_stored_summaries_answer_any_range_of_dates(spark, crowd_dir, tmp_path):
-    estimates.store_client_summaries(request_logs(spark, crowd_dir), str(tmp_path))
+    for dates in ("day(logged_at) <= 7", "day(logged_at) >= 7"):
+        estimates.store_client_summaries(request_logs(spark, crowd_dir).where(dates), str(tmp_path))
     span = date(2025, 3, 2), date(2025, 3, 9)
-    answer = estimates.clients_between(spark.read.parquet(str(tmp_path)), *span).first()
+    answer = estimates.clients_between(estimates.client_summary_table(spark, str(tmp_path)).read(), *span).first()
     exact = _distinct(table_rows(crowd_dir, "request_logs"), "ip_address", *span)
     assert (answer.addresses, answer.users) == pytest.approx((exact, 3), rel=0.05)
 

@@ -1,5 +1,7 @@
 """The scoring jobs and their reports."""
 
+from collections import Counter
+
 import pytest
 
 from loglantern.classifier import jobs, queries, sql
@@ -57,7 +59,7 @@ def test_check_of_a_small_table_is_exact_and_previews_twenty_rows(spark, awkward
 
 
 def test_split_query_tests_a_fifth_of_each_class(spark, awkward_dir):
-    counts = {(label, side): n for label, side, n in queries.stratified_split(spark, awkward_dir).groupBy("label", "split").count().collect()}
+    counts = Counter((label, side) for _, label, side in tuples(queries.stratified_split(spark, awkward_dir)))
     assert len(counts) == 4
     assert all(counts[label, "test"] == round((counts[label, "test"] + counts[label, "train"]) / 5) for label in (0, 1))
 

@@ -25,7 +25,8 @@ def test_campaigns_follow_chains_of_targets_and_nothing_else(spark):
 
 
 def test_exposure_spreads_over_served_requests_only(spark):
-    served = [("b:1", "ann"), ("a", "ann"), ("x", "ann"), ("x", "a"), ("y", "a"), ("b:1", "bob"), ("z", None), ("q", "r")]
+    served = [("b:1", "ann"), ("a", "ann"), ("x", "ann"), ("x", "a"), ("y", "a"), ("b:1", "bob")]
+    served += [("z", None), ("q", "r")]
     logs = log_frame(spark, _calls(served, status_code="204") + _calls([("a", "cy")], status_code="401"))
     watchlist = frame(spark, "ip_watchlist", [(address, NOON, None) for address in ("a", "a", "b:1", "idle")])
     expected = [("address", address, 0, address) for address in ("a", "b:1", "idle")]

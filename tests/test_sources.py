@@ -69,9 +69,27 @@ def test_opening_explains_a_missing_folder_and_a_bad_line(spark, tmp_path):
         open_logs(spark, str(tmp_path))
 
 
-def test_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "name string, n int", ("name",), snapshot_every=2)
-    steps = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({None: 3}, []), ({"a": 4}, ["a", "b"]), ({}, [None]), ({}, [])]
+def test_output_replaces_nothing_but_an_earlier_output(spark, tmp_path):
+    logs = log_frame(spark, [{}])
+    logs.write.parquet(str(tmp_path / "table"))
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "table", tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="Will not replace"):
+            write_logs(logs, str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_keyed_table_follows_upserts_and_deletes_through_folds(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "name string, n int", ("name",), fold_every=2)
+    steps = [
+        ({"a": 1, "c": 1, None: 1}, []),
+        ({"b": 2}, ["a"]),
+        ({None: 3}, ["c"]),
+        ({"a": 4}, ["a", "b"]),
+        ({}, [None]),
+        ({}, []),
+        ({"b": 7}, []),
+    ]
     expected = {}
     for version, (rows, deleted) in enumerate(steps):
         before = list(expected.items())
@@ -80,19 +98,25 @@ def test_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_pa
         table.upsert(version, local_table(spark, rows.items(), table.schema), gone)
         assert_same_rows(tuples(table.read()), list(expected.items()))
         assert_same_rows(tuples(table.read(version)), before)
-    expired = [folder.rpartition("/")[2] for folder in table.expired_folders()]
-    assert expired == [f"changes-{version:010d}" for version in range(3)]
+    needed = sorted(path.name for path in tmp_path.iterdir() if str(path) not in table.expired_folders())
+    assert [tuple(map(int, name.split("-")[:2])) for name in needed] == [(0, 3), (4, 5), (6, 6)]
 
 
-def test_keyed_table_hides_an_unfinished_version_and_refuses_an_old_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "name string, n int", ("name",))
-    rows = local_table(spark, [("a", 1)], table.schema)
-    table.upsert(0, rows)
-    table.upsert(1, rows)
-    local_table(spark, [("a", 9)], table.schema).write.parquet(str(tmp_path / f"changes-{2:010d}"))
-    assert (table.next_version(), tuples(table.read())) == (2, [("a", 1)])
+def test_keyed_table_takes_the_last_complete_attempt_and_refuses_an_old_version(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "name string")
+
+    def add(version, name):
+        table.upsert(version, local_table(spark, [(name,)], table.schema))
+
+    add(0, "settled")
+    add(1, "first attempt")
+    add(1, "second attempt")
+    monkeypatch.setattr("loglantern.sources.files.create_marker", lambda *_: None)
+    add(1, "unfinished attempt")
+    add(2, "unfinished version")
+    assert (table.next_version(), sorted(tuples(table.read()))) == (2, [("second attempt",), ("settled",)])
     with pytest.raises(InputError, match="already past"):
-        table.upsert(0, rows)
+        add(0, "too late")
 
 
 def test_generated_traffic_has_the_promised_shape(spark):

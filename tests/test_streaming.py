@@ -1,12 +1,13 @@
 """Live jobs fed out of order, in several batches, with a crash after a batch was stored."""
 
 import random
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from loglantern.classifier.model import deployed_model, load_model
 from loglantern.classifier.scoring import score_logs
+from loglantern.ingest.sql import INGEST_LOG_LINES
 from loglantern.sources.tables import read_table, stream_table
 from loglantern.streaming import sql
 from loglantern.streaming.alerts import LoginTakeovers, ScoringAlerts
@@ -18,15 +19,10 @@ from tests.support import assert_matches_sql, deliver, frame, table_rows, tuples
 
 
 def _crash_after_storing(job, source):
-    store = job.store
-
-    def store_and_crash(changes, batch):
-        store(changes, batch)
-        raise RuntimeError("stopped for the test")
-
-    job.store = store_and_crash
-    with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        job.catch_up(source)
+    """Leave the checkpoint as a crash would between storing batch 1 and noting that it is done."""
+    job.catch_up(source)
+    for note in ("1", ".1.crc"):
+        Path(job.folder, "checkpoint", "commits", note).unlink()
 
 
 def _run_interrupted(spark, new_job, inbox, table, deliveries):
@@ -81,10 +77,16 @@ def test_interrupted_job_ends_with_the_batch_answer(spark, awkward_dir, tmp_path
 
 def test_interrupted_ingest_stores_each_line_once(spark, awkward_dir, tmp_path):
     deliveries = _shuffled_thirds(awkward_dir, "log_lines")
-    stored = _run_interrupted(
-        spark, lambda: LineIngest(spark, str(tmp_path / "job")), str(tmp_path), "log_lines", [*deliveries, deliveries[0]]
-    )
+    deliveries.append(deliveries[0])
+    folder = str(tmp_path / "job")
+    stored = _run_interrupted(spark, lambda: LineIngest(spark, folder), str(tmp_path), "log_lines", deliveries)
     assert_matches_sql(verdict_counts(stored), awkward_dir, sql.STREAM_INGEST_LINES)
+    job = LineIngest(spark, folder)
+    typed = f"SELECT * EXCLUDE (verdict) FROM ({INGEST_LOG_LINES}) WHERE verdict = 'loaded'"
+    raw = f"SELECT DISTINCT l.*, verdict FROM log_lines l JOIN ({INGEST_LOG_LINES}) USING (line_id)"
+    assert_matches_sql(job.records(), awkward_dir, typed)
+    assert_matches_sql(job.quarantine(), awkward_dir, f"{raw} WHERE verdict <> 'loaded'")
+    assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
 
 
 def test_each_batch_is_scored_by_the_model_of_the_batches_before_it(spark, sample_dir, tmp_path):

@@ -61,8 +61,9 @@ def test_probabilities_are_those_of_the_exact_minimiser(spark, sample_dir, query
     records, terms = plain.log_terms(sample_dir, excluded)
     result, labels = query(spark, sample_dir).toArrow().to_pylist(), _labels(records)
     held_out, fitted = _column(result, records, "held_out"), _column(result, records, "probability")
-    assert [held_out[labels == label].sum() for label in (0, 1)] == [round((labels == label).sum() / 5) for label in (0, 1)]
-    assert fitted == pytest.approx(plain.probabilities(*_exact_fit(terms, labels, ~held_out, vocabulary_rows)), abs=0.005)
+    assert all(held_out[labels == label].sum() == round((labels == label).sum() / 5) for label in (0, 1))
+    exact = plain.probabilities(*_exact_fit(terms, labels, ~held_out, vocabulary_rows))
+    assert fitted == pytest.approx(exact, abs=0.005)
     assert (_column(result, records, "prediction") == (fitted > 0.5)).all()
     assert (_column(result, records, "label") == labels).all()
 
@@ -79,7 +80,8 @@ def test_reloaded_model_scores_exactly_like_the_fitted_one(spark, awkward_dir, t
     run = jobs.train(spark, table_path(awkward_dir, "request_logs"), str(tmp_path), settings)
     reloaded = load_model(spark, str(tmp_path))
     assert reloaded.vocabulary.settings == settings
-    fitted, again = (dict(tuples(score_logs(run.logs, model).select("log_id", "score"))) for model in (run.model, reloaded))
+    fitted = dict(tuples(score_logs(run.logs, run.model).select("log_id", "score")))
+    again = dict(tuples(score_logs(run.logs, reloaded).select("log_id", "score")))
     assert fitted == again and len(fitted) == run.records
 
 
@@ -149,7 +151,8 @@ def test_pattern_model_is_the_multinomial_optimum_and_reloads(spark, sample_dir,
     is_attack = np.array([record["label"] == 1 and record["suspicious_pattern"] is not None for record in records])
     attacks, terms = np.array(records)[is_attack], terms[is_attack]
     settings = text_settings(spark, sample_dir, ATTACK_FIELDS)
-    result = patterns.train_pattern_classifier(request_logs(spark, sample_dir), settings, str(tmp_path)).toArrow().to_pylist()
+    result = patterns.train_pattern_classifier(request_logs(spark, sample_dir), settings, str(tmp_path))
+    result = result.toArrow().to_pylist()
     held_out, named = _column(result, attacks, "held_out"), _column(result, attacks, "suspicious_pattern")
     assert +Counter({name: round(count / 5) for name, count in Counter(named).items()}) == Counter(named[held_out])
 
@@ -171,4 +174,9 @@ def test_pattern_model_is_the_multinomial_optimum_and_reloads(spark, sample_dir,
 def test_pattern_model_with_one_or_two_patterns(spark, names):
     logs = log_frame(spark, [{"suspicious_pattern": name, "endpoint": f"/{name}"} for name in names * 4])
     model = patterns.fit_patterns(logs, TextSettings(excluded_fields=ATTACK_FIELDS))
-    assert patterns.with_predicted_pattern(logs, model).where("predicted_pattern <=> suspicious_pattern").count() == 4 * len(names)
+    predicted = patterns.with_predicted_pattern(logs, model)
+    assert predicted.where("predicted_pattern = suspicious_pattern").count() == 4 * len(names)
+
+
+def test_logs_without_attacks_have_no_pattern_to_name(spark, empty_dir):
+    assert queries.attack_pattern_classifier(spark, empty_dir).isEmpty()

@@ -1,6 +1,6 @@
 """Address clusters against plain k-means, and anomaly scores against their definition."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -56,7 +56,8 @@ def test_clusters_are_settled_and_about_as_tight_as_plain_k_means(spark, sample_
     distances = _squared_distances(points, _means(points, groups))
     assert (distances.argmin(axis=1) == groups).mean() >= 0.99
     rng = np.random.default_rng(0)
-    assert distances[np.arange(len(points)), groups].sum() <= 1.1 * min(_plain_k_means_cost(points, rng) for _ in range(10))
+    best_plain_cost = min(_plain_k_means_cost(points, rng) for _ in range(10))
+    assert distances[np.arange(len(points)), groups].sum() <= 1.1 * best_plain_cost
 
 
 @pytest.mark.parametrize(("addresses", "groups"), [("", 0), ("abc", 1), ("abccddeee", 3)])
@@ -66,25 +67,30 @@ def test_few_different_points_get_a_cluster_each(spark, addresses, groups):
     assert len({row[-1] for row in result}) == len({(row[1], row[-1]) for row in result}) == groups
 
 
-def test_anomaly_scores_and_ranks_follow_their_definition(spark, sample_dir):
+def test_anomaly_scores_follow_their_definition_and_surface_attacks(spark, sample_dir):
     records, terms = plain.log_terms(sample_dir, ATTACK_FIELDS)
-    idf = plain.fit_idf(terms)
-    matrix = plain.features(terms, idf)[:, 1:]
-    mean = matrix.mean(axis=0)
-    known = np.array([sum(n for term, n in held.items() if term in idf) / max(held.total(), 1) for held in terms])
-    expected = 1 - matrix @ mean / np.linalg.norm(mean) * np.sqrt(known)
+    visits = [(record["ip_address"], str(record["logged_at"])[:13]) for record in records]
+    sizes, votes = Counter(visits), Counter()
+    for visit, held in zip(visits, terms):
+        votes.update(dict.fromkeys(held, 1 / sizes[visit]))
+    common = sorted(votes, key=lambda term: (-round(votes[term], 6), term))[:4000]
+    rarity = {term: np.log(len(sizes) / votes[term]) for term in common}
+    expected = [np.mean([rarity.get(term, rarity[common[-1]]) for term in held.elements()] or 0) for held in terms]
 
     result = {row.log_id: row for row in queries.unlabelled_anomaly_scores(spark, sample_dir).collect()}
     scores = np.array([result[record["log_id"]].anomaly_score for record in records])
-    assert scores == pytest.approx(expected, abs=1e-8)
-    assert [result[record["log_id"]]["rank"] for record in records] == [1 + (scores > score).sum() for score in scores]
+    ranks = [result[record["log_id"]]["rank"] for record in records]
+    assert scores == pytest.approx(expected, abs=1e-6)
+    assert ranks == [1 + (scores > score).sum() for score in scores]
+    attacks = np.array([record["label"] == 1 for record in records])
+    assert attacks[np.array(ranks) <= len(records) / 10].mean() > 3 * attacks.mean()
 
 
-def test_an_unlabelled_probe_ranks_first_and_labels_change_nothing(spark):
-    ordinary = [{"endpoint": f"/shop/items/{n % 20}", "method": "GET", "status_code": "200"} for n in range(200)]
+def test_a_flood_of_probes_ranks_first_and_labels_change_nothing(spark):
+    ordinary = [{"ip_address": f"10.0.0.{n}", "endpoint": f"/shop/items/{n % 20}", "method": "GET"} for n in range(200)]
     # An attack path made up for the test.
-    probe = {"endpoint": "/cgi-bin/../../etc/passwd", "method": "TRACE", "status_code": "404"}
+    probe = {"ip_address": "10.0.0.250", "endpoint": "/cgi-bin/../../etc/passwd", "method": "TRACE"}
     marked = {**ordinary[0], "label": 1, "severity": "critical"}
-    ranked = anomaly_scores(log_frame(spark, [probe, marked, *ordinary]), TextSettings(excluded_fields=ATTACK_FIELDS))
-    ranks = dict(tuples(ranked.select("log_id", "rank")))
-    assert ranks[1] == 1 and ranks[2] == ranks[3]
+    logs = log_frame(spark, [marked, *ordinary, *[probe] * 300])
+    ranks = dict(tuples(anomaly_scores(logs, TextSettings(excluded_fields=ATTACK_FIELDS)).select("log_id", "rank")))
+    assert ranks[501] == 1 and ranks[1] == ranks[2] > 300
