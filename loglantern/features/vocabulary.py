@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
@@ -23,6 +23,7 @@ VOCABULARY_SIZE = 4_000
 # Every task gets a copy of the vocabulary, so its size is checked wherever one is made or loaded.
 MAX_VOCABULARY_SIZE = 1_000_000
 
+_TEXTS_PER_CONTENDER = 100_000
 _SETTINGS_KEY = "text_settings"
 
 
@@ -94,6 +95,19 @@ def most_frequent(term_counts: DataFrame, size: int = VOCABULARY_SIZE, by: str =
     return term_counts.orderBy(F.desc(by), "term").limit(size)
 
 
+def fetch_most_frequent(
+    term_counts: DataFrame, texts: int, size: int = VOCABULARY_SIZE, by: str = "total_count"
+) -> list[Row]:
+    """Collect `most_frequent` from the term counts of so many `texts`.
+
+    Every task would send its own `size` best, nearly all of them too rare to have a chance. So rare
+    terms are left out first, and are looked at only if too few others remain.
+    """
+    least = texts // _TEXTS_PER_CONTENDER
+    contenders = most_frequent(term_counts.where(F.col(by) >= least), size, by).collect()
+    return contenders if len(contenders) == size or not least else most_frequent(term_counts, size, by).collect()
+
+
 def smoothed_idf(records: int, doc_count: int) -> float:
     """Inverse document frequency, as if one more record held every term; never below 1."""
     return math.log((1 + records) / (1 + doc_count)) + 1
@@ -103,7 +117,7 @@ def choose_vocabulary(
     term_counts: DataFrame, records: int, settings: TextSettings, size: int = VOCABULARY_SIZE
 ) -> Vocabulary:
     """The vocabulary that the term counts of `records` texts give."""
-    chosen = most_frequent(term_counts, size).collect()
+    chosen = fetch_most_frequent(term_counts, records, size)
     return Vocabulary.of(settings, {row.term: smoothed_idf(records, row.doc_count) for row in chosen})
 
 
@@ -115,7 +129,7 @@ def fit_vocabulary(corpus: DataFrame, settings: TextSettings, size: int = VOCABU
 def store_vocabulary(corpus: DataFrame, settings: TextSettings, folder: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Fit a vocabulary, save it with the counts behind it, and return the saved table."""
     records = corpus.count()
-    chosen = sorted(most_frequent(count_terms(corpus, settings), size).collect(), key=lambda row: row.term)
+    chosen = sorted(fetch_most_frequent(count_terms(corpus, settings), records, size), key=lambda row: row.term)
     rows = [
         (row.term, index, row.total_count, row.doc_count, smoothed_idf(records, row.doc_count))
         for index, row in enumerate(chosen)
@@ -136,7 +150,9 @@ def write_term_table(table: DataFrame, settings: TextSettings, folder: str) -> D
     return replace_output(described.coalesce(1), folder)
 
 
-def read_term_table(spark: SparkSession, path: str, stop_words: DataFrame | None = None) -> tuple[list, TextSettings]:
+def read_term_table(
+    spark: SparkSession, path: str, stop_words: DataFrame | None = None
+) -> tuple[list[Row], TextSettings]:
     """The rows and settings of a saved term table. One without settings needs its `stop_words`."""
     if not files.exists(spark, path) or not files.holds_parquet(spark, path):
         raise InputError(f"There is no saved model or vocabulary at {path}; train one first.")

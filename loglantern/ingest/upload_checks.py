@@ -7,8 +7,8 @@ from loglantern.functions.json_text import is_blank
 from loglantern.functions.measures import record_count
 from loglantern.functions.times import parse_time
 from loglantern.ingest.lines import line_fields
+from loglantern.operators.skew import join_lookup
 from loglantern.plans.barriers import with_column_once
-from loglantern.plans.sizing import broadcast_if_small
 
 
 def check_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,14 +51,15 @@ def lateness(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     their SHA-256 digest, so that their text stays out of the shuffle.
     """
     dated = with_column_once(lines, "written", line_fields("logged_at")["timestamp"]).select(
+        "line_id",
         "upload_id",
         F.unhex(F.sha2("line", 256)).alias("digest"),
         parse_time(F.col("written")).cast("date").alias("log_date"),
     )
     same_date = Window.partitionBy("log_date")
     return (
-        dated.where(F.col("log_date").isNotNull())
-        .join(broadcast_if_small(uploads), "upload_id")
+        join_lookup(dated, uploads, ["upload_id"], salt_from="line_id", counted=lines)
+        .where(F.col("log_date").isNotNull())
         .groupBy("file_path", "digest", "log_date")
         .agg(F.min("uploaded_at").cast("date").alias("arrived_on"))
         .groupBy("log_date", F.datediff("arrived_on", "log_date").alias("days_late"))

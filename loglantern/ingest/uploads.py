@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import time_literal
-from loglantern.plans.sizing import broadcast_if_small
+from loglantern.operators.skew import join_lookup
 from loglantern.sources.keyed_table import KeyedTable
 
 _UPLOAD_SCHEMA = "file_path string, upload_id bigint, uploaded_at timestamp_ntz"
@@ -33,7 +33,7 @@ class UploadRegister:
         if lowest is None:
             return None
         candidates = lines.where(F.col("upload_id").between(lowest, highest))
-        return winners, candidates.join(broadcast_if_small(winners), "upload_id")
+        return winners, join_lookup(candidates, winners, ["upload_id"], salt_from="line_id")
 
 
 def upload_history(uploads: DataFrame, runs: int) -> Iterator[DataFrame]:
@@ -56,7 +56,7 @@ class LineStore:
     def __init__(self, spark: SparkSession, path: str):
         self.register = UploadRegister(spark, f"{path}/uploads")
         schema = f"line_id bigint, {_UPLOAD_SCHEMA}, line_no bigint, line string"
-        self.lines = KeyedTable(spark, f"{path}/lines", schema, ("file_path",))
+        self.lines = KeyedTable(spark, f"{path}/lines", schema, ("file_path",), row_id="line_id")
 
     def apply(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Merge uploads into the store. Those already applied or outdated change nothing."""

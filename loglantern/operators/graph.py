@@ -10,8 +10,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.plans.scratch import materialize, scratch_path, write_measured
-from loglantern.plans.sizing import broadcast_if_small
+from loglantern.operators.skew import join_lookup
+from loglantern.plans.scratch import materialize, materialized, scratch_folder, scratch_path, write_measured, write_new
+from loglantern.plans.sizing import is_small
 
 # A hub takes its lowest neighbour's name in one step and, if ranks stay, absorbs the rest in the next.
 _STEPS_PER_RANKING = 4
@@ -36,10 +37,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(lowest["name"].alias("component"))
 
 
-def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their `component` in `names`, where they have one."""
-    lookup = broadcast_if_small(names.select(F.col("node").alias(column), F.col("component").alias("_new")))
-    return frame.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column)).select(*frame.columns)
+def _renamed(pairs: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the nodes in one of two columns by their `component` in `names`, where they have one."""
+    (other,) = set(pairs.columns) - {column}
+    lookup = names.select(F.col("node").alias(column), F.col("component").alias("_new"))
+    joined = join_lookup(pairs, lookup, [column], salt_from=other, how="left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*pairs.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,20 +52,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders until no edge is left, which takes a logarithmic number of steps even for a long chain
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    folder = scratch_path(edges.sparkSession, "contraction")
-    contractions = []
-    for step in count():
-        edges, seen = write_measured(_simple(edges), f"{folder}/edges-{step}")
-        if not seen["rows"]:
-            break
-        leaders = materialize(_leaders(edges, step // _STEPS_PER_RANKING), "leaders")
-        contractions.append(leaders)
-        edges = _renamed(_renamed(edges, "a", leaders), "b", leaders)
-
-    components = contractions.pop() if contractions else edges.toDF("node", "component")
-    for leaders in reversed(contractions):
-        components = _renamed(leaders, "component", components)
-    return components
+    with scratch_folder(edges.sparkSession, "contraction") as folder:
+        remaining, contractions = edges, []
+        for step in count():
+            remaining, seen = write_measured(_simple(remaining), f"{folder}/edges-{step}")
+            if not seen["rows"]:
+                break
+            leaders = write_new(_leaders(remaining, step // _STEPS_PER_RANKING), f"{folder}/leaders-{step}")
+            contractions.append(leaders)
+            remaining = _renamed(_renamed(remaining, "a", leaders), "b", leaders)
+
+        components = contractions.pop() if contractions else remaining.toDF("node", "component")
+        while contractions:
+            names = components if is_small(components) else write_new(components, f"{folder}/names-{len(contractions)}")
+            components = _renamed(contractions.pop(), "component", names)
+        return materialize(components, "components")
+
+
+def _next_level(edges: DataFrame, level: DataFrame, level_before: DataFrame) -> DataFrame:
+    steps = join_lookup(_both_ways(edges), level, ["node"], salt_from="neighbour")
+    visited = level.unionByName(level_before).select("node", F.lit(True).alias("visited"))
+    return (
+        steps.select(F.col("neighbour").alias("node"), "origin")
+        .unionByName(visited, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("origin").alias("origin"), F.count("visited").alias("visits"))
+        .where(F.col("visits") == 0)
+        .drop("visits")
+    )
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -72,22 +89,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     wins. A step out of one level can only land in the level before it, in itself or in the next, so
     only two levels are checked and a step's cost does not grow with the ground already covered.
     """
-    spark = edges.sparkSession
-    steps = _both_ways(materialize(edges, "edges"))
-    folder = scratch_path(spark, "levels")
+    folder = scratch_path(edges.sparkSession, "levels")
     reached = origins.select("node", "origin")
-    before = reached.limit(0)
-    for hops in count():
-        level, seen = write_measured(reached, f"{folder}/hops={hops}")
-        if not seen["rows"]:
-            return spark.read.schema(level.withColumn("hops", F.lit(0)).schema).parquet(folder)
-        arrivals = steps.join(broadcast_if_small(level), "node").select(F.col("neighbour").alias("node"), "origin")
-        visited = level.unionByName(before).select("node", F.lit(True).alias("visited"))
-        reached = (
-            arrivals.unionByName(visited, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("origin").alias("origin"), F.count("visited").alias("visits"))
-            .where(F.col("visits") == 0)
-            .drop("visits")
-        )
-        before = level
+    level_before = reached.limit(0)
+    with materialized(edges, "edges") as stored_edges:
+        for hops in count():
+            level, seen = write_measured(reached, f"{folder}/hops={hops}")
+            if not seen["rows"]:
+                break
+            reached, level_before = _next_level(stored_edges, level, level_before), level
+    return edges.sparkSession.read.schema(level.withColumn("hops", F.lit(0)).schema).parquet(folder)

@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import HOUR, slot_number
-from loglantern.plans.scratch import materialize
-from loglantern.plans.sizing import broadcast_if_small
+from loglantern.operators.skew import HOT_KEY_ROWS, hot_keys
 
-BLOCK_ROWS = 50_000
 
-
-def with_previous(logs: DataFrame, key: str, columns: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def with_previous(logs: DataFrame, key: str, columns: Sequence[str], block_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add `previous`: the given columns of the key's preceding row by `logged_at`, then `log_id`.
 
     Rows are paired inside blocks of one key and hour, and only each block's first and last row meet
     in the key's own window to close the seams. An hour with more than `block_rows` rows is cut
     further, by exact time and by stretches of ids, so even a flood of copies is shared among tasks.
     """
-    rows = logs.withColumn("_hour", slot_number(HOUR))
-    crowded = rows.groupBy(key, "_hour").agg(F.count("*").alias("_rows")).where(F.col("_rows") > block_rows)
-    piece = F.struct("logged_at", F.call_function("div", F.col("log_id"), F.lit(block_rows)))
-    rows = rows.join(broadcast_if_small(materialize(crowded, "crowded-hours")), [key, "_hour"], "left")
-    rows = rows.withColumn("_piece", F.when(F.col("_rows").isNotNull(), piece))
+    rows = logs.withColumns({"_hour": slot_number(HOUR), "_piece": F.lit(0)})
+    if (crowded := hot_keys(rows, [key, "_hour"], block_rows)) is not None:
+        piece = F.struct("logged_at", F.call_function("div", F.col("log_id"), F.lit(block_rows)))
+        rows = rows.join(crowded, [key, "_hour"], "left").withColumn("_piece", F.when(F.col("_pieces") > 1, piece))
 
     preceding = F.lag(F.struct(*columns))
     in_block = Window.partitionBy(key, "_hour", "_piece").orderBy("logged_at", "log_id")

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from loglantern.sources.files import temporary_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="loglantern-", ignore_cleanup_errors=True)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results. Only a local session may go without one."""
     context = spark.sparkContext
@@ -22,7 +29,7 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loglantern-"))
+    context.setCheckpointDir(_local_scratch().name)
     return context.getCheckpointDir()
 
 
@@ -31,7 +38,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared scratch folder that lasts for a `with` block."""
+    return temporary_folder(spark, scratch_root(spark), purpose)
+
+
+def write_new(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new path and return it as stored."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -42,20 +55,19 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors and gives later joins a true size to plan
     with. Like a checkpoint, the files stay, because a lazy result may depend on them.
     """
-    return _written(frame, scratch_path(frame.sparkSession, purpose))
+    return write_new(frame, scratch_path(frame.sparkSession, purpose))
 
 
 @contextmanager
 def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, but the files last only for a `with` block."""
-    spark = frame.sparkSession
-    with temporary_folder(spark, scratch_root(spark), purpose) as folder:
-        yield _written(frame, f"{folder}/rows")
+    with scratch_folder(frame.sparkSession, purpose) as folder:
+        yield write_new(frame, f"{folder}/rows")
 
 
 def write_measured(frame: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
-    """Write a frame to a new path; return it as stored, with `rows` and other aggregates seen."""
+    """Like `write_new`, and also return the number of `rows` and other aggregates seen on the way."""
     observation = Observation()
     named = [value.alias(name) for name, value in measures.items()]
-    stored = _written(frame.observe(observation, F.count(F.lit(1)).alias("rows"), *named), path)
+    stored = write_new(frame.observe(observation, F.count(F.lit(1)).alias("rows"), *named), path)
     return stored, observation.get

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.measures import error_count, record_count, sums, suspicious_count
 from loglantern.functions.times import slot_number
 from loglantern.operators.sessions import SESSION_GAP, activity_spans, with_session_start
+from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize
 
 
@@ -30,11 +31,9 @@ def address_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     )
     spans = materialize(with_session_start(spans, "ip_address", gap), "address-spans")
     session = ["ip_address", "session_start"]
+    sightings = logs.select("ip_address", slot_number(gap).alias("slot"), "user_name").dropna().distinct()
     users = (
-        logs.select("ip_address", slot_number(gap).alias("slot"), "user_name")
-        .dropna()
-        .distinct()
-        .join(spans, ["ip_address", "slot"])
+        join_lookup(sightings, spans.select(*session, "slot"), ["ip_address", "slot"], salt_from="user_name")
         .groupBy(*session)
         .agg(F.count_distinct("user_name").alias("users"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.measures import record_count
 from loglantern.functions.requests import is_suspicious
 from loglantern.operators.graph import connected_components
+from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize
 from loglantern.schema import SEVERITIES
 
@@ -37,17 +38,18 @@ def attack_campaigns(logs: DataFrame) -> DataFrame:
     """
     attacks = logs.where(is_suspicious() & F.col("ip_address").isNotNull())
     pairs = materialize(attacks.groupBy("ip_address", "user_name").agg(record_count()), "attack-pairs")
-    hubs = pairs.groupBy("user_name").agg(F.min("ip_address").alias("b"))
-    components = connected_components(pairs.join(hubs, "user_name").select(F.col("ip_address").alias("a"), "b"))
+    targeted = pairs.where(F.col("user_name").isNotNull()).select("user_name", F.col("ip_address").alias("a"))
+    hubs = targeted.groupBy("user_name").agg(F.min("a").alias("b"))
+    components = connected_components(join_lookup(targeted, hubs, ["user_name"], salt_from="a"))
 
-    members = pairs.join(components, F.col("ip_address") == F.col("node"), "left").select(
-        *pairs.columns, F.coalesce("component", "ip_address").alias("component")
-    )
-    members = materialize(members, "campaign-members")
+    by_address = components.withColumnRenamed("node", "ip_address")
+    members = join_lookup(pairs, by_address, ["ip_address"], salt_from="user_name", how="left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "ip_address")), "campaign-members")
     campaigns = members.groupBy("component").agg(
         F.min("ip_address").alias("campaign"),
         F.count_distinct("ip_address").alias("campaign_addresses"),
         F.count_distinct("user_name").alias("campaign_users"),
         F.sum("records").alias("campaign_records"),
     )
-    return members.select("ip_address", "component").distinct().join(campaigns, "component").drop("component")
+    addresses = members.select("ip_address", "component").distinct()
+    return join_lookup(addresses, campaigns, ["component"], salt_from="ip_address").drop("component")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from loglantern.functions.measures import record_count, sums, suspicious_count
 from loglantern.functions.requests import is_refused, is_suspicious, request_path
 from loglantern.functions.times import HOUR, MINUTE, slot_number, slot_start
+from loglantern.operators.skew import join_lookup
 from loglantern.operators.sliding import with_trailing_sums
-from loglantern.plans.sizing import broadcast_if_small
 from loglantern.reports.routes import calls_of_kind
 
 # The levels from which behaviour counts as an attack.
@@ -58,11 +58,13 @@ def credential_stuffing_sources(
 ) -> DataFrame:
     """Credential stuffing: addresses that fail as `threshold` different users within a clock hour."""
     known = accounts.select("user_name", F.lit(True).alias("known"))
-    return (
+    tries = (
         failed_logins(logs, routes)
         .groupBy("ip_address", _hour_start(), "user_name")
         .agg(record_count(), suspicious_count())
-        .join(broadcast_if_small(known), "user_name", "left")
+    )
+    return (
+        join_lookup(tries, known, ["user_name"], salt_from="ip_address", how="left")
         .groupBy("ip_address", "hour_start")
         .agg(
             F.count("*").alias("users_tried"),

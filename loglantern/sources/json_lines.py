@@ -1,11 +1,12 @@
 """Logs as JSON Lines: one object per request, with null fields left out."""
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
 from loglantern.functions.json_text import is_blank, parse_object
+from loglantern.functions.times import parse_time
 from loglantern.plans.barriers import with_column_once
 from loglantern.plans.scratch import scratch_path, write_measured
 from loglantern.plans.sizing import spread
@@ -51,6 +52,16 @@ def read_logs_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder)
 
 
+def as_log_columns(inferred: DataFrame) -> DataFrame:
+    """The log fields of a lenient read under their column names and types; a value that does not fit is null."""
+
+    def typed(name: str) -> Column:
+        text = F.col(json_key(name)).cast("string")
+        return (parse_time(text) if name == "logged_at" else text.try_cast(LOG_TYPES[name])).alias(name)
+
+    return inferred.select(*[typed(name) for name in LOG_TYPES if json_key(name) in inferred.columns])
+
+
 def publish_logs(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Publish logs as a JSON Lines folder in place of the earlier copy, and read that folder back."""
     write_logs(spread(open_logs(spark, source), "log_id"), folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglantern.errors import InputError
+from loglantern.operators.skew import join_lookup
 from loglantern.sources import files
 
 _COMPLETE = "_COMPLETE"
@@ -35,13 +36,16 @@ class KeyedTable:
 
     Every `fold_every` folders are folded into one without the replaced rows, and so are those in
     turn, which keeps both the folders to read and the rewrites of a row logarithmic in number.
-    Without a `key`, versions only ever add rows.
+
+    Without a `key`, versions only ever add rows. Where one key may have very many rows, `row_id` names
+    a column that tells them apart.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
+    row_id: str | None = None
     fold_every: int = 16
 
     def next_version(self) -> int:
@@ -89,15 +93,17 @@ class KeyedTable:
         return reader.parquet(*[f"{self.path}/{folder.name}" for folder in folders])
 
     def _latest_changes(self, folders: list[_Folder]) -> DataFrame:
+        changes = self._scan(folders)
         if not self.key or len(folders) < 2:
-            return self._scan(folders)
-        latest = (
-            self._scan(folders[1:])
-            .groupBy(*[F.col(name).alias(f"_of_{name}") for name in self.key])
-            .agg(F.max("_version").alias("_latest"))
-        )
-        same_key = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.key]
-        return self._scan(folders).join(latest, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
+            return changes
+        # Structs are equal where their fields are, null or not.
+        key = F.struct(*self.key).alias("_key")
+        latest = self._scan(folders[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
+        if self.row_id:
+            dated = join_lookup(changes.select("*", key), latest, ["_key"], salt_from=self.row_id, how="left")
+        else:
+            dated = changes.select("*", key).join(latest, "_key", "left")
+        return dated.where(F.col("_latest").isNull() | (F.col("_version") == F.col("_latest"))).select(*changes.columns)
 
     def _fold_before(self, version: int) -> None:
         span = 1

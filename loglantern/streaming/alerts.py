@@ -1,5 +1,7 @@
 """Alerts raised as requests arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +10,9 @@ from loglantern.classifier.model import LinearModel
 from loglantern.classifier.scoring import score_logs
 from loglantern.functions.measures import sums
 from loglantern.functions.requests import is_refused, is_served
+from loglantern.operators.skew import join_lookup
 from loglantern.operators.sliding import with_trailing_sums
+from loglantern.plans.scratch import materialized
 from loglantern.plans.sizing import broadcast_if_small
 from loglantern.reports.routes import calls_of_kind
 from loglantern.security.bursts import BRUTE_FORCE_FAILURES, BRUTE_FORCE_SPAN
@@ -43,17 +47,16 @@ class ScoringAlerts(LiveJob):
         return read_output(self.spark, f"{self.folder}/alerts", f"{request}, probability double, watchlisted boolean")
 
 
-def takeovers(attempts: DataFrame) -> DataFrame:
-    """The successful login attempts that follow a brute-force number of the user's `failed` ones."""
+def alarming_moments(attempts: DataFrame) -> DataFrame:
+    """The users and times of successful attempts that follow a brute-force number of `failed` ones."""
     moments = attempts.groupBy("user_name", "logged_at").agg(*sums("failed"), F.min("failed").alias("all_failed"))
-    alarming = (
+    return (
         with_trailing_sums(
             moments, ["user_name"], "logged_at", BRUTE_FORCE_SPAN, {"failures": "failed"}, include_own_time=False
         )
         .where((F.col("all_failed") == 0) & (F.col("failures") >= BRUTE_FORCE_FAILURES))
         .select("user_name", "logged_at", "failures")
     )
-    return attempts.where(F.col("failed") == 0).join(alarming, ["user_name", "logged_at"])
 
 
 class LoginTakeovers(UpdatingJob):
@@ -78,12 +81,12 @@ class LoginTakeovers(UpdatingJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         arrived = self.attempts.upsert(batch, changes)
-
-        def near(rows: DataFrame, spans: int) -> DataFrame:
-            return within_reach(rows, arrived, "user_name", "logged_at", "logged_at", spans * BRUTE_FORCE_SPAN)
-
+        near = partial(within_reach, self.attempts.read(), arrived, "user_name", "logged_at", "logged_at")
         # Judging the successes within one span of the batch takes the failures within two.
-        self.alerts.upsert(batch, near(takeovers(near(self.attempts.read(), 2)), 1))
+        evidence = near(2 * BRUTE_FORCE_SPAN)
+        successes = near(BRUTE_FORCE_SPAN).where(F.col("failed") == 0)
+        with materialized(alarming_moments(evidence), "alarming-moments") as alarming:
+            self.alerts.upsert(batch, join_lookup(successes, alarming, ["user_name", "logged_at"], salt_from="log_id"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()

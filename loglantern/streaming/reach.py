@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.operators.skew import join_lookup
+
 
 def within_reach(stored: DataFrame, arrived: DataFrame, key: str, start: str, end: str, reach: timedelta) -> DataFrame:
     """The stored rows that lie at most `reach` outside the time that their key's arrived rows cover.
@@ -13,6 +15,7 @@ def within_reach(stored: DataFrame, arrived: DataFrame, key: str, start: str, en
     statistics.
     """
     earliest, latest = F.min(start) - F.lit(reach), F.max(end) + F.lit(reach)
-    covered = arrived.groupBy(F.col(key).alias("_key")).agg(earliest.alias("_from"), latest.alias("_to"))
-    near = (F.col(key) == F.col("_key")) & (F.col(end) >= F.col("_from")) & (F.col(start) <= F.col("_to"))
-    return stored.where(F.col(end) >= arrived.agg(earliest).scalar()).join(covered, near, "left_semi")
+    covered = arrived.groupBy(key).agg(earliest.alias("_from"), latest.alias("_to"))
+    recent = stored.where(F.col(end) >= arrived.agg(earliest).scalar()).withColumn("_row", F.xxhash64(*stored.columns))
+    near = (F.col(end) >= F.col("_from")) & (F.col(start) <= F.col("_to"))
+    return join_lookup(recent, covered, [key], salt_from="_row").where(near).select(*stored.columns)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from loglantern.classifier.scoring import SHOWN_FIELDS
 from loglantern.features.term_matrix import find_terms, tfidf
 from loglantern.features.text import TextSettings, with_text
-from loglantern.features.vocabulary import Vocabulary, count_terms, most_frequent
+from loglantern.features.vocabulary import Vocabulary, count_terms, fetch_most_frequent
 from loglantern.functions.measures import record_count
 from loglantern.functions.times import HOUR, slot_number
 from loglantern.operators.ranking import with_running_totals
+from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize, materialized
-from loglantern.plans.sizing import broadcast_if_small
 
 # Sums are rounded so that the order in which tasks add them up cannot break a tie.
 _DECIMALS = 6
@@ -31,9 +31,10 @@ def learn_normal_traffic(logs: DataFrame, settings: TextSettings) -> Vocabulary:
     visit = F.struct("ip_address", slot_number(HOUR).alias("hour"))
     with materialized(logs.groupBy(visit.alias("visit")).agg(record_count()), "visit-sizes") as sizes:
         requests = with_text(logs, settings.excluded_fields).withColumn("visit", visit)
-        counts = count_terms(requests.join(broadcast_if_small(sizes), "visit"), settings, weight=1 / F.col("records"))
-        common = most_frequent(counts.withColumn("votes", F.round("doc_weight", _DECIMALS)), by="votes").collect()
+        requests = join_lookup(requests, sizes, ["visit"], salt_from="log_id")
+        counts = count_terms(requests, settings, weight=1 / F.col("records"))
         visits = sizes.count()
+        common = fetch_most_frequent(counts.withColumn("votes", F.round("doc_weight", _DECIMALS)), visits, by="votes")
     return Vocabulary.of(settings, {row.term: math.log(visits / row.doc_weight) for row in common})
 
 
@@ -65,5 +66,5 @@ def anomaly_scores(logs: DataFrame, settings: TextSettings) -> DataFrame:
         block=F.floor(falling * _BLOCKS_PER_SCORE_UNIT),
         totals={"so_far": "records"},
     )
-    rank = F.col("so_far") - F.col("records") + 1
-    return scores.join(levels, "anomaly_score").select(*scores.columns, rank.alias("rank"))
+    ranks = materialize(levels.select("anomaly_score", (F.col("so_far") - F.col("records") + 1).alias("rank")), "ranks")
+    return join_lookup(scores, ranks, ["anomaly_score"], salt_from="log_id").select(*scores.columns, "rank")

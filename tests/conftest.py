@@ -27,6 +27,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Make small tables take the paths of huge ones: nothing may be broadcast, and most keys are hot."""
+    monkeypatch.setattr("loglantern.plans.sizing.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("loglantern.operators.skew.HOT_KEY_ROWS", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A month of realistic logs, at the smallest size."""

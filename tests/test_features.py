@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from loglantern.features.term_matrix import find_terms
 from loglantern.features.text import TextSettings, cleaned, ngram_terms, remove_stop_words, tokenize, with_label
-from loglantern.features.vocabulary import count_terms, fit_vocabulary, load_vocabulary, store_vocabulary, tfidf_rows
+from loglantern.features.vocabulary import (
+    count_terms,
+    fetch_most_frequent,
+    fit_vocabulary,
+    load_vocabulary,
+    store_vocabulary,
+    tfidf_rows,
+)
 from loglantern.sources.tables import local_table
 from tests.brute_force import text_terms
 from tests.support import tuples
@@ -56,6 +63,12 @@ def test_texts_without_terms_give_an_empty_vocabulary_and_no_features(spark):
     assert tfidf_rows(corpus, fit_vocabulary(corpus, TextSettings())).isEmpty()
 
 
+def test_rare_terms_are_still_chosen_when_too_few_are_common(spark):
+    counts = local_table(spark, [("aa", 900), ("bb", 800), ("dd", 1), ("cc", 1)], "term string, total_count bigint")
+    for size, expected in ((2, ["aa", "bb"]), (3, ["aa", "bb", "cc"])):
+        assert [row.term for row in fetch_most_frequent(counts, texts=10_000_000, size=size)] == expected
+
+
 def test_saved_vocabulary_comes_back_with_its_settings(spark, tmp_path):
     corpus, settings = _corpus(spark, UNUSUAL_TEXTS), TextSettings(STOP_WORDS, ("severity",))
     store_vocabulary(corpus, settings, str(tmp_path))

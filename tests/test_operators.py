@@ -1,6 +1,7 @@
 """The general operators against plain Python on small rows."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -11,13 +12,25 @@ from loglantern.operators.graph import connected_components, nearest_origins
 from loglantern.operators.ranking import with_dense_index, with_running_totals
 from loglantern.operators.sampling import sample_rows, with_held_out
 from loglantern.operators.sequences import with_previous
+from loglantern.operators.skew import join_lookup
 from loglantern.operators.sliding import with_trailing_sums
 from loglantern.sources.tables import local_table
-from tests.support import assert_same_rows, log_frame, numbered, tuples
+from tests.support import assert_same_rows, log_frame, numbered, physical_plan, tuples
 
 START = datetime(2025, 3, 9, 1, 50)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_is_whole_and_shares_out_a_hot_key(spark, as_if_huge, how):
+    keys = ["hot"] * 200 + [None] * 50 + ["unlisted"] * 9 + ["a", "b", "c"]
+    values = {"hot": 1, "a": 2, "idle": 3}
+    rows = local_table(spark, enumerate(keys), "id int, key string")
+    joined = join_lookup(rows, local_table(spark, values.items(), "key string, value int"), ["key"], "id", how)
+    expected = [(key, number, values.get(key)) for number, key in enumerate(keys) if how == "left" or key in values]
+    assert_same_rows(tuples(joined), expected)
+    assert re.search(r"Exchange hashpartitioning\(key#\d+, _salt", physical_plan(joined))
+
+
 def test_running_totals_cross_blocks_and_share_ties(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["a", "b", None]), rng.randrange(-40, 40), rng.randrange(9)) for _ in range(200)]

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from loglantern.security import queries
 from loglantern.security.attacks import attack_campaigns
 from loglantern.security.bursts import request_rate_peaks
@@ -11,10 +13,17 @@ from tests.support import assert_same_rows, frame, log_frame, tuples
 NOON = datetime(2025, 3, 9, 11, 59, 30)
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_size(request):
+    if request.param == "salted":
+        request.getfixturevalue("as_if_huge")
+
+
 def _calls(pairs, **fields):
     return [{"ip_address": address, "user_name": user, **fields} for address, user in pairs]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_campaigns_follow_chains_of_targets_and_nothing_else(spark):
     chain = [("d", "u1"), ("c", "u1"), ("c", "u2"), ("c", "u2"), ("b", "u2"), ("b", "u3"), ("Z", "u3"), ("Z", None)]
     apart = [("e", None), ("f", None), ("u1", "d"), (None, "u1"), ("", ""), ("é", "")]
@@ -24,6 +33,7 @@ def test_campaigns_follow_chains_of_targets_and_nothing_else(spark):
     assert_same_rows(tuples(attack_campaigns(logs)), expected)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_exposure_spreads_over_served_requests_only(spark):
     served = [("b:1", "ann"), ("a", "ann"), ("x", "ann"), ("x", "a"), ("y", "a"), ("b:1", "bob")]
     served += [("z", None), ("q", "r")]

@@ -10,9 +10,17 @@ from pyspark.errors import PySparkException
 
 from loglantern.errors import InputError
 from loglantern.ingest.quality import rule_violations
+from loglantern.reports import panels
 from loglantern.sources import queries
 from loglantern.sources.generator import ServiceDirectory, generate_logs
-from loglantern.sources.json_lines import open_logs, publish_logs, read_logs, read_logs_inferred, write_logs
+from loglantern.sources.json_lines import (
+    as_log_columns,
+    open_logs,
+    publish_logs,
+    read_logs,
+    read_logs_inferred,
+    write_logs,
+)
 from loglantern.sources.keyed_table import KeyedTable
 from loglantern.sources.tables import local_table, table_path
 from tests.support import assert_same_rows, log_frame, table_rows, tuples
@@ -54,6 +62,14 @@ def test_inferred_read_keeps_a_malformed_line_as_a_row(spark, tmp_path):
     assert_same_rows(tuples(logs.select("status_code", "_corrupt_record")), expected)
 
 
+def test_panels_work_on_a_lenient_read(spark, tmp_path):
+    (tmp_path / "day.json").write_text(MIXED_LINES)
+    logs = as_log_columns(read_logs_inferred(spark, str(tmp_path)))
+    assert tuples(panels.error_frequency(logs)) == [("404", 1), ("4xx", 1), ("500", 1)]
+    assert tuples(panels.traffic_by_hour(logs)) == [(2, 1), (None, 3)]
+    assert tuples(panels.response_time_stats(logs)) == [(20.0, 30, 10)]
+
+
 def test_opened_json_gets_ids_and_only_the_fields_it_has(spark, tmp_path):
     (tmp_path / "day.json").write_text('{"user": "a"}\n\n{"user": "a"}\n{"label": 1}\n')
     logs = open_logs(spark, str(tmp_path))

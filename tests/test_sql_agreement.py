@@ -31,3 +31,17 @@ def test_query_agrees_with_its_sql(spark, request, query, statement, data):
     assert_matches_sql(result, data_dir, statement)
     plan = physical_plan(result)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+
+
+SALTING_QUERIES = {
+    "merge_uploads",
+    "upload_lateness",
+    "address_sessions",
+    "credential_stuffing_sources",
+    "stream_login_takeovers",
+}
+
+
+@pytest.mark.parametrize(("query", "statement"), [case for case in STATED_QUERIES if case.id in SALTING_QUERIES])
+def test_salted_joins_change_no_result(spark, as_if_huge, awkward_dir, query, statement):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
