@@ -25,7 +25,7 @@ def assess(text: Column | str, model: LinearModel) -> Column:
         columns = [model.scores(cells), np.bincount(found.rows, minlength=len(texts)), cells.row_sums(cells.counts)]
         return pa.StructArray.from_arrays(columns, ["score", "terms", "known_terms"])
 
-    return assess_batch(F.lower(text))
+    return assess_batch(text)
 
 
 def score_corpus(corpus: DataFrame, model: LinearModel) -> DataFrame:
@@ -65,7 +65,7 @@ def explain_flags(logs: DataFrame, model: LinearModel, terms_per_record: int = 3
         raising = (model.scores(cells) > 0)[cells.rows] & (added > 0)
         return cells.row_lists(raising, rank=-added[raising], term=vocabulary.terms.take(cells.columns[raising]))
 
-    strongest = F.slice(F.sort_array(raising_terms(F.lower("text"))), 1, terms_per_record)
+    strongest = F.slice(F.sort_array(raising_terms("text")), 1, terms_per_record)
     return (
         with_text(logs, vocabulary.settings.excluded_fields)
         .select("log_id", F.posexplode(strongest).alias("position", "reason"))

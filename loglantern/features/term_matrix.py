@@ -5,6 +5,7 @@ builds and hashes about a hundred strings per record; here each different token
 is built once and the rest is integer arithmetic, which takes a small fraction of the time.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\p{L}\p{N}]"
-_BLANK_ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() or chr(b) == "_" else ord(" ") for b in range(256))
+# Lower-cases ASCII letters and blanks ASCII separators; the bytes of other characters pass through.
+_FOLD_ASCII = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256))).lower()
 
 
 class Occurrences(NamedTuple):
@@ -50,14 +52,18 @@ class Features(NamedTuple):
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
-    texts = pc.replace_substring_regex(texts.cast(pa.string()).fill_null(""), _NON_ASCII_SEPARATOR, " ")
+    """Each text's lower-cased runs of word characters. Only texts beyond ASCII need Unicode's rules."""
+    texts = texts.cast(pa.string()).fill_null("")
+    beyond_ascii = pc.invert(pc.string_is_ascii(texts))
+    lowered = pa.array(map(str.lower, texts.filter(beyond_ascii).to_numpy(zero_copy_only=False)), pa.string())
+    texts = pc.replace_with_mask(texts, beyond_ascii, pc.replace_substring_regex(lowered, _NON_ASCII_SEPARATOR, " "))
     _, offsets, data = texts.buffers()
-    blanked = pa.py_buffer(data.to_pybytes().translate(_BLANK_ASCII_SEPARATORS))
-    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, blanked))
+    folded = pa.py_buffer(data.to_pybytes().translate(_FOLD_ASCII))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, folded, offset=texts.offset))
 
 
 def find_terms(texts: pa.Array, stop_words: Sequence[str]) -> Occurrences:
-    """The kept tokens of lower-cased texts, and each pair of neighbours among them."""
+    """The kept tokens of the texts, and each pair of neighbours among them."""
     words = _words(texts)
     encoded = words.flatten().dictionary_encode()
     tokens, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)

@@ -42,7 +42,7 @@ class Vocabulary:
         return cls(settings, pa.array(terms, pa.string()), np.array([idf_by_term[term] for term in terms], float))
 
     def features(self, texts: pa.Array) -> Features:
-        """The TF-IDF matrix of a batch of lower-cased texts."""
+        """The TF-IDF matrix of a batch of texts."""
         return tfidf(find_terms(texts, self.settings.stop_words), self.terms, self.idf)
 
 
@@ -78,7 +78,7 @@ def count_terms(
     measures = ["total_count", "doc_count"] if weight is None else ["total_count", "doc_count", "doc_weight"]
     return (
         corpus.select(
-            F.lower("text").alias("text"),
+            "text",
             F.lit(0 if part is None else part).cast("bigint").alias("part"),
             F.lit(1 if weight is None else weight).cast("double").alias("weight"),
         )
@@ -176,4 +176,4 @@ def tfidf_rows(corpus: DataFrame, vocabulary: Vocabulary, key: str = "log_id") -
         found = vocabulary.features(texts)
         return found.row_lists(term=vocabulary.terms.take(found.columns), term_count=found.counts, weight=found.values)
 
-    return corpus.select(key, F.inline(cells(F.lower("text"))))
+    return corpus.select(key, F.inline(cells("text")))

@@ -50,7 +50,7 @@ def surprise(text: Column | str, normal: Vocabulary) -> Column:
         total = terms * rarest + cells.row_sums(cells.counts * (normal.idf[cells.columns] - rarest))
         return pa.array(total / np.maximum(terms, 1))
 
-    return mean_rarity(F.lower(text))
+    return mean_rarity(text)
 
 
 def anomaly_scores(logs: DataFrame, settings: TextSettings) -> DataFrame:

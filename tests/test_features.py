@@ -29,7 +29,7 @@ def _corpus(spark, texts):
     return local_table(spark, enumerate(texts, 1), "log_id bigint, text string")
 
 
-@given(st.lists(st.text("aab1_ .\"\\\n\0é物½́ 🎁", max_size=30), min_size=1, max_size=6))
+@given(st.lists(st.text("aaAb1_ÉİΣ .\"\\\n\0é物½́ 🎁", max_size=30), min_size=1, max_size=6))
 def test_batched_terms_equal_those_of_each_text(texts):
     found = find_terms(pa.array(["skipped text", *texts]).slice(1), STOP_WORDS)
     terms = found.terms.to_pylist()
