@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize, materialized, scratch_folder, scratch_path, write_measured, write_new
-from loglantern.plans.sizing import is_small
 
 # A hub takes its lowest neighbour's name in one step and, if ranks stay, absorbs the rest in the next.
 _STEPS_PER_RANKING = 4
@@ -62,10 +61,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             contractions.append(leaders)
             remaining = _renamed(_renamed(remaining, "a", leaders), "b", leaders)
 
+        # Final names are handed down from the last, smallest step to the first.
         components = contractions.pop() if contractions else remaining.toDF("node", "component")
         while contractions:
-            names = components if is_small(components) else write_new(components, f"{folder}/names-{len(contractions)}")
-            components = _renamed(contractions.pop(), "component", names)
+            components = _renamed(contractions.pop(), "component", components)
+            if contractions:
+                components = write_new(components, f"{folder}/components-{len(contractions)}")
         return materialize(components, "components")
 
 

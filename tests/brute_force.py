@@ -1,7 +1,7 @@
-"""Plain single-machine versions of the text features and the regression, to check the jobs against."""
+"""Plain single-machine versions of the text features, the regression and graph search."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import regex
@@ -80,3 +80,21 @@ def minimiser(matrix, labels, c=1.0):
         curvature = fitted * (1 - fitted)
         coefficients -= _conjugate_gradients(lambda v: matrix.T @ (curvature * (matrix @ v)) + penalty * v, gradient)
     raise AssertionError("Newton's method did not converge")
+
+
+def neighbours(edges):
+    linked = defaultdict(set)
+    for a, b in edges:
+        linked[a].add(b)
+        linked[b].add(a)
+    return linked
+
+
+def distances(linked, start):
+    """The number of steps from a node to each node that it reaches."""
+    steps, queue = {start: 0}, [start]
+    for node in queue:
+        for other in linked[node] - steps.keys():
+            steps[other] = steps[node] + 1
+            queue.append(other)
+    return steps

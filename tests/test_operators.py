@@ -15,6 +15,7 @@ from loglantern.operators.sequences import with_previous
 from loglantern.operators.skew import join_lookup
 from loglantern.operators.sliding import with_trailing_sums
 from loglantern.sources.tables import local_table
+from tests import brute_force as plain
 from tests.support import assert_same_rows, log_frame, numbered, physical_plan, tuples
 
 START = datetime(2025, 3, 9, 1, 50)
@@ -103,23 +104,6 @@ def test_split_holds_out_a_rounded_fifth_of_every_stratum(spark):
     assert chosen != held_out(rows, seed=7)
 
 
-def _neighbours(edges):
-    neighbours = defaultdict(set)
-    for a, b in edges:
-        neighbours[a].add(b)
-        neighbours[b].add(a)
-    return neighbours
-
-
-def _distances(neighbours, start):
-    distances, queue = {start: 0}, [start]
-    for node in queue:
-        for other in neighbours[node] - distances.keys():
-            distances[other] = distances[node] + 1
-            queue.append(other)
-    return distances
-
-
 def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
     rng = random.Random(4)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("hub", f"spoke{n}") for n in range(100)]
@@ -127,8 +111,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark):
     members = defaultdict(set)
     for node, component in tuples(connected_components(local_table(spark, [*edges, ("x", "x")], "a string, b string"))):
         members[component].add(node)
-    neighbours = _neighbours(edges)
-    assert set(map(frozenset, members.values())) == {frozenset(_distances(neighbours, node)) for node in neighbours}
+    neighbours = plain.neighbours(edges)
+    expected = {frozenset(plain.distances(neighbours, node)) for node in neighbours}
+    assert set(map(frozenset, members.values())) == expected
     assert all(component in nodes for component, nodes in members.items())
 
 
@@ -138,7 +123,7 @@ def test_nearest_origin_wins_and_ties_go_to_the_lowest(spark):
     origins = ["n1", "n2", "n3", "alone"]
     nearest = {}
     for origin in origins:
-        for node, hops in _distances(_neighbours(edges), origin).items():
+        for node, hops in plain.distances(plain.neighbours(edges), origin).items():
             nearest[node] = min(nearest.get(node, (hops, origin)), (hops, origin))
     reached = nearest_origins(
         local_table(spark, edges, "a string, b string"),

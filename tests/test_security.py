@@ -8,7 +8,8 @@ from loglantern.security import queries
 from loglantern.security.attacks import attack_campaigns
 from loglantern.security.bursts import request_rate_peaks
 from loglantern.security.watchlist import watchlist_exposure
-from tests.support import assert_same_rows, frame, log_frame, tuples
+from tests import brute_force as plain
+from tests.support import assert_same_rows, frame, log_frame, table_rows, tuples
 
 NOON = datetime(2025, 3, 9, 11, 59, 30)
 
@@ -45,6 +46,32 @@ def test_exposure_spreads_over_served_requests_only(spark):
     assert_same_rows(tuples(watchlist_exposure(logs, watchlist)), expected)
 
 
+def _address_user_graph(records):
+    known = [record for record in records if None not in (record["ip_address"], record["user_name"])]
+    return plain.neighbours((("address", record["ip_address"]), ("user", record["user_name"])) for record in known)
+
+
+def test_campaigns_of_a_month_match_a_plain_search(spark, sample_dir):
+    attacks = [r for r in table_rows(sample_dir, "request_logs") if r["label"] == 1 and r["ip_address"] is not None]
+    graph, expected = _address_user_graph(attacks), []
+    for address in {record["ip_address"] for record in attacks}:
+        reached = plain.distances(graph, ("address", address))
+        members = {name for kind, name in reached if kind == "address"}
+        records = sum(record["ip_address"] in members for record in attacks)
+        expected.append((address, min(members), len(members), len(reached) - len(members), records))
+    assert_same_rows(tuples(queries.attack_campaigns(spark, sample_dir)), expected)
+
+
+def test_exposure_of_a_month_matches_a_plain_search(spark, sample_dir):
+    served = [r for r in table_rows(sample_dir, "request_logs") if (r["status_code"] or "").startswith("2")]
+    graph, nearest = _address_user_graph(served), {}
+    for origin in {row["ip_address"] for row in table_rows(sample_dir, "ip_watchlist")}:
+        for node, hops in plain.distances(graph, ("address", origin)).items():
+            nearest[node] = min(nearest.get(node, (hops, origin)), (hops, origin))
+    expected = [(*node, *tie) for node, tie in nearest.items()]
+    assert_same_rows(tuples(queries.watchlist_exposure(spark, sample_dir)), expected)
+
+
 def test_graphs_of_empty_tables_are_empty(spark, empty_dir):
     assert queries.attack_campaigns(spark, empty_dir).isEmpty()
     assert queries.watchlist_exposure(spark, empty_dir).isEmpty()
