@@ -56,3 +56,13 @@ def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     size = min(estimated_bytes(frame), _input_bytes(frame))
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     return frame.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else frame
+
+
+def partitions_for(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if a frame's input could not fill them.
+
+    This is for streaming state, whose partitions adaptive execution does not merge.
+    """
+    spark = frame.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, _input_bytes(frame) // _SMALLEST_SPLIT_BYTES)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

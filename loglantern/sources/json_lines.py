@@ -45,7 +45,8 @@ def read_logs_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Read JSON Lines leniently, with whatever fields they hold, under their JSON keys.
 
     Discovering the fields costs an extra pass. A malformed line stays, as a row with its text in
-    `_corrupt_record`.
+    `_corrupt_record`. Keys that differ only in case need `spark.sql.caseSensitive`; for files too
+    dirty for Spark's own inference, see `ingest.discovery`.
     """
     if not files.exists(spark, folder):
         raise InputError(f"Cannot read {folder}: it does not exist.")

@@ -1,5 +1,6 @@
 """What all live jobs share: one folder, a checkpoint in it, and how they are started."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,18 +16,27 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as a query takes to copy them."""
-    open_settings = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Adjust the session for as long as a starting query takes to copy its settings."""
+    with _STARTING:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = partitions
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class LiveJob(ABC):
@@ -47,16 +57,19 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The stored results as they are now."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: with a batch at `every` interval, or else just until it has caught up."""
+    def start(self, source: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the job: with a batch at `every` interval, or else just until it has caught up.
+
+        The first start fixes the number of `partitions` of the state; by default, the session's.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(source).trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_defaults(self.spark):
+        with _query_settings(self.spark, partitions):
             return writer.start()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
+    def catch_up(self, source: DataFrame, partitions: int | None = None) -> DataFrame:
         """Work through all that has arrived so far, and return the stored results."""
-        self.start(source).awaitTermination()
+        self.start(source, partitions=partitions).awaitTermination()
         return self.read()
 
 

@@ -4,58 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.classifier.model import deployed_model
 from loglantern.plans.scratch import scratch_path
+from loglantern.plans.sizing import partitions_for
 from loglantern.sources.tables import read_table, stream_table
 from loglantern.streaming.alerts import LoginTakeovers, ScoringAlerts
 from loglantern.streaming.ingest import LineIngest, verdict_counts
+from loglantern.streaming.job import LiveJob
 from loglantern.streaming.monitors import AddressProfiles, ErrorWindows, LiveDashboard
 from loglantern.streaming.retraining import ModelRefresh
 from loglantern.streaming.sessions import UserSessions
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "request_logs")
+def _caught_up(job: LiveJob, data_dir: str, table: str = "request_logs") -> DataFrame:
+    partitions = partitions_for(read_table(job.spark, data_dir, table))
+    return job.catch_up(stream_table(job.spark, data_dir, table), partitions)
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw lines as a stream, once each, and count what was stored per verdict and date."""
-    job = LineIngest(spark, scratch_path(spark, "line-ingest"))
-    return verdict_counts(job.catch_up(stream_table(spark, data_dir, "log_lines")))
+    return verdict_counts(_caught_up(LineIngest(spark, scratch_path(spark, "line-ingest")), data_dir, "log_lines"))
 
 
 def stream_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard panel, refreshed after each batch of requests."""
-    return LiveDashboard(spark, scratch_path(spark, "live-dashboard")).catch_up(_requests(spark, data_dir))
+    return _caught_up(LiveDashboard(spark, scratch_path(spark, "live-dashboard")), data_dir)
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate and response time in ten-minute windows that advance every five minutes."""
-    return ErrorWindows(spark, scratch_path(spark, "error-windows")).catch_up(_requests(spark, data_dir))
+    return _caught_up(ErrorWindows(spark, scratch_path(spark, "error-windows")), data_dir)
 
 
 def stream_address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running profile of every client address."""
-    return AddressProfiles(spark, scratch_path(spark, "address-profiles")).catch_up(_requests(spark, data_dir))
+    return _caught_up(AddressProfiles(spark, scratch_path(spark, "address-profiles")), data_dir)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, extended and merged as requests arrive."""
-    return UserSessions(spark, scratch_path(spark, "user-sessions")).catch_up(_requests(spark, data_dir))
+    return _caught_up(UserSessions(spark, scratch_path(spark, "user-sessions")), data_dir)
 
 
 def stream_scoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving request that the deployed model flags."""
     model, watchlist = deployed_model(spark, data_dir), read_table(spark, data_dir, "ip_watchlist")
-    job = ScoringAlerts(spark, scratch_path(spark, "scoring-alerts"), model, watchlist)
-    return job.catch_up(_requests(spark, data_dir))
+    return _caught_up(ScoringAlerts(spark, scratch_path(spark, "scoring-alerts"), model, watchlist), data_dir)
 
 
 def stream_login_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each successful login just after five or more failed ones."""
-    job = LoginTakeovers(spark, scratch_path(spark, "login-takeovers"), read_table(spark, data_dir, "api_routes"))
-    return job.catch_up(_requests(spark, data_dir))
+    routes = read_table(spark, data_dir, "api_routes")
+    return _caught_up(LoginTakeovers(spark, scratch_path(spark, "login-takeovers"), routes), data_dir)
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's score from the model version that was live when it arrived."""
-    job = ModelRefresh(spark, scratch_path(spark, "model-refresh"), deployed_model(spark, data_dir))
-    return job.catch_up(_requests(spark, data_dir))
+    model = deployed_model(spark, data_dir)
+    return _caught_up(ModelRefresh(spark, scratch_path(spark, "model-refresh"), model), data_dir)

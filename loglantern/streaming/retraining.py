@@ -65,9 +65,9 @@ class ModelRefresh(UpdatingJob):
     def read(self) -> DataFrame:
         return self.predictions.read()
 
-    def catch_up(self, source: DataFrame) -> DataFrame:
+    def catch_up(self, source: DataFrame, partitions: int | None = None) -> DataFrame:
         try:
-            return super().catch_up(source)
+            return super().catch_up(source, partitions)
         finally:
             self.await_refit()
 

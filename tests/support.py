@@ -52,7 +52,9 @@ def deliver(folder, name, rows):
     """Add one more file to a table that is a folder."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream ignores the hidden name, and so never sees half a file.
+    pq.write_table(arrow_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def table_rows(data_dir, name):

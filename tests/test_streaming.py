@@ -1,12 +1,14 @@
 """Live jobs fed out of order, in several batches, with a crash after a batch was stored."""
 
 import random
+import threading
 from pathlib import Path
 
 import pytest
 
 from loglantern.classifier.model import deployed_model, load_model
 from loglantern.classifier.scoring import score_logs
+from loglantern.classifier.training import fit_logs
 from loglantern.ingest.sql import INGEST_LOG_LINES
 from loglantern.sources.tables import read_table, stream_table
 from loglantern.streaming import sql
@@ -89,6 +91,45 @@ def test_interrupted_ingest_stores_each_line_once(spark, awkward_dir, tmp_path):
     assert list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
 
 
+def test_starting_a_job_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    ErrorWindows(spark, str(tmp_path)).catch_up(stream_table(spark, awkward_dir, "request_logs"), partitions=2)
+    assert spark.conf.getAll == before
+    assert {path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")} == {"0", "1"}
+
+
+def test_scoring_goes_on_during_a_refit_and_then_switches(spark, awkward_dir, tmp_path, monkeypatch):
+    may_finish = threading.Event()
+
+    def slow_fit(logs, settings):
+        assert may_finish.wait(120)
+        return fit_logs(logs, settings)
+
+    monkeypatch.setattr("loglantern.streaming.retraining.fit_logs", slow_fit)
+    rows = table_rows(awkward_dir, "request_logs")
+    job = ModelRefresh(spark, str(tmp_path / "job"), deployed_model(spark, awkward_dir))
+    deliver(tmp_path, "request_logs", rows[:500])
+    query = job.start(stream_table(spark, str(tmp_path), "request_logs"), every="100 milliseconds")
+
+    def await_scored(count):
+        while job.read().count() < count:
+            query.processAllAvailable()
+
+    try:
+        await_scored(500)
+        deliver(tmp_path, "request_logs", rows[500:550])
+        await_scored(550)
+        may_finish.set()
+        job.await_refit()
+        deliver(tmp_path, "request_logs", rows[550:600])
+        await_scored(600)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    job.await_refit()
+    assert dict(tuples(job.read().groupBy("model_version").count())) == {0: 550, 1: 50}
+
+
 def test_each_batch_is_scored_by_the_model_of_the_batches_before_it(spark, sample_dir, tmp_path):
     rows, deployed = table_rows(sample_dir, "request_logs"), deployed_model(spark, sample_dir)
     deliveries = [rows[:600], rows[600:1_700], rows[1_700:]]
