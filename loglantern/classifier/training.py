@@ -1,7 +1,7 @@
 """Fitting the classifier, on all logs or with a part held out for testing."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from loglantern.classifier.scoring import score_logs
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings, with_label, with_text
 from loglantern.features.vocabulary import Vocabulary, choose_vocabulary, count_terms
-from loglantern.operators.sampling import DEFAULT_SEED, with_held_out
+from loglantern.operators.sampling import DEFAULT_SEED, TEST_SHARE, with_held_out
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +34,23 @@ def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
     return both_classes(dict(labelled.groupBy("label").count().collect()))
 
 
-def fit_corpus(
-    corpus: DataFrame, settings: TextSettings, vocabulary: Vocabulary | None = None, c: float = 1.0
-) -> LinearModel:
-    """Fit a model to a frame of `text` and `label`, and a vocabulary too unless one is given."""
-    corpus = with_label(corpus)
-    sizes = _class_sizes(corpus)
-    vocabulary = vocabulary or choose_vocabulary(count_terms(corpus, settings), sum(sizes), settings)
-    fit = Fit(0, len(vocabulary.terms), sizes, c)
+def _fit(corpus: DataFrame, vocabulary: Vocabulary, class_sizes: Sequence[int], c: float) -> LinearModel:
+    fit = Fit(0, len(vocabulary.terms), class_sizes, c)
     with Examples(corpus, [Subset(vocabulary)]) as examples:
         run_fits(examples, [fit])
     return LinearModel(vocabulary, fit.coefficients[0, 1:], fit.coefficients[0, 0])
 
 
+def fit_corpus(corpus: DataFrame, settings: TextSettings, c: float = 1.0) -> LinearModel:
+    """Fit vocabulary and model to a frame of `text` and `label`."""
+    corpus = with_label(corpus)
+    sizes = _class_sizes(corpus)
+    return _fit(corpus, choose_vocabulary(count_terms(corpus, settings), sum(sizes), settings), sizes, c)
+
+
 def fit_logs(logs: DataFrame, settings: TextSettings, c: float = 1.0) -> LinearModel:
     """Fit vocabulary and model to all the given logs."""
-    return fit_corpus(with_text(logs, settings.excluded_fields), settings, c=c)
+    return fit_corpus(with_text(logs, settings.excluded_fields), settings, c)
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,14 @@ def train_with_hold_out(
     flatters the hold-out results a little.
     """
     logs = with_label(logs)
-    records = sum(_class_sizes(logs))
-    log.info("Loaded %d records.", records)
+    sizes = _class_sizes(logs)
+    log.info("Loaded %d records.", sum(sizes))
     split = with_held_out(logs, "label", seed=seed)
-    vocabulary = None
+    training = with_text(split.where(~F.col("held_out")), settings.excluded_fields)
+    training_sizes = [size - round(size * TEST_SHARE) for size in sizes]
     if vocabulary_from_all:
-        term_counts = count_terms(with_text(logs, settings.excluded_fields), settings)
-        vocabulary = choose_vocabulary(term_counts, records, settings)
-    training_rows = with_text(split.where(~F.col("held_out")), settings.excluded_fields)
-    return TrainingRun(fit_corpus(training_rows, settings, vocabulary, c), split, records)
+        term_counts, texts = count_terms(with_text(logs, settings.excluded_fields), settings), sum(sizes)
+    else:
+        term_counts, texts = count_terms(training, settings), sum(training_sizes)
+    model = _fit(training, choose_vocabulary(term_counts, texts, settings), training_sizes, c)
+    return TrainingRun(model, split, sum(sizes))

@@ -51,6 +51,11 @@ def parse_object(line: Column, shape: str) -> Column:
     return F.transform(F.array(parsed), only_value)[0]
 
 
+def is_object(line: Column) -> Column:
+    """The line is exactly one JSON object, whatever its keys and values."""
+    return parse_object(line, "struct<>").isNotNull()
+
+
 def last_value(members: Column, key: str) -> Column:
     """The value of a key in an object parsed as a map. Of a repeated key, the last one counts."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")

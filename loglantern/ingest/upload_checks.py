@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.json_text import is_blank
+from loglantern.functions.json_text import is_blank, is_object
 from loglantern.functions.measures import record_count
 from loglantern.functions.times import parse_time
 from loglantern.ingest.lines import line_fields
@@ -24,7 +24,7 @@ def check_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
             "upload_id",
             "line_no",
             is_blank(F.col("line")).alias("blank"),
-            line_fields("method").isNotNull().alias("is_record"),
+            is_object(F.col("line")).alias("is_record"),
         )
         .distinct()
         .groupBy("upload_id")

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.plans.scratch import materialize
-from loglantern.plans.sizing import broadcast_if_small
+from loglantern.plans.sizing import broadcast_if_small, estimated_bytes
 
 DEFAULT_SEED = 42
 TEST_SHARE = 0.2
 
 _LOWEST_LOT = -(1 << 63)
 _LOT_COUNT = 1 << 64
-_BUCKET_BITS = 16
+_MOST_BUCKET_BITS = 16
 
 
 def _lot(key: str, seed: int) -> Column:
@@ -39,13 +39,14 @@ def with_held_out(
 ) -> DataFrame:
     """Add `held_out`, true for exactly `share` of each stratum's rows, rounded to a whole number.
 
-    No stratum is sorted and no row is shuffled. A histogram of lots shows which of 65,536 buckets
-    holds a stratum's last chosen row; ranking that one bucket gives the cut-off, and every row is
-    then compared with it where it lies.
+    No stratum is sorted and no row is shuffled. A histogram of lots shows which of up to 65,536
+    buckets holds a stratum's last chosen row; ranking that one bucket gives the cut-off, and every
+    row is then compared with it where it lies.
     """
     lot = _lot(key, seed)
     ticket = F.struct(lot.alias("lot"), F.col(key).alias("key"))
-    bucket = F.shiftright(lot, 64 - _BUCKET_BITS)
+    bucket_bits = min(_MOST_BUCKET_BITS, 2 + estimated_bytes(frame).bit_length() // 3)
+    bucket = F.shiftright(lot, 64 - bucket_bits)
     same_stratum = F.col(stratum).eqNullSafe(F.col("_stratum"))
     whole = Window.partitionBy("_stratum")
 

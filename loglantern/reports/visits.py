@@ -31,9 +31,10 @@ def address_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     )
     spans = materialize(with_session_start(spans, "ip_address", gap), "address-spans")
     session = ["ip_address", "session_start"]
-    sightings = logs.select("ip_address", slot_number(gap).alias("slot"), "user_name").dropna().distinct()
+    sightings = logs.select("ip_address", slot_number(gap).alias("slot"), "user_name").dropna()
+    slot_sessions = spans.select(*session, "slot")
     users = (
-        join_lookup(sightings, spans.select(*session, "slot"), ["ip_address", "slot"], salt_from="user_name")
+        join_lookup(sightings.distinct(), slot_sessions, ["ip_address", "slot"], "user_name", counted=sightings)
         .groupBy(*session)
         .agg(F.count_distinct("user_name").alias("users"))
     )

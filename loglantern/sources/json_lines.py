@@ -9,7 +9,6 @@ from loglantern.functions.json_text import is_blank, parse_object
 from loglantern.functions.times import parse_time
 from loglantern.plans.barriers import with_column_once
 from loglantern.plans.scratch import scratch_path, write_measured
-from loglantern.plans.sizing import spread
 from loglantern.schema import LOG_TYPES, RECORD_FIELDS, TIMESTAMP_FORMAT, ddl, json_key
 from loglantern.sources import files
 
@@ -65,7 +64,7 @@ def as_log_columns(inferred: DataFrame) -> DataFrame:
 
 def publish_logs(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Publish logs as a JSON Lines folder in place of the earlier copy, and read that folder back."""
-    write_logs(spread(open_logs(spark, source), "log_id"), folder)
+    write_logs(open_logs(spark, source), folder)
     return read_logs(spark, folder)
 
 

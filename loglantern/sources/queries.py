@@ -15,6 +15,13 @@ def publish_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.publish_logs(spark, table_path(data_dir, "request_logs"), scratch_path(spark, "published"))
 
 
+def write_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log table as JSON Lines and return the lines as they stand in the files."""
+    folder = scratch_path(spark, "written-logs")
+    json_lines.write_logs(request_logs(spark, data_dir), folder)
+    return json_lines.read_lines(spark, folder)
+
+
 def generate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic twin of the log table: as many rows, from the same accounts, routes and networks."""
     total, latest = request_logs(spark, data_dir).agg(F.count("*"), F.max("logged_at")).first()

@@ -41,6 +41,13 @@ def as_if_huge(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_size(request):
+    """Run a test as it is, and again as if its tables were huge."""
+    if request.param == "salted":
+        request.getfixturevalue("as_if_huge")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A month of realistic logs, at the smallest size."""

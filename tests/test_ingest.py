@@ -1,10 +1,13 @@
 """Line verdicts, schema discovery and the stores that follow uploads."""
 
+import json
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
+from loglantern.functions.json_text import is_object
 from loglantern.ingest import sql
 from loglantern.ingest.daily_counts import DailyCounts
 from loglantern.ingest.discovery import infer_schema
@@ -55,6 +58,33 @@ def test_every_kind_of_line_gets_its_verdict(spark):
     assert dict(tuples(checked.select("line", "verdict"))) == VERDICTS
 
 
+def _python_accepts(line):
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
+
+
+def test_randomly_damaged_lines_are_judged_as_a_strict_parser_would(spark):
+    rng = random.Random(11)
+    whole = '{"user": "a\\"\\u00e9", "x": {"y": [1, -2.5e3, null, {}]}, "label": 10, "device": [true]}'
+    lines = set()
+    while len(lines) < 4_000:
+        line = whole
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(line) + 1)
+            line = line[:at] + rng.choice(["", *'{}[]",:\\ 0e.-+/\t']) + line[at + rng.choice([0, 1, 1, 6]) :]
+        lines.add(line)
+    table = line_frame(spark, lines)
+    verdicts = dict(tuples(check_lines(table).select("line", "verdict")))
+    accepted = set(filter(_python_accepts, lines))
+    assert {line for line in lines if verdicts[line] != "not_json"} == accepted
+    assert {row.line for row in table.where(is_object(table.line)).collect()} == accepted
+    keys = Counter(key for line in accepted for key in json.loads(line))
+    present = dict(tuples(infer_schema(table).select("field", "present")))
+    assert present == {**keys, "_corrupt_record": len(lines - accepted)}
+
+
 def test_text_fields_are_unescaped_and_take_other_values_as_compact_json(spark):
     line = (
         '{"timestamp": "2025-03-09 02:30:00", "\\u0075ser": " \\u00c9\\" ", '

@@ -14,12 +14,6 @@ from tests.support import assert_same_rows, frame, log_frame, table_rows, tuples
 NOON = datetime(2025, 3, 9, 11, 59, 30)
 
 
-@pytest.fixture(params=["broadcast", "salted"])
-def either_size(request):
-    if request.param == "salted":
-        request.getfixturevalue("as_if_huge")
-
-
 def _calls(pairs, **fields):
     return [{"ip_address": address, "user_name": user, **fields} for address, user in pairs]
 

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from loglantern.catalog import AREAS, queries_of
+from loglantern.catalog import AREAS, all_queries, queries_of
 from loglantern.errors import InputError
 from loglantern.reports.queries import dashboard_report
 from tests.support import assert_matches_sql, physical_plan
@@ -18,6 +18,36 @@ STATED_QUERIES = [
     if (statement := getattr(import_module(f"loglantern.{area}.sql"), name.upper(), None))
 ]
 
+# Samples, sketches, fits and graph searches, which other test modules check by brute force or by their laws.
+UNSTATED_QUERIES = {
+    "generate_logs",
+    "approx_distinct_clients",
+    "approx_latency_percentiles",
+    "approx_heavy_hitters",
+    "attack_campaigns",
+    "watchlist_exposure",
+    "sample_logs",
+    "stratified_split",
+    "dashboard_sample_scoring",
+    "batch_scoring_check",
+    "prediction_preview",
+    "train_log_classifier",
+    "train_reload_and_score",
+    "train_without_leaks",
+    "train_classifier",
+    "classifier_weights",
+    "tune_regularisation",
+    "backtest_by_week",
+    "attack_pattern_classifier",
+    "address_behaviour_clusters",
+    "unlabelled_anomaly_scores",
+    "stream_model_refresh",
+}
+
+
+def test_no_query_goes_without_its_sql_by_accident():
+    assert set(all_queries()) - {case.id for case in STATED_QUERIES} == UNSTATED_QUERIES
+
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)

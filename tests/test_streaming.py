@@ -1,17 +1,20 @@
 """Live jobs fed out of order, in several batches, with a crash after a batch was stored."""
 
+import itertools
 import random
 import threading
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from loglantern.classifier.model import deployed_model, load_model
 from loglantern.classifier.scoring import score_logs
+from loglantern.classifier.sql import SCORED_LOGS
 from loglantern.classifier.training import fit_logs
 from loglantern.ingest.sql import INGEST_LOG_LINES
 from loglantern.sources.tables import read_table, stream_table
-from loglantern.streaming import sql
+from loglantern.streaming import queries, sql
 from loglantern.streaming.alerts import LoginTakeovers, ScoringAlerts
 from loglantern.streaming.ingest import LineIngest, verdict_counts
 from loglantern.streaming.monitors import AddressProfiles, ErrorWindows, LiveDashboard
@@ -77,6 +80,37 @@ def test_interrupted_job_ends_with_the_batch_answer(spark, awkward_dir, tmp_path
     assert_matches_sql(result, awkward_dir, statement)
 
 
+def _logins(*batches):
+    """Batches of one made-up user's logins, each given as seconds after noon and a status."""
+    noon, ids = datetime(2025, 3, 1, 12), itertools.count(1)
+    login = {"user_name": "ada", "endpoint": "/in"}
+    return [
+        [{**login, "log_id": next(ids), "logged_at": noon + timedelta(seconds=at), "status_code": s} for at, s in batch]
+        for batch in batches
+    ]
+
+
+def _results_after_each(job, inbox, deliveries, *columns):
+    for rows in deliveries:
+        deliver(inbox, "request_logs", rows)
+        yield sorted(tuples(job.catch_up(stream_table(job.spark, str(inbox), "request_logs")).select(*columns)))
+
+
+def test_a_late_request_bridges_sessions_exactly_half_an_hour_away(spark, tmp_path):
+    deliveries = _logins([(0, "200"), (3_600, "500"), (5_401, "200")], [(1_800, "200")], [(-1_800, "404")])
+    results = _results_after_each(UserSessions(spark, str(tmp_path / "job")), tmp_path, deliveries, "records", "errors")
+    assert list(results) == [[(1, 0), (1, 0), (1, 1)], [(1, 0), (3, 1)], [(1, 0), (4, 2)]]
+
+
+def test_late_failures_raise_and_update_an_alert_and_later_rows_leave_it_alone(spark, awkward_dir, tmp_path):
+    deliveries = _logins(
+        [*[(599, "401")] * 4, (600, "200"), (600, "401"), (-1, "401")], [(0, "403")], [(300, "401")], [(1_201, "401")]
+    )
+    job = _takeovers(spark, str(tmp_path / "job"), awkward_dir)
+    results = _results_after_each(job, tmp_path, deliveries, "log_id", "failures")
+    assert list(results) == [[], [(5, 5)], [(5, 6)], [(5, 6)]]
+
+
 def test_interrupted_ingest_stores_each_line_once(spark, awkward_dir, tmp_path):
     deliveries = _shuffled_thirds(awkward_dir, "log_lines")
     deliveries.append(deliveries[0])
@@ -147,3 +181,8 @@ def test_each_batch_is_scored_by_the_model_of_the_batches_before_it(spark, sampl
         assert dict(tuples(scored.select("log_id", "probability"))) == dict(tuples(expected))
         labelled += sum(row["label"] is not None for row in delivery)
     assert new_job().releases.read().count() == 2
+
+
+def test_a_single_batch_is_scored_by_the_deployed_model(spark, awkward_dir):
+    result = queries.stream_model_refresh(spark, awkward_dir).select("log_id", "model_version", "probability")
+    assert_matches_sql(result, awkward_dir, f"SELECT log_id, 0 AS model_version, probability FROM ({SCORED_LOGS})")

@@ -9,14 +9,14 @@ import pytest
 from loglantern.classifier import jobs, patterns, queries
 from loglantern.classifier.examples import Examples, Probe, Subset
 from loglantern.classifier.model import load_model
-from loglantern.classifier.scoring import score_logs
-from loglantern.classifier.training import fit_logs, train_with_hold_out
+from loglantern.classifier.scoring import score_corpus, score_logs
+from loglantern.classifier.training import fit_corpus, fit_logs, train_with_hold_out
 from loglantern.classifier.validation import backtest_by_week, tune_regularisation
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings, text_settings, with_label, with_text
 from loglantern.features.vocabulary import fit_vocabulary
 from loglantern.schema import ATTACK_FIELDS
-from loglantern.sources.tables import request_logs, table_path
+from loglantern.sources.tables import local_table, request_logs, table_path
 from tests import brute_force as plain
 from tests.support import log_frame, tuples
 
@@ -110,6 +110,23 @@ def test_sums_added_in_a_tree_equal_sums_added_at_once(spark, awkward_dir):
         assert in_tree == pytest.approx(at_once)
 
 
+def test_examples_that_are_lost_from_the_cache_are_built_again(spark, awkward_dir):
+    corpus = with_text(with_label(request_logs(spark, awkward_dir))).repartition(3, "log_id")
+    probe = Probe(0, np.random.default_rng(1).normal(size=(1, 301)))
+    with Examples(corpus, [Subset(fit_vocabulary(corpus, TextSettings(), size=300))]) as examples:
+        (cached,) = examples.sums([probe])
+        spark.catalog.clearCache()
+        (rebuilt,) = examples.sums([probe])
+    assert rebuilt.gradient == pytest.approx(cached.gradient)
+
+
+def test_any_labelled_text_can_be_learnt(spark):
+    texts = [("Größe stimmt nicht", 1), ("livraison très lente", 1), ("всё отлично", 0), ("all is well", 0)] * 5
+    corpus = local_table(spark, texts, "text string, label int")
+    scored = score_corpus(corpus, fit_corpus(corpus, TextSettings()))
+    assert set(tuples(scored.select("label", "flagged"))) == {(0, False), (1, True)}
+
+
 def test_cross_validation_matches_exact_fits(spark, awkward_dir):
     records, terms = plain.log_terms(awkward_dir, ATTACK_FIELDS)
     labels, folds = _labels(records), np.array([record["log_id"] % 3 for record in records])
