@@ -41,11 +41,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def subfolders(spark: SparkSession, parent: str, marker: str = "") -> list[str]:
-    """The names of the folders directly under `parent`, or of those that hold a file named `marker`."""
-    file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{marker}")
-    matches = [match.getPath() for match in file_system.globStatus(pattern) or []]
-    return [(path.getParent() if marker else path).getName() for path in matches]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def check_replaceable(spark: SparkSession, folder: str, extension: str) -> None:

@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet, for jobs that keep a table current."""
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from loglantern.operators.skew import join_lookup
 from loglantern.sources import files
 
 _COMPLETE = "_COMPLETE"
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(\d+)")
 
 
 class _Folder(NamedTuple):
@@ -50,7 +52,8 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after that of the latest complete version."""
-        return max((folder.last for folder in self._folders(_COMPLETE)), default=-1) + 1
+        newest_first = sorted(self._folders(), key=lambda folder: -folder.last)
+        return next((folder.last + 1 for folder in newest_first if self._is_complete(folder)), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, as they are now or as they were before a version."""
@@ -77,14 +80,18 @@ class KeyedTable:
         settled = {folder for folder in self._folders() if folder.last < latest}
         return [f"{self.path}/{folder.name}" for folder in sorted(settled - set(self._live(latest)))]
 
-    def _folders(self, marker: str = "") -> list[_Folder]:
-        return [_Folder(*map(int, name.split("-"))) for name in files.subfolders(self.spark, self.path, marker)]
+    def _folders(self) -> list[_Folder]:
+        matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
+        return [_Folder(*map(int, match.groups())) for match in matches if match]
+
+    def _is_complete(self, folder: _Folder) -> bool:
+        return files.exists(self.spark, f"{self.path}/{folder.name}/{_COMPLETE}")
 
     def _live(self, before: int) -> list[_Folder]:
         """The fewest complete folders that hold the versions before one, oldest first."""
         live = []
-        for folder in sorted(self._folders(_COMPLETE), key=lambda one: (one.first, -one.last, -one.attempt)):
-            if folder.last < before and (not live or folder.first > live[-1].last):
+        for folder in sorted(self._folders(), key=lambda one: (one.first, -one.last, -one.attempt)):
+            if folder.last < before and (not live or folder.first > live[-1].last) and self._is_complete(folder):
                 live.append(folder)
         return live
 
