@@ -1,8 +1,12 @@
 """Watching a deployed model: what it flags, what it misses and what it leans on."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.classifier.evaluation import ranking_quality
 from loglantern.classifier.model import LinearModel
 from loglantern.classifier.scoring import assess, score_logs
 from loglantern.features.text import text_fields, with_label, with_text
@@ -86,3 +90,13 @@ def text_skew(logs: DataFrame, model: LinearModel) -> DataFrame:
         (assess(sorted_text, model)["score"] > 0).alias("flagged_as_sorted"),
     )
     return verdicts.groupBy(*verdicts.columns).agg(record_count())
+
+
+def compare_models(logs: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """One row of ranking quality per named `model`, on the same requests with their attack fields removed."""
+    unannotated = logs.drop(*ATTACK_FIELDS)
+    rows = [
+        ranking_quality(score_logs(unannotated, model)).select(F.lit(name).alias("model"), "*")
+        for name, model in models.items()
+    ]
+    return reduce(lambda table, row: table.unionByName(row), rows)

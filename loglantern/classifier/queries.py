@@ -192,6 +192,14 @@ def scoring_text_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.text_skew(request_logs(spark, data_dir), deployed_model(spark, data_dir))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model against a freshly trained one on held-out requests, for deciding on promotion."""
+    settings = text_settings(spark, data_dir, ATTACK_FIELDS)
+    run = jobs.train(spark, _log_table(data_dir), scratch_path(spark, "model"), settings, vocabulary_from_all=False)
+    models = {"deployed": deployed_model(spark, data_dir), "retrained": run.model}
+    return monitoring.compare_models(run.logs.where("held_out"), models)
+
+
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deployed vocabulary differs from one fitted today, for deciding when to retrain."""
     return audits.vocabulary_drift(request_logs(spark, data_dir), deployed_model(spark, data_dir).vocabulary)

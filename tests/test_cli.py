@@ -1,16 +1,23 @@
 """The command line, from generated logs to stored predictions."""
 
+import pytest
+
 from loglantern.catalog import all_queries
 from loglantern.cli import main
+from loglantern.sources.tables import table_path
 
 
-def test_generate_report_train_and_score(spark, tmp_path, capsys):
-    logs, model, predictions = (str(tmp_path / name) for name in ("logs", "model", "predictions"))
-
-    def output_of(*arguments):
-        assert main(arguments) == 0
+@pytest.fixture
+def output_of(spark, capsys):
+    def run(*arguments):
+        assert main([str(argument) for argument in arguments]) == 0
         return capsys.readouterr().out
 
+    return run
+
+
+def test_generate_report_train_and_score(spark, tmp_path, output_of):
+    logs, model, predictions = (str(tmp_path / name) for name in ("logs", "model", "predictions"))
     output_of("generate", logs, "--total", "600")
     assert "600.0" in output_of("dashboard", logs)
     assert "weighted" in output_of("train", logs, model)
@@ -19,6 +26,21 @@ def test_generate_report_train_and_score(spark, tmp_path, capsys):
     assert spark.read.parquet(predictions).where("true_label = predicted_label").count() > 540
 
 
+def test_ingested_lines_can_be_published_reported_and_sampled(awkward_dir, tmp_path, output_of):
+    table, published, history = tmp_path / "table", tmp_path / "published", tmp_path / "history"
+    assert "bad_number" in output_of("ingest", table_path(awkward_dir, "log_lines"), table, tmp_path / "quarantine")
+    assert "count" in output_of("publish", table, published)
+    output_of("daily-report", published, history, "--date", "2025-03-09")
+    assert [path.name for path in history.glob("log_date=*")] == ["log_date=2025-03-09"]
+    model = [table_path(awkward_dir, "model_terms"), "--stop-words", table_path(awkward_dir, "stop_words")]
+    assert "SUSPICIOUS" in output_of("sample", published, *model, "--size", 50)
+
+
+def test_applying_uploads_twice_shows_the_same_counts(awkward_dir, tmp_path, output_of):
+    first = output_of("apply-uploads", awkward_dir, tmp_path)
+    assert "2025-03-09" in first and output_of("apply-uploads", awkward_dir, tmp_path) == first
+
+
 def test_query_and_stream_commands_store_their_results(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", "top_endpoints", awkward_dir, "--output", str(tmp_path / "top")]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10

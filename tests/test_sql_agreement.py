@@ -38,6 +38,7 @@ UNSTATED_QUERIES = {
     "classifier_weights",
     "tune_regularisation",
     "backtest_by_week",
+    "model_comparison",
     "attack_pattern_classifier",
     "address_behaviour_clusters",
     "unlabelled_anomaly_scores",

@@ -18,7 +18,7 @@ from loglantern.features.vocabulary import fit_vocabulary
 from loglantern.schema import ATTACK_FIELDS
 from loglantern.sources.tables import local_table, request_logs, table_path
 from tests import brute_force as plain
-from tests.support import log_frame, tuples
+from tests.support import log_frame, table_rows, tuples
 
 
 def _labels(records):
@@ -163,6 +163,25 @@ def test_backtest_has_no_row_before_both_classes_were_seen(spark):
     assert backtest_by_week(logs, TextSettings()).isEmpty()
 
 
+def test_both_models_are_compared_on_the_same_unannotated_rows(spark, sample_dir):
+    records, terms = plain.log_terms(sample_dir, ATTACK_FIELDS)
+    labels, deployed = _labels(records), table_rows(sample_dir, "model_terms")
+    tested = _column(queries.stratified_split(spark, sample_dir).toArrow().to_pylist(), records, "split") == "test"
+    weights = {row["term"]: row["weight"] for row in deployed}
+    idf = {row["term"]: row["idf"] for row in deployed}
+    models = {
+        "deployed": (plain.features(terms, idf), np.array([weights["(intercept)"], *weights.values()])),
+        "retrained": _exact_fit(terms, labels, ~tested),
+    }
+    result = {row.model: row for row in queries.model_comparison(spark, sample_dir).collect()}
+    assert result.keys() == models.keys()
+    for name, (matrix, coefficients) in models.items():
+        scores = matrix @ coefficients
+        area = (scores[tested & (labels == 1)][:, None] > scores[tested & (labels == 0)]).mean()
+        loss = plain.log_losses(matrix, labels, coefficients)[tested].mean()
+        assert (result[name].roc_auc, result[name].log_loss) == pytest.approx((area, loss), rel=1e-3)
+
+
 def test_pattern_model_is_the_multinomial_optimum_and_reloads(spark, sample_dir, tmp_path):
     records, terms = plain.log_terms(sample_dir, ATTACK_FIELDS)
     is_attack = np.array([record["label"] == 1 and record["suspicious_pattern"] is not None for record in records])
