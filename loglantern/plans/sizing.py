@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
 
-BROADCAST_LIMIT_BYTES = 16 << 20
+BROADCAST_LIMIT_BYTES = 10 << 20
 
 # Spark never cuts files into splits smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# The usual greatest size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 # Below this much compressed input, starting a task costs more than the task saves.
 _SMALLEST_TASK_BYTES = 128 << 10
 
@@ -45,17 +47,26 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def _keeps_cores_busy(frame: DataFrame, size: int, cores: int) -> bool:
+    if size < cores * _SMALLEST_SPLIT_BYTES:
+        return False
+    if size >= cores * _ROW_GROUP_BYTES or len(frame.inputFiles()) >= cores:
+        return True
+    # A few mid-sized files may be a row group each, which leaves most of their splits empty.
+    return 2 * frame.select(F.spark_partition_id()).distinct().count() > cores
+
+
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    An input large enough to have a split for every core is returned as it is, without a shuffle.
+    An input that keeps the cores busy by itself is returned as it is, without a shuffle.
     """
     if frame.isStreaming:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = min(estimated_bytes(frame), _input_bytes(frame))
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return frame.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else frame
+    return frame if tasks < 2 or _keeps_cores_busy(frame, size, cores) else frame.repartition(tasks, *unique_key)
 
 
 def partitions_for(frame: DataFrame) -> int:

@@ -57,6 +57,12 @@ def test_only_a_small_input_is_spread(spark):
     assert "Exchange" in physical_plan(spread(spark.range(10**5, numPartitions=1), "id"))
 
 
+def test_a_mid_sized_input_is_spread_only_if_few_tasks_have_rows(spark):
+    balanced, lumped = (spark.range(10**7, numPartitions=tasks) for tasks in (4, 1))
+    assert spread(balanced, "id") is balanced
+    assert "Exchange" in physical_plan(spread(lumped, "id"))
+
+
 def test_collecting_too_much_fails_rather_than_cuts(spark):
     assert len(collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(InputError, match="more than 4 things"):
