@@ -5,8 +5,11 @@ most one step. A node's neighbours are only ever reduced with `min`, never gathe
 combined before the shuffle like any other key.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from loglantern.plans.scratch import materialize, materialized, scratch_folder,
 
 # A hub takes its lowest neighbour's name in one step and, if ranks stay, absorbs the rest in the next.
 _STEPS_PER_RANKING = 4
+# A graph that has shrunk to this many edges, 8 MB, is finished in one task instead of many more steps.
+EDGES_PER_TASK = 500_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -36,6 +41,28 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(lowest["name"].alias("component"))
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes of edges that fit in memory, and the lowest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parents]
+
+
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        columns = lowest_connected(table["a"].to_numpy(), table["b"].to_numpy())
+        yield pa.record_batch([pa.array(column, table["a"].type) for column in columns], ["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+
+
 def _renamed(pairs: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in one of two columns by their `component` in `names`, where they have one."""
     (other,) = set(pairs.columns) - {column}
@@ -57,6 +84,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             remaining, seen = write_measured(_simple(remaining), f"{folder}/edges-{step}")
             if not seen["rows"]:
                 break
+            if seen["rows"] <= EDGES_PER_TASK:
+                contractions.append(write_new(_final_leaders(remaining), f"{folder}/leaders-{step}"))
+                break
             leaders = write_new(_leaders(remaining, step // _STEPS_PER_RANKING), f"{folder}/leaders-{step}")
             contractions.append(leaders)
             remaining = _renamed(_renamed(remaining, "a", leaders), "b", leaders)

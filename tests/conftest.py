@@ -36,6 +36,7 @@ def as_if_huge(spark, monkeypatch):
     """Make small tables take the paths of huge ones: nothing may be broadcast, and most keys are hot."""
     monkeypatch.setattr("loglantern.plans.sizing.BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr("loglantern.operators.skew.HOT_KEY_ROWS", 2)
+    monkeypatch.setattr("loglantern.operators.graph.EDGES_PER_TASK", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -49,9 +50,17 @@ def either_size(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder that holds the sample tables at several sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """A month of realistic logs, at the smallest size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
