@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loglantern.errors import InputError
 from loglantern.llm.frames import Batches, lowest_reachable
 from loglantern.llm.projection_forest import Forest, unit_length
+from loglantern.llm.tiles import TILE, block_counts, in_tiles
 from loglantern.operators.graph import lowest_connected
 from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize, scratch_folder, write_measured, write_new
@@ -30,6 +31,7 @@ _NO_CLIQUE = -1
 _SAMPLED_PER_CLIQUE = 8
 _ROWS_PER_DESCENT = 2048
 _ROUNDING_MARGIN = 1e-9
+_MEETS = [(0, 1), (0,)]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -101,7 +103,7 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
 
     involved = np.flatnonzero(linked.any(axis=1))
     found = tile.take(involved)
-    counted_before = _share_lower_leaf(found["leaves"].combine_chunks(), tile["leaf"][0].as_py())
+    counted_before = _share_lower_leaf(found["leaves"].combine_chunks(), tile["cell"][0].as_py())
     linked = linked[np.ix_(involved, involved)] & ~counted_before
     nodes = found["node"].to_numpy()
     names, lowest = lowest_connected(*(nodes[ends] for ends in np.nonzero(np.triu(linked))))
@@ -114,43 +116,15 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     )
 
 
-def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Copy each member of a leaf to the tiles `(leaf, low, high)` in which its block meets another or itself.
-
-    The leaf's main clique has the last blocks, and they meet only the loose blocks before them.
-    """
-    rows = join_lookup(members, crowded, ["leaf"], salt_from="digest_low", how="left")
-    loose, main = F.coalesce("loose_blocks", F.lit(1)), F.coalesce("main_blocks", F.lit(0))
-    in_main = (F.col("clique") == F.col("main_clique")) & (main > 0)
-    draw = F.xxhash64("leaf", "digest_low")
-    block = F.when(in_main, loose + F.pmod(draw, main)).otherwise(F.pmod(draw, loose))
-    partners = F.sequence(F.lit(0), F.when(in_main, loose).otherwise(loose + main) - 1)
-    return (
-        rows.where(loose > 0)
-        .select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-
-
-def _crowded_leaves(members: DataFrame, block_size: int) -> DataFrame:
-    in_clique = F.when(F.col("clique") != _NO_CLIQUE, F.col("count")).otherwise(0)
-    return (
-        members.groupBy("leaf", "clique")
-        .count()
-        .groupBy("leaf")
-        .agg(
-            F.sum("count").alias("size"),
-            F.max(in_clique).alias("main"),
-            F.max_by("clique", in_clique).alias("main_clique"),
-        )
-        .where(F.col("size") > block_size)
-        .select(
-            "leaf",
-            "main_clique",
-            F.ceil(F.col("main") / block_size).alias("main_blocks"),
-            F.ceil((F.col("size") - F.col("main")) / block_size).alias("loose_blocks"),
-        )
-    )
+def _tiles(placed: DataFrame, block_size: int, folder: str) -> DataFrame:
+    """The vectors in the tiles of their leaves. A clique that fills blocks of a leaf meets only the rest of it."""
+    members = placed.withColumn("cell", F.explode("leaves"))
+    cliques = members.where(F.col("clique") != _NO_CLIQUE).groupBy("cell", "clique").count()
+    floods = cliques.where(F.col("count") > block_size).groupBy("cell").agg(F.max_by("clique", "count").alias("flood"))
+    members = join_lookup(members, write_new(floods, f"{folder}/floods"), ["cell"], "digest_low", how="left")
+    kind = F.col("clique").eqNullSafe(F.col("flood")).cast("int")
+    members = members.withColumns({"kind": kind, "load": F.lit(1 / block_size)}).drop("flood")
+    return in_tiles(members, write_new(block_counts(members, _MEETS), f"{folder}/blocks"), _MEETS, "digest_low")
 
 
 def _clique_links(placed: DataFrame) -> DataFrame:
@@ -211,9 +185,8 @@ def embedding_groups(
         schema = f"{distinct.schema.toDDL()}, clique long, leaves array<long>"
         placed = write_new(distinct.mapInArrow(placement.place, schema), f"{folder}/placed")
 
-        members = placed.withColumn("leaf", F.explode("leaves"))
-        tiles = _tiles(members, write_new(_crowded_leaves(members, block_size), f"{folder}/crowded"))
-        in_leaves = tiles.groupBy("leaf", "low", "high").applyInArrow(
+        tiles = _tiles(placed, block_size, folder)
+        in_leaves = tiles.groupBy(*TILE).applyInArrow(
             lambda tile: _compare(tile, threshold),
             "node long, digest_high long, digest_low long, links long, towards long",
         )

@@ -79,7 +79,8 @@ def test_values_in_context_are_judged_by_their_cost(spark):
     }
     found = by_id(find_secrets(documents(spark, list(cases))))
     for number, (text, expected) in enumerate(cases.items()):
-        judged = [(span["kind"], text[span["start"] : span["end"]]) for span in found[number]["spans"] if span["segments"]]
+        spans = found[number]["spans"]
+        judged = [(span["kind"], text[span["start"] : span["end"]]) for span in spans if span["segments"]]
         assert judged == ([expected] if expected else []), text
 
 
