@@ -4,7 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,7 @@ from loglantern.reports.daily import update_history
 from loglantern.reports.dashboard import dashboard_report
 from loglantern.schema import ATTACK_FIELDS
 from loglantern.session import get_session
-from loglantern.sources.generator import ServiceDirectory, generate_logs
-from loglantern.sources.json_lines import open_logs, publish_logs, write_logs
+from loglantern.sources.json_lines import open_logs, publish_logs
 from loglantern.sources.tables import read_table, stream_table
 from loglantern.streaming.alerts import LoginTakeovers, ScoringAlerts
 from loglantern.streaming.ingest import LineIngest
@@ -59,13 +58,6 @@ def _query(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return []
 
 
-def _generate(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    """Write labelled synthetic logs as JSON Lines."""
-    service = ServiceDirectory.read(spark, args.data) if args.data else ServiceDirectory.example(spark)
-    write_logs(generate_logs(service, args.total, args.until or datetime.now(), seed=args.seed), args.folder)
-    return []
-
-
 def _publish(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Publish logs as a JSON Lines folder, and check that it reads back."""
     return [publish_logs(spark, args.source, args.folder).groupBy().count()]
@@ -155,12 +147,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("data")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
 
-    generate = command("generate", _generate, "folder")
-    generate.add_argument("--total", type=int, default=1_000)
-    generate.add_argument("--until", type=datetime.fromisoformat, help="time of the latest request; by default, now")
-    generate.add_argument("--data", help="data folder with the service's directory tables; by default, an example shop")
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-
     command("publish", _publish, "source", "folder")
     command("ingest", _ingest, "source", "table", "quarantine")
     command("apply-uploads", _apply_uploads, "data", "store")

@@ -1,4 +1,4 @@
-"""The command line, from generated logs to stored predictions."""
+"""The command line, from published logs to stored predictions."""
 
 import pytest
 
@@ -16,14 +16,14 @@ def output_of(spark, capsys):
     return run
 
 
-def test_generate_report_train_and_score(spark, tmp_path, output_of):
+def test_publish_report_train_and_score(spark, sample_dir, tmp_path, output_of):
     logs, model, predictions = (str(tmp_path / name) for name in ("logs", "model", "predictions"))
-    output_of("generate", logs, "--total", "600")
-    assert "600.0" in output_of("dashboard", logs)
+    output_of("publish", table_path(sample_dir, "request_logs"), logs)
+    assert "2000.0" in output_of("dashboard", logs)
     assert "weighted" in output_of("train", logs, model)
     assert "predicted_suspicious" in output_of("check", logs, model, "--size", "100")
     output_of("score", logs, model, predictions)
-    assert spark.read.parquet(predictions).where("true_label = predicted_label").count() > 540
+    assert spark.read.parquet(predictions).where("true_label = predicted_label").count() > 1_800
 
 
 def test_ingested_lines_can_be_published_reported_and_sampled(awkward_dir, tmp_path, output_of):

@@ -1,18 +1,13 @@
-"""JSON Lines in and out, the keyed table and the traffic generator."""
+"""JSON Lines in and out, and the keyed table."""
 
 import json
-import re
-from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from loglantern.errors import InputError
-from loglantern.ingest.quality import rule_violations
 from loglantern.reports import panels
-from loglantern.sources import queries
-from loglantern.sources.generator import ServiceDirectory, generate_logs
 from loglantern.sources.json_lines import (
     as_log_columns,
     open_logs,
@@ -133,31 +128,3 @@ def test_keyed_table_takes_the_last_complete_attempt_and_refuses_an_old_version(
     assert (table.next_version(), sorted(tuples(table.read()))) == (2, [("second attempt",), ("settled",)])
     with pytest.raises(InputError, match="already past"):
         add(0, "too late")
-
-
-def test_generated_traffic_has_the_promised_shape(spark):
-    service, until = ServiceDirectory.example(spark), datetime(2025, 3, 31, 12)
-    logs = generate_logs(service, 4_000, until)
-    rows = logs.toArrow().to_pylist()
-    bands = {row.route: row for row in service.api_routes.collect()}
-    assert Counter(row["label"] for row in rows) == {0: 3_400, 1: 600}
-    assert rule_violations(logs).isEmpty()
-    assert 150 < sum(row["status_code"] != "200" for row in rows) < 250
-    assert 380 < sum(row["ip_address"].startswith("203.0.113.") for row in rows) < 460
-    assert len({row["suspicious_pattern"] for row in rows} - {None}) == 7
-    for row in rows:
-        band = bands[re.sub(r"\d+", "{id}", row["endpoint"])]
-        low, high = band.normal_min_ms, band.normal_max_ms
-        low, high = (low, high) if row["status_code"] == "200" else (high + 100, high + 2_000)
-        assert low <= row["response_time"] <= high and row["method"] == band.method
-        assert until - timedelta(days=31) < row["logged_at"] <= until
-        assert re.fullmatch(r"(\d+\.){3}\d+", row["ip_address"])
-        assert row["device"] in row["user_agent"] and row["browser"] in row["user_agent"]
-    assert_same_rows(tuples(generate_logs(service, 4_000, until)), tuples(logs))
-
-
-def test_synthetic_twin_is_as_large_as_the_logs_and_uses_their_accounts(spark, sample_dir):
-    twin = queries.generate_logs(spark, sample_dir)
-    callers = tuples(twin.select("user_name", "user_role", "department"))
-    assert len(callers) == len(table_rows(sample_dir, "request_logs"))
-    assert set(callers) == {tuple(row.values()) for row in table_rows(sample_dir, "accounts")}

@@ -20,7 +20,6 @@ STATED_QUERIES = [
 
 # Samples, sketches, fits and graph searches, which other test modules check by brute force or by their laws.
 UNSTATED_QUERIES = {
-    "generate_logs",
     "approx_distinct_clients",
     "approx_latency_percentiles",
     "approx_heavy_hitters",
