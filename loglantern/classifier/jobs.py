@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglantern.classifier.evaluation import prediction_distribution, prediction_summary
 from loglantern.classifier.model import LinearModel, save_model
-from loglantern.classifier.scoring import prediction_table, score_logs
+from loglantern.classifier.scoring import SHOWN_FIELDS, prediction_table, score_logs
 from loglantern.classifier.training import TrainingRun, fit_logs, train_with_hold_out
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings
@@ -45,7 +45,8 @@ def train_final(
 
 def score_all(spark: SparkSession, source: str, model: LinearModel, output: str) -> DataFrame:
     """Score every request, store the predictions in place of the earlier ones, and return them."""
-    return replace_output(prediction_table(score_logs(open_logs(spark, source), model), "probability"), output)
+    predictions = prediction_table(score_logs(open_logs(spark, source), model), "probability")
+    return replace_output(predictions, output, optional=SHOWN_FIELDS)
 
 
 @dataclass(frozen=True)

@@ -37,16 +37,17 @@ def parse_object(line: Column, shape: str) -> Column:
 
     A string field takes any value, as its compact JSON text. Spark's parser stops after the first
     value and ignores the rest, which would let cut or glued lines pass. So the line is parsed
-    inside an envelope that ends in the line's own hash: the parser only reaches that seal, with
-    one value in hand, if the line was exactly one value.
+    inside an envelope, between two keys that hold the line's own hash, which the line cannot forge.
+    Those are the only keys, with one value between them, only if the line was exactly one value.
     """
-    seal = F.xxhash64(line)
-    envelope = F.concat(F.lit('{"found":['), line, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"found array<{shape}>, seal bigint, fault string", _STRICT_JSON)
+    seal = F.xxhash64(line).cast("string")
+    envelope = F.concat(F.lit('{"found":{"'), seal, F.lit('":['), line, F.lit('],"/'), seal, F.lit('":[]}}'))
+    parsed = F.from_json(envelope, f"found map<string, array<{shape}>>, fault string", _STRICT_JSON)
 
     def only_value(opened: Column) -> Column:
-        intact = opened["fault"].isNull() & (opened["seal"] == seal) & (F.size(opened["found"]) == 1)
-        return F.when(intact, opened["found"][0])
+        sealed = F.map_keys(opened["found"]) == F.array(seal, F.concat(F.lit("/"), seal))
+        values = F.get(F.map_values(opened["found"]), 0)
+        return F.when(opened["fault"].isNull() & sealed & (F.size(values) == 1), values[0])
 
     return F.transform(F.array(parsed), only_value)[0]
 

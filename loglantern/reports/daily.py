@@ -1,17 +1,19 @@
 """The dashboard's counts for every date, kept as a history."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
-from functools import reduce
-from operator import or_
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.measures import record_count
-from loglantern.functions.times import log_date, time_literal
+from loglantern.functions.times import log_date
+from loglantern.plans.scratch import materialized
 from loglantern.reports.dashboard import TOP_LIST_SECTIONS, section_items, shown_tallies
 from loglantern.reports.panels import largest_first
+from loglantern.schema import RECORD_TYPES
+from loglantern.sources import files
+from loglantern.sources.tables import replace_output
 
 DAILY_SECTIONS = ("total", "errors", "method", "device", "browser", "suspicious_pattern", *TOP_LIST_SECTIONS)
 
@@ -33,11 +35,17 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
 def update_history(logs: DataFrame, history: str, dates: Sequence[date] = ()) -> DataFrame:
     """Store the reports of `dates`, or of every date in the logs, and return the whole history.
 
-    The history has one partition per date, and only the dates reported on are replaced.
+    The history has one partition per date. Only the dates reported on are replaced, and one of `dates`
+    without requests is replaced by nothing. A field that the logs lack counts as null.
     """
+    spark = logs.sparkSession
+    logs = logs.withColumns({name: F.lit(None).cast(RECORD_TYPES[name]) for name in RECORD_TYPES.keys() - logs.columns})
     if dates:
-        bounds = [[time_literal(datetime.combine(day, edge)) for edge in (time.min, time.max)] for day in dates]
-        logs = logs.where(reduce(or_, [F.col("logged_at").between(*day) for day in bounds]))
-    writer = daily_report(logs).write.partitionBy("log_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(history)
-    return read_history(logs.sparkSession, history)
+        logs = logs.where((F.col("log_date") if "log_date" in logs.columns else log_date()).isin(*dates))
+    with materialized(daily_report(logs), "daily-report") as report:
+        report.write.partitionBy("log_date").option("partitionOverwriteMode", "dynamic").parquet(history, "overwrite")
+        reported = {row.log_date for row in report.select("log_date").distinct().collect()} if dates else set()
+        for partition in (f"{history}/log_date={day}" for day in set(dates) - reported):
+            if files.exists(spark, partition):
+                replace_output(report.drop("log_date").limit(0), partition)
+    return read_history(spark, history)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loglantern.errors import InputError
 from loglantern.schema import TABLE_SCHEMAS
 from loglantern.sources import files
 
@@ -43,11 +44,18 @@ def read_output(spark: SparkSession, folder: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(*[folder] if files.exists(spark, folder) else [])
 
 
-def replace_output(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a frame as Parquet in place of a job's earlier output, and return it as stored."""
-    files.check_replaceable(frame.sparkSession, folder, "parquet")
+def replace_output(frame: DataFrame, folder: str, optional: Iterable[str] = ()) -> DataFrame:
+    """Write a frame as Parquet in place of a job's earlier output, and return it as stored.
+
+    A table counts as such an output only if it has the same columns, apart from `optional` ones.
+    """
+    spark = frame.sparkSession
+    files.check_replaceable(spark, folder, "parquet")
+    if files.exists(spark, folder) and files.holds_parquet(spark, folder):
+        if (set(spark.read.parquet(folder).columns) ^ set(frame.columns)) - set(optional):
+            raise InputError(f"Will not replace {folder}: it holds another kind of table.")
     frame.write.mode("overwrite").parquet(folder)
-    return read_output(frame.sparkSession, folder, frame.schema)
+    return read_output(spark, folder, frame.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -29,6 +29,9 @@ VERDICTS = {
     "{}{}": "not_json",
     "{},{}": "not_json",
     '{}],"seal":0}': "not_json",
+    '{"label":1}],"x":[': "not_json",
+    '{"user":"a"}],"found":[{"user":"b"}': "not_json",
+    '{"user":"a"}]},"found":{"0":[{"user":"b"}': "not_json",
     '{"pool": "blue"}, "label": 0}': "not_json",
     "{'label': 1}": "not_json",
     '{"label": 1,}': "not_json",

@@ -65,6 +65,13 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     assert history.where("section = 'errors'").isEmpty()
 
 
+def test_rerunning_an_emptied_date_leaves_nothing_of_it_even_without_attack_fields(spark, tmp_path):
+    logs = log_frame(spark, [{"logged_at": datetime(2025, 3, day)} for day in (1, 2)]).select("log_id", "logged_at")
+    update_history(logs, str(tmp_path))
+    history = update_history(logs.where("log_id = 1"), str(tmp_path), [date(2025, 3, 2), date(2025, 3, 3)])
+    assert {row.log_date for row in history.collect()} == {date(2025, 3, 1)}
+
+
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
     """More different values than any of the sketches can hold exactly."""
