@@ -29,18 +29,26 @@ def train(
     settings: TextSettings,
     vocabulary_from_all: bool = True,
     c: float = 1.0,
+    max_iterations: int | None = None,
 ) -> TrainingRun:
     """Train with a fifth of each class held out, and save the model in place of the earlier one."""
-    run = train_with_hold_out(open_logs(spark, source), settings, vocabulary_from_all, c)
+    logs = open_logs(spark, source)
+    run = train_with_hold_out(logs, settings, vocabulary_from_all, c, max_iterations=max_iterations)
     save_model(spark, run.model, model_folder)
     return run
 
 
 def train_final(
-    spark: SparkSession, source: str, model_folder: str, settings: TextSettings, c: float = 1.0
+    spark: SparkSession,
+    source: str,
+    model_folder: str,
+    settings: TextSettings,
+    c: float = 1.0,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """Train on every record, save the model for deployment, and return its table of terms."""
-    return save_model(spark, fit_logs(open_logs(spark, source), settings, c), model_folder)
+    model = fit_logs(open_logs(spark, source), settings, c, max_iterations=max_iterations)
+    return save_model(spark, model, model_folder)
 
 
 def score_all(spark: SparkSession, source: str, model: LinearModel, output: str) -> DataFrame:

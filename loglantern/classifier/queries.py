@@ -14,6 +14,9 @@ from loglantern.plans.scratch import materialize, scratch_path
 from loglantern.schema import ATTACK_FIELDS
 from loglantern.sources.tables import read_table, request_logs, table_path
 
+# The routine training jobs trade the last digits of the minimum for a bounded run time.
+_ROUTINE_ITERATIONS = 600
+
 log = logging.getLogger(__name__)
 
 
@@ -43,8 +46,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_log_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, and report its quality on the held-out fifth."""
-    folder = scratch_path(spark, "model")
-    return jobs.train(spark, _log_table(data_dir), folder, text_settings(spark, data_dir)).hold_out_report()
+    folder, settings = scratch_path(spark, "model"), text_settings(spark, data_dir)
+    run = jobs.train(spark, _log_table(data_dir), folder, settings, max_iterations=_ROUTINE_ITERATIONS)
+    return run.hold_out_report()
 
 
 def train_reload_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,8 @@ def train_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the final model on all logs, and list its terms with idf and weight."""
-    return jobs.train_final(spark, _log_table(data_dir), scratch_path(spark, "model"), text_settings(spark, data_dir))
+    folder, settings = scratch_path(spark, "model"), text_settings(spark, data_dir)
+    return jobs.train_final(spark, _log_table(data_dir), folder, settings, max_iterations=_ROUTINE_ITERATIONS)
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

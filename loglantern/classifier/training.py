@@ -34,23 +34,35 @@ def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
     return both_classes(dict(labelled.groupBy("label").count().collect()))
 
 
-def _fit(corpus: DataFrame, vocabulary: Vocabulary, class_sizes: Sequence[int], c: float) -> LinearModel:
+def _fit(
+    corpus: DataFrame,
+    vocabulary: Vocabulary,
+    class_sizes: Sequence[int],
+    c: float,
+    max_iterations: int | None = None,
+    start: LinearModel | None = None,
+) -> LinearModel:
     fit = Fit(0, len(vocabulary.terms), class_sizes, c)
+    if start:
+        fit.start_from(start, vocabulary)
     with Examples(corpus, [Subset(vocabulary)]) as examples:
-        run_fits(examples, [fit])
-    return LinearModel(vocabulary, fit.coefficients[0, 1:], fit.coefficients[0, 0])
+        run_fits(examples, [fit], max_iterations)
+    return fit.model(vocabulary)
 
 
-def fit_corpus(corpus: DataFrame, settings: TextSettings, c: float = 1.0) -> LinearModel:
-    """Fit vocabulary and model to a frame of `text` and `label`."""
+def fit_corpus(corpus: DataFrame, settings: TextSettings, c: float = 1.0, **search) -> LinearModel:
+    """Fit vocabulary and model to a frame of `text` and `label`.
+
+    The search runs to the minimum unless `max_iterations` limits it, and may `start` from an earlier model.
+    """
     corpus = with_label(corpus)
     sizes = _class_sizes(corpus)
-    return _fit(corpus, choose_vocabulary(count_terms(corpus, settings), sum(sizes), settings), sizes, c)
+    return _fit(corpus, choose_vocabulary(count_terms(corpus, settings), sum(sizes), settings), sizes, c, **search)
 
 
-def fit_logs(logs: DataFrame, settings: TextSettings, c: float = 1.0) -> LinearModel:
-    """Fit vocabulary and model to all the given logs."""
-    return fit_corpus(with_text(logs, settings.excluded_fields), settings, c)
+def fit_logs(logs: DataFrame, settings: TextSettings, c: float = 1.0, **search) -> LinearModel:
+    """Fit vocabulary and model to all the given logs, as `fit_corpus` does."""
+    return fit_corpus(with_text(logs, settings.excluded_fields), settings, c, **search)
 
 
 @dataclass(frozen=True)
@@ -67,7 +79,12 @@ class TrainingRun:
 
 
 def train_with_hold_out(
-    logs: DataFrame, settings: TextSettings, vocabulary_from_all: bool = True, c: float = 1.0, seed: int = DEFAULT_SEED
+    logs: DataFrame,
+    settings: TextSettings,
+    vocabulary_from_all: bool = True,
+    c: float = 1.0,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int | None = None,
 ) -> TrainingRun:
     """Hold out a fifth of each class and fit a model to the rest.
 
@@ -84,5 +101,5 @@ def train_with_hold_out(
         term_counts, texts = count_terms(with_text(logs, settings.excluded_fields), settings), sum(sizes)
     else:
         term_counts, texts = count_terms(training, settings), sum(training_sizes)
-    model = _fit(training, choose_vocabulary(term_counts, texts, settings), training_sizes, c)
+    model = _fit(training, choose_vocabulary(term_counts, texts, settings), training_sizes, c, max_iterations)
     return TrainingRun(model, split, sum(sizes))

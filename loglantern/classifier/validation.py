@@ -78,9 +78,13 @@ def _labels_per_part(labelled: DataFrame, part: Column) -> dict[int, Counter]:
 def run_trials(
     labelled: DataFrame, part: Column, settings: TextSettings, trials: Sequence[Trial], strengths: Sequence[float]
 ) -> Iterator[Outcome]:
-    """Fit features and one model per strength to each trial's training parts, and test them."""
+    """Fit features and one model per strength to each trial's training parts, and test them.
+
+    Each group of trials starts from the last model of the group before it.
+    """
     corpus = with_text(labelled, settings.excluded_fields)
     vocabularies = _vocabularies(corpus, part, settings, trials) if trials else []
+    latest = None
     for group in batched(zip(trials, vocabularies), TRIALS_PER_GROUP):
         subsets, runs = [], []
         for trial, vocabulary in group:
@@ -88,9 +92,12 @@ def run_trials(
             subsets += [Subset(vocabulary, trial.train_parts), Subset(vocabulary, (trial.test_part,))]
             for c in strengths:
                 runs.append(_Run(trial, c, Fit(training, len(vocabulary.terms), trial.class_sizes, c), testing))
+                if latest:
+                    runs[-1].fit.start_from(latest, vocabulary)
         with Examples(corpus, subsets, part) as examples:
             run_fits(examples, [run.fit for run in runs])
             tests = examples.sums([Probe(run.test_subset, run.fit.coefficients) for run in runs])
+        latest = runs[-1].fit.model(vocabulary)
         for run, test in zip(runs, tests):
             # The intercept's gradient is the sum of probability minus label.
             yield Outcome(run.trial, run.c, test.loss, float(test.gradient[0, 0]))

@@ -23,6 +23,7 @@ VOCABULARY_SIZE = 4_000
 # Every task gets a copy of the vocabulary, so its size is checked wherever one is made or loaded.
 MAX_VOCABULARY_SIZE = 1_000_000
 
+_MOST_ROWS = 2**31 - 2
 _TEXTS_PER_CONTENDER = 100_000
 _SETTINGS_KEY = "text_settings"
 
@@ -151,7 +152,7 @@ def write_term_table(table: DataFrame, settings: TextSettings, folder: str) -> D
 
 
 def read_term_table(
-    spark: SparkSession, path: str, stop_words: DataFrame | None = None
+    spark: SparkSession, path: str, stop_words: DataFrame | None = None, one_model: bool = True
 ) -> tuple[list[Row], TextSettings]:
     """The rows and settings of a saved term table. One without settings needs its `stop_words`."""
     if not files.exists(spark, path) or not files.holds_parquet(spark, path):
@@ -165,7 +166,8 @@ def read_term_table(
         settings = TextSettings.from_table(stop_words)
     else:
         raise InputError(f"The table at {path} does not record its stop words, so they have to be given.")
-    return collect_bounded(table, MAX_VOCABULARY_SIZE + 1, f"terms in {path}"), settings
+    models = 1 if one_model else table.groupBy("term").count().agg(F.max("count")).first()[0] or 1
+    return collect_bounded(table, min(models * (MAX_VOCABULARY_SIZE + 1), _MOST_ROWS), f"terms in {path}"), settings
 
 
 def tfidf_rows(corpus: DataFrame, vocabulary: Vocabulary, key: str = "log_id") -> DataFrame:

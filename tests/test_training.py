@@ -216,3 +216,20 @@ def test_pattern_model_with_one_or_two_patterns(spark, names):
 
 def test_logs_without_attacks_have_no_pattern_to_name(spark, empty_dir):
     assert queries.attack_pattern_classifier(spark, empty_dir).isEmpty()
+
+
+def test_three_hundred_patterns_are_learnt_saved_and_loaded(spark, tmp_path, monkeypatch):
+    logs = log_frame(spark, [{"suspicious_pattern": f"p{n}", "endpoint": f"/path{n}"} for n in range(300)] * 2)
+    patterns.save_patterns(spark, patterns.fit_patterns(logs, TextSettings((), ATTACK_FIELDS)), str(tmp_path))
+    monkeypatch.setattr("loglantern.features.vocabulary.MAX_VOCABULARY_SIZE", 1_000)
+    predicted = patterns.with_predicted_pattern(logs, patterns.load_patterns(spark, str(tmp_path)))
+    assert predicted.where("predicted_pattern = suspicious_pattern").count() == 600
+
+
+def test_only_a_given_limit_stops_a_fit_short_and_a_warm_start_ends_at_the_same_minimum(spark, caplog):
+    logs = log_frame(spark, [{"endpoint": f"/a{n % 5}/b{n % 3}", "label": int(n % 5 == 0 or n == 7)} for n in range(60)])
+    exact = fit_logs(logs, TextSettings())
+    assert "not converged" not in caplog.text
+    short = fit_logs(logs, TextSettings(), max_iterations=2)
+    assert "not converged after 2" in caplog.text and short.weights != pytest.approx(exact.weights, abs=0.01)
+    assert fit_logs(logs, TextSettings(), start=short).weights == pytest.approx(exact.weights, abs=0.01)
