@@ -1,17 +1,16 @@
 """Ranking requests by how unlike ordinary traffic they read."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.classifier.scoring import SHOWN_FIELDS
-from loglantern.features.term_matrix import find_terms, tfidf
+from loglantern.features.term_matrix import find_terms
 from loglantern.features.text import TextSettings, with_text
 from loglantern.features.vocabulary import Vocabulary, count_terms, fetch_most_frequent
-from loglantern.functions.measures import record_count
+from loglantern.functions.measures import ratio_or_zero, record_count, sums
 from loglantern.functions.times import HOUR, slot_number
 from loglantern.operators.ranking import with_running_totals
 from loglantern.operators.skew import join_lookup
@@ -22,8 +21,8 @@ _DECIMALS = 6
 _BLOCKS_PER_SCORE_UNIT = 1_000
 
 
-def learn_normal_traffic(logs: DataFrame, settings: TextSettings) -> Vocabulary:
-    """The terms of ordinary traffic, each with minus the log of the share of visits that hold it.
+def term_rarities(logs: DataFrame, settings: TextSettings) -> tuple[DataFrame, Vocabulary]:
+    """Every term's `rarity`, minus the log of the share of visits that hold it, and the commonest terms apart.
 
     A visit is one address in one clock hour, and its requests split one vote among them. So a flood
     cannot pass itself off as normal, while a quiet client that calls every hour does become routine.
@@ -32,32 +31,49 @@ def learn_normal_traffic(logs: DataFrame, settings: TextSettings) -> Vocabulary:
     with materialized(logs.groupBy(visit.alias("visit")).agg(record_count()), "visit-sizes") as sizes:
         requests = with_text(logs, settings.excluded_fields).withColumn("visit", visit)
         requests = join_lookup(requests, sizes, ["visit"], salt_from="log_id")
-        counts = count_terms(requests, settings, weight=1 / F.col("records"))
-        visits = sizes.count()
-        common = fetch_most_frequent(counts.withColumn("votes", F.round("doc_weight", _DECIMALS)), visits, by="votes")
-    return Vocabulary.of(settings, {row.term: math.log(visits / row.doc_weight) for row in common})
+        counts, visits = count_terms(requests, settings, weight=1 / F.col("records")), sizes.count()
+        rarity = F.log(visits / F.col("doc_weight")).alias("rarity")
+        rarities = materialize(counts.select("term", "doc_weight", rarity), "rarities")
+    common = fetch_most_frequent(rarities, visits, by="doc_weight")
+    return rarities.drop("doc_weight"), Vocabulary.of(settings, {row.term: row.rarity for row in common})
 
 
-def surprise(text: Column | str, normal: Vocabulary) -> Column:
-    """The mean rarity of a text's terms. A term outside the vocabulary counts as its rarest one."""
-    rarest = normal.idf.max(initial=0.0)
+def _weighed(text: Column | str, common: Vocabulary) -> Column:
+    """A text's number of `terms`, the summed rarity of its `common` ones, and the list of its `others`."""
 
-    @F.arrow_udf("double")
-    def mean_rarity(texts: pa.Array) -> pa.Array:
-        found = find_terms(texts, normal.settings.stop_words)
-        cells = tfidf(found, normal.terms, normal.idf)
-        terms = np.bincount(found.rows, minlength=len(texts))
-        total = terms * rarest + cells.row_sums(cells.counts * (normal.idf[cells.columns] - rarest))
-        return pa.array(total / np.maximum(terms, 1))
+    @F.arrow_udf("terms bigint, common double, others array<string>")
+    def weigh(texts: pa.Array) -> pa.Array:
+        found = find_terms(texts, common.settings.stop_words)
+        places = pc.index_in(found.terms, common.terms).fill_null(-1).to_numpy()[found.codes]
+        others = np.flatnonzero(places < 0)
+        others = others[np.argsort(found.rows[others], kind="stable")]
+        offsets = np.searchsorted(found.rows[others], np.arange(len(texts) + 1))
+        columns = [
+            np.bincount(found.rows, minlength=len(texts)),
+            np.bincount(found.rows, np.append(common.idf, 0)[places], len(texts)).astype(float),
+            pa.ListArray.from_arrays(offsets, found.terms.take(found.codes[others])),
+        ]
+        return pa.StructArray.from_arrays(columns, ["terms", "common", "others"])
 
-    return mean_rarity(text)
+    return weigh(text)
 
 
-def anomaly_scores(logs: DataFrame, settings: TextSettings) -> DataFrame:
-    """Every request with its `anomaly_score` and its `rank`; 1 is the most unusual, and ties share a rank."""
-    score = F.round(surprise("text", learn_normal_traffic(logs, settings)), _DECIMALS).alias("anomaly_score")
+def _mean_rarities(logs: DataFrame, settings: TextSettings) -> DataFrame:
+    """Common terms are weighed where the request lies, and only the others are looked up by a join."""
+    rarities, common = term_rarities(logs, settings)
     shown = [name for name in SHOWN_FIELDS if name in logs.columns]
-    scores = materialize(with_text(logs, settings.excluded_fields).select(*shown, score), "anomaly-scores")
+    weighed = with_text(logs, settings.excluded_fields).select(*shown, _weighed("text", common).alias("weighed"))
+    with materialized(weighed, "weighed-requests") as requests:
+        others = requests.select("log_id", F.explode("weighed.others").alias("term"))
+        rest = join_lookup(others, rarities, ["term"], salt_from="log_id").groupBy("log_id").agg(*sums("rarity"))
+        mean = ratio_or_zero(F.col("weighed.common") + F.coalesce("rarity", F.lit(0.0)), "weighed.terms")
+        scores = requests.join(rest, "log_id", "left").select(*shown, F.round(mean, _DECIMALS).alias("anomaly_score"))
+        return materialize(scores, "anomaly-scores")
+
+
+def anomaly_scores(logs: DataFrame, settings: TextSettings) -> DataFrame:
+    """Every request with the mean rarity of its terms and its `rank`; 1 is the most unusual, and ties share a rank."""
+    scores = _mean_rarities(logs, settings)
     falling = -F.col("anomaly_score")
     levels = with_running_totals(
         scores.groupBy("anomaly_score").agg(record_count()),

@@ -73,9 +73,8 @@ def test_anomaly_scores_follow_their_definition_and_surface_attacks(spark, sampl
     sizes, votes = Counter(visits), Counter()
     for visit, held in zip(visits, terms):
         votes.update(dict.fromkeys(held, 1 / sizes[visit]))
-    common = sorted(votes, key=lambda term: (-round(votes[term], 6), term))[:4000]
-    rarity = {term: np.log(len(sizes) / votes[term]) for term in common}
-    expected = [np.mean([rarity.get(term, rarity[common[-1]]) for term in held.elements()] or 0) for held in terms]
+    rarity = {term: np.log(len(sizes) / votes[term]) for term in votes}
+    expected = [np.mean([rarity[term] for term in held.elements()] or 0) for held in terms]
 
     result = {row.log_id: row for row in queries.unlabelled_anomaly_scores(spark, sample_dir).collect()}
     scores = np.array([result[record["log_id"]].anomaly_score for record in records])
@@ -95,3 +94,10 @@ def test_a_flood_of_probes_ranks_first_and_labels_change_nothing(spark):
     logs = log_frame(spark, [marked, *ordinary, *[probe] * 300])
     ranks = dict(tuples(anomaly_scores(logs, TextSettings(excluded_fields=ATTACK_FIELDS)).select("log_id", "rank")))
     assert ranks[501] == 1 and ranks[1] == ranks[2] > 300
+
+
+def test_a_term_seen_once_outranks_an_uncommon_one_beyond_thousands_of_common_ones(spark):
+    paths = ["once", "twice", "twice", *[f"page{n}" for n in range(2_500)] * 3]
+    logs = log_frame(spark, [{"ip_address": str(n), "endpoint": path} for n, path in enumerate(paths)])
+    ranks = dict(tuples(anomaly_scores(logs, TextSettings((), ("ip_address",))).select("log_id", "rank")))
+    assert [ranks[log_id] for log_id in (1, 2, 3, 4)] == [1, 2, 2, 4]
