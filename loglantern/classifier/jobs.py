@@ -13,7 +13,7 @@ from loglantern.errors import InputError
 from loglantern.features.text import TextSettings
 from loglantern.operators.sampling import DEFAULT_SEED, sample_rows
 from loglantern.plans.scratch import materialize
-from loglantern.sources.json_lines import open_logs
+from loglantern.sources.raw_records import open_records
 from loglantern.sources.tables import replace_output
 
 DASHBOARD_SAMPLE_SIZE = 200
@@ -32,7 +32,7 @@ def train(
     max_iterations: int | None = None,
 ) -> TrainingRun:
     """Train with a fifth of each class held out, and save the model in place of the earlier one."""
-    logs = open_logs(spark, source)
+    logs = open_records(spark, source, strict=True)
     run = train_with_hold_out(logs, settings, vocabulary_from_all, c, max_iterations=max_iterations)
     save_model(spark, run.model, model_folder)
     return run
@@ -47,13 +47,13 @@ def train_final(
     max_iterations: int | None = None,
 ) -> DataFrame:
     """Train on every record, save the model for deployment, and return its table of terms."""
-    model = fit_logs(open_logs(spark, source), settings, c, max_iterations=max_iterations)
+    model = fit_logs(open_records(spark, source, strict=True), settings, c, max_iterations=max_iterations)
     return save_model(spark, model, model_folder)
 
 
 def score_all(spark: SparkSession, source: str, model: LinearModel, output: str) -> DataFrame:
     """Score every request, store the predictions in place of the earlier ones, and return them."""
-    predictions = prediction_table(score_logs(open_logs(spark, source), model), "probability")
+    predictions = prediction_table(score_logs(open_records(spark, source), model), "probability")
     return replace_output(predictions, output, optional=SHOWN_FIELDS)
 
 
@@ -88,18 +88,23 @@ def score_sample(
     """Score a uniform sample of requests, as a quick test of a model."""
     if size < 1:
         raise InputError(f"A sample needs at least one row, not {size}.")
-    logs = open_logs(spark, source)
+    logs = open_records(spark, source)
     total = logs.count()
     if not total:
         raise InputError(f"There are no log records in {source}.")
     return ScoredSample(total, materialize(score_logs(sample_rows(logs, size, total, seed), model), "scored-sample"))
 
 
+def check_view_size(size: int) -> None:
+    """Fail unless the dashboard can show a sample of this size whole."""
+    least, most = DASHBOARD_SAMPLE_LIMITS
+    if not least <= size <= most:
+        raise InputError(f"The dashboard shows samples of {least} to {most:,} requests, not {size:,}.")
+
+
 def score_dashboard_sample(
     spark: SparkSession, source: str, model: LinearModel, size: int = DASHBOARD_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> ScoredSample:
     """Score a sample small enough to be shown whole in the dashboard's detection section."""
-    least, most = DASHBOARD_SAMPLE_LIMITS
-    if not least <= size <= most:
-        raise InputError(f"The dashboard shows samples of {least} to {most:,} requests, not {size:,}.")
+    check_view_size(size)
     return score_sample(spark, source, model, size, seed)

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.classifier import evaluation, jobs, monitoring, patterns, scoring, validation
+from loglantern.classifier import evaluation, jobs, monitoring, patterns, raw_jobs, scoring, validation
 from loglantern.classifier.model import deployed_model, load_model, save_model
+from loglantern.classifier.training import TrainingRun
 from loglantern.features import audits
 from loglantern.features.text import text_settings, with_label
 from loglantern.operators.sampling import sample_rows, with_held_out
@@ -32,6 +33,14 @@ def _split_predictions(scored: DataFrame) -> DataFrame:
     return scored.select("log_id", "label", "held_out", "probability", F.col("flagged").cast("int").alias("prediction"))
 
 
+def _reported_predictions(run: TrainingRun, *carried: str) -> DataFrame:
+    scored = scoring.score_logs(run.logs, run.model)
+    scored = materialize(scored.select("log_id", *carried, "label", "held_out", "probability", "flagged"), "scores")
+    for row in evaluation.classification_report(scored.where("held_out")).collect():
+        log.info("Hold-out %s: precision %.4f, recall %.4f, F1 %.4f, support %d", *row)
+    return scored
+
+
 def sample_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 200 requests."""
     logs = request_logs(spark, data_dir)
@@ -62,11 +71,30 @@ def train_without_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train without the attack fields and with no look at held-out rows, and score every request."""
     settings = text_settings(spark, data_dir, ATTACK_FIELDS)
     run = jobs.train(spark, _log_table(data_dir), scratch_path(spark, "model"), settings, vocabulary_from_all=False)
-    scored = scoring.score_logs(run.logs, run.model).select("log_id", "label", "held_out", "probability", "flagged")
-    scored = materialize(scored, "predictions")
-    for row in evaluation.classification_report(scored.where("held_out")).collect():
-        log.info("Hold-out %s: precision %.4f, recall %.4f, F1 %.4f, support %d", *row)
-    return _split_predictions(scored)
+    return _split_predictions(_reported_predictions(run))
+
+
+def train_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the raw lines of every upload that passes strict reading, and score those lines."""
+    lines, settings = table_path(data_dir, "log_lines"), text_settings(spark, data_dir)
+    run, rejected = raw_jobs.train_from_uploads(spark, lines, scratch_path(spark, "model"), settings)
+    if log.isEnabledFor(logging.INFO):
+        for row in rejected.toLocalIterator():
+            log.info("Rejected upload %s at: %s", *row)
+    scored = _reported_predictions(run, "upload_id").withColumnRenamed("log_id", "line_id")
+    return scored.select("line_id", "upload_id", "label", "held_out", "probability")
+
+
+def score_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's prediction for every raw line, malformed and ill-typed ones included."""
+    lines, output = table_path(data_dir, "log_lines"), scratch_path(spark, "predictions")
+    return raw_jobs.score_lines(spark, lines, deployed_model(spark, data_dir), output)
+
+
+def dashboard_with_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard panel and the deployed model's detection counts, from the raw lines."""
+    lines = table_path(data_dir, "log_lines")
+    return raw_jobs.dashboard_with_detection(spark, lines, deployed_model(spark, data_dir)).report
 
 
 def classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:

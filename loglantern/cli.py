@@ -10,7 +10,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern import catalog
-from loglantern.classifier import jobs
+from loglantern.classifier import jobs, raw_jobs
 from loglantern.classifier.model import LinearModel, deployed_model, load_model
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings
@@ -95,6 +95,9 @@ def _train(spark: SparkSession, args: Namespace) -> list[DataFrame]:
         settings = TextSettings.from_table(spark.read.parquet(args.stop_words), excluded)
     else:
         settings = TextSettings(tuple(StopWordsRemover.loadDefaultStopWords("english")), excluded)
+    if args.skip_bad_files:
+        run, rejected = raw_jobs.train_from_uploads(spark, args.source, args.model, settings, args.c)
+        return [rejected, run.hold_out_report()]
     if args.final:
         return [jobs.train_final(spark, args.source, args.model, settings, args.c).orderBy("weight", ascending=False)]
     return [jobs.train(spark, args.source, args.model, settings, not args.without_leaks, args.c).hold_out_report()]
@@ -106,6 +109,17 @@ def _score(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [predictions.groupBy("true_label", "predicted_label").count()]
 
 
+def _score_lines(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Score every raw line as it stands, and store the predictions with malformed lines marked."""
+    raw_jobs.score_lines(spark, args.source, _model(spark, args), args.output)
+    return []
+
+
+def _detect(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Show every dashboard panel, the detection counts and a sample of classified requests."""
+    return list(raw_jobs.dashboard_with_detection(spark, args.source, _model(spark, args), args.size, args.seed))
+
+
 def _sample(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Show the dashboard's detection section for a sample of 50 to 2,000 requests."""
     sample = jobs.score_dashboard_sample(spark, args.source, _model(spark, args), args.size, args.seed)
@@ -156,11 +170,18 @@ def _parser() -> ArgumentParser:
 
     train = command("train", _train, "source", "model")
     train.add_argument("--without-leaks", action="store_true", help="hide the attack fields and the held-out rows")
-    train.add_argument("--final", action="store_true", help="hold nothing out")
+    variant = train.add_mutually_exclusive_group()
+    variant.add_argument("--final", action="store_true", help="hold nothing out")
+    variant.add_argument("--skip-bad-files", action="store_true", help="list files with bad JSON and train on the rest")
     train.add_argument("-c", type=float, default=1.0, help="inverse strength of the penalty")
 
     command("score", _score, "source", "model", "output")
-    for name, run, size in (("sample", _sample, jobs.DASHBOARD_SAMPLE_SIZE), ("check", _check, jobs.CHECK_SAMPLE_SIZE)):
+    command("score-lines", _score_lines, "source", "model", "output")
+    for name, run, size in (
+        ("detect", _detect, jobs.DASHBOARD_SAMPLE_SIZE),
+        ("sample", _sample, jobs.DASHBOARD_SAMPLE_SIZE),
+        ("check", _check, jobs.CHECK_SAMPLE_SIZE),
+    ):
         sampler = command(name, run, "source", "model")
         sampler.add_argument("--size", type=int, default=size)
         sampler.add_argument("--seed", type=int, default=DEFAULT_SEED)

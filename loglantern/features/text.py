@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.json_text import record_json
 from loglantern.functions.requests import is_suspicious
 from loglantern.plans.sizing import collect_bounded, spread
-from loglantern.schema import RECORD_FIELDS
+from loglantern.schema import RECORD_FIELDS, json_key
 from loglantern.sources.tables import read_table
 
 MAX_STOP_WORDS = 100_000
@@ -59,8 +59,14 @@ def text_fields(logs: DataFrame, excluded_fields: Sequence[str] = ()) -> list[st
 
 
 def with_text(logs: DataFrame, excluded_fields: Sequence[str] = ()) -> DataFrame:
-    """Add `text`: the record's non-null fields as a JSON object, so that keys become terms too."""
+    """Add `text`: the record's non-null fields as a JSON object, so that keys become terms too.
+
+    A raw record, which has its `members`, is written as it stands, with nulls and unknown keys.
+    """
     logs = spread(logs, "log_id") if "log_id" in logs.columns else logs
+    if "members" in logs.columns:
+        hidden = ["log_id", "label", *map(json_key, excluded_fields)]
+        return logs.withColumn("text", F.to_json(F.map_filter("members", lambda key, _: ~key.isin(hidden))))
     return logs.withColumn("text", record_json(text_fields(logs, excluded_fields)))
 
 

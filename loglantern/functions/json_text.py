@@ -57,7 +57,14 @@ def is_object(line: Column) -> Column:
     return parse_object(line, "struct<>").isNotNull()
 
 
-def last_value(members: Column, key: str) -> Column:
+def last_value(members: Column, key: str | Column) -> Column:
     """The value of a key in an object parsed as a map. Of a repeated key, the last one counts."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
     return F.get(F.map_values(members), F.size(members) - from_end)
+
+
+def without_repeated_keys(members: Column) -> Column:
+    """An object parsed as a map, with each key in its first place and with its last value."""
+    keys = F.array_distinct(F.map_keys(members))
+    rebuilt = F.map_from_arrays(keys, F.transform(keys, lambda key: last_value(members, key)))
+    return F.when(F.size(keys) < F.size(members), rebuilt).otherwise(members)

@@ -16,6 +16,21 @@ TEST_SHARE = 0.2
 _LOWEST_LOT = -(1 << 63)
 _LOT_COUNT = 1 << 64
 _MOST_BUCKET_BITS = 16
+COPIES_PER_STRETCH = 100_000
+
+
+def with_content_id(rows: DataFrame) -> DataFrame:
+    """Add `content_id`, a negative hash of the row and of its number among its copies, to draw lots by.
+
+    Copies are counted and then written out again, a flood of them in stretches that many tasks share.
+    """
+    counted, copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), F.col("_copies")
+    stretches = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_STRETCH))))
+    is_flood = F.col("_first") > 0
+    stretches = stretches.where(~is_flood).union(stretches.where(is_flood).repartition(*stretches.columns))
+    numbers = F.sequence("_first", F.least(copies, F.col("_first") + COPIES_PER_STRETCH) - 1)
+    content_id = F.xxhash64(F.to_json(F.struct(*rows.columns)), "_copy").bitwiseOR(_LOWEST_LOT)
+    return stretches.withColumn("_copy", F.explode(numbers)).select(*rows.columns, content_id.alias("content_id"))
 
 
 def _lot(key: str, seed: int) -> Column:

@@ -112,8 +112,14 @@ def report_from_lines(lines: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     Nothing in a line can fail the report: a malformed line is a record without fields, and a
     malformed time or number is null. An optional section is left out if no line has its key.
     """
-    line, members = F.col("line"), F.col("members")
+    line = F.col("line")
     parsed = with_column_once(lines.where(~is_blank(line)), "members", parse_object(line, "map<string,string>"))
+    return report_from_members(parsed, k)
+
+
+def report_from_members(parsed: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
+    """The dashboard over lines that were parsed into a map of `members`, which is null for a malformed one."""
+    members = F.col("members")
     has_key = {
         f"has_{section}": F.map_contains_key(members, json_key(SECTION_FIELDS[section]))
         for section in OPTIONAL_SECTIONS

@@ -1,12 +1,13 @@
 """Logs as JSON Lines: one object per request, with null fields left out."""
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
-from loglantern.functions.json_text import is_blank, parse_object
+from loglantern.functions.json_text import is_blank, is_object, parse_object
 from loglantern.functions.times import parse_time
+from loglantern.operators.sampling import with_content_id
 from loglantern.plans.barriers import with_column_once
 from loglantern.plans.scratch import scratch_path, write_measured
 from loglantern.schema import LOG_TYPES, RECORD_FIELDS, TIMESTAMP_FORMAT, ddl, json_key
@@ -49,7 +50,16 @@ def read_logs_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not files.exists(spark, folder):
         raise InputError(f"Cannot read {folder}: it does not exist.")
-    return spark.read.json(folder)
+    try:
+        logs = spark.read.json(folder)
+    except AnalysisException as error:
+        raise InputError(f"Cannot infer the fields of {folder}: {error.getMessage()}") from error
+    if logs.columns == ["_corrupt_record"]:
+        # Spark refuses to read JSON for this column alone.
+        line = F.col("line")
+        malformed = F.when(~is_object(line), line).alias("_corrupt_record")
+        return read_lines(spark, folder).where(~is_blank(line)).select(malformed)
+    return logs
 
 
 def as_log_columns(inferred: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def open_logs(spark: SparkSession, source: str) -> DataFrame:
     """Typed logs with a `log_id`, from a Parquet table or from JSON Lines files.
 
     JSON is read strictly and only once, into a scratch table; fields that no record has are left
-    out. Unless every record brings a `log_id`, records are numbered in file order.
+    out. A record without a `log_id` gets one from its content, whatever the order and the files.
     """
     logs = spark.read.parquet(source) if files.holds_parquet(spark, source) else None
     if logs is not None and "log_id" in logs.columns:
@@ -91,10 +101,11 @@ def open_logs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _store_numbered(logs: DataFrame) -> DataFrame:
+    fields = [name for name in RECORD_FIELDS if name in logs.columns]
+    given = F.col("log_id") if "log_id" in logs.columns else F.lit(None).cast("bigint")
     stored, filled = write_measured(
-        logs.withColumn("_position", F.monotonically_increasing_id()),
+        with_content_id(logs.select(given.alias("log_id"), *fields)),
         scratch_path(logs.sparkSession, "logs"),
-        **{name: F.count(name) for name in LOG_TYPES if name in logs.columns},
+        **{name: F.count(name) for name in fields},
     )
-    number = "log_id" if filled.get("log_id") == filled["rows"] else "_position"
-    return stored.select(F.col(number).alias("log_id"), *[name for name in RECORD_FIELDS if filled.get(name)])
+    return stored.select(F.coalesce("log_id", "content_id").alias("log_id"), *filter(filled.get, fields))

@@ -33,6 +33,9 @@ UNSTATED_QUERIES = {
     "train_log_classifier",
     "train_reload_and_score",
     "train_without_leaks",
+    "train_from_uploads",
+    "score_raw_lines",
+    "dashboard_with_detection",
     "train_classifier",
     "classifier_weights",
     "tune_regularisation",
