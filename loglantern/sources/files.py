@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -41,6 +41,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, in place of its earlier contents."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a short file; nothing if it is missing, and perhaps only a part if it is being written."""
+    file_system, location = _locate(spark, path)
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError:
+        return ""
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in a folder; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

@@ -1,10 +1,14 @@
 """Upserts and deletes on plain Parquet, for jobs that keep a table current."""
 
+import json
 import re
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +17,9 @@ from loglantern.operators.skew import join_lookup
 from loglantern.sources import files
 
 _COMPLETE = "_COMPLETE"
+# Parquet statistics serve filters on dates, but not those on zone-free times.
+_DATES = ("_since", "_until")
+_MANIFEST = "_MANIFEST"
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(\d+)")
 
 
@@ -39,8 +46,12 @@ class KeyedTable:
     Every `fold_every` folders are folded into one without the replaced rows, and so are those in
     turn, which keeps both the folders to read and the rewrites of a row logarithmic in number.
 
+    A manifest names the few folders that still matter, so finding them does not slow down with the
+    table's age. It is only a shortcut: where it is missing or torn, the folders are listed.
+
     Without a `key`, versions only ever add rows. Where one key may have very many rows, `row_id` names
-    a column that tells them apart.
+    a column that tells them apart. `period` names the columns with a row's first and last time, so that
+    a read can skip other dates; a row must then cover the period of any that it replaces.
     """
 
     spark: SparkSession
@@ -49,15 +60,16 @@ class KeyedTable:
     key: tuple[str, ...] = ()
     row_id: str | None = None
     fold_every: int = 16
+    period: tuple[str, str] | None = None
 
     def next_version(self) -> int:
         """The number after that of the latest complete version."""
         newest_first = sorted(self._folders(), key=lambda folder: -folder.last)
         return next((folder.last + 1 for folder in newest_first if self._is_complete(folder)), 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, as they are now or as they were before a version."""
-        return _visible(self._latest_changes(self._live(self.next_version() if before is None else before)))
+    def read(self, before: int | None = None, dates: Sequence[date] | None = None) -> DataFrame:
+        """The table's rows, now or as they were before a version; all, or those whose period touches `dates`."""
+        return _visible(self._latest_changes(self._live(self.next_version() if before is None else before), dates))
 
     def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Delete what is stored under the keys in `rows` and in `delete`, then store `rows`.
@@ -69,18 +81,28 @@ class KeyedTable:
         self._fold_before(version)
         changes = rows.select(*StructType.fromDDL(self.schema).names, F.lit(False).alias("_deleted"))
         if delete is not None:
-            deletes = delete.select(*self.key, F.lit(True).alias("_deleted"))
+            deletes = delete.select(*dict.fromkeys(self.key + (self.period or ())), F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
+        if self.period:
+            changes = changes.withColumns({name: F.col(time).cast("date") for name, time in zip(_DATES, self.period)})
         written = self._write(version, version, changes.withColumn("_version", F.lit(version).cast("bigint")))
         return _visible(self._scan([written]))
 
     def expired_folders(self) -> list[str]:
         """Folders that neither readers nor a repeated last version need; retention may drop them."""
         latest = self.next_version() - 1
-        settled = {folder for folder in self._folders() if folder.last < latest}
+        settled = {folder for folder in self._listed() if folder.last < latest}
         return [f"{self.path}/{folder.name}" for folder in sorted(settled - set(self._live(latest)))]
 
-    def _folders(self) -> list[_Folder]:
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """At least the folders that the table needs, now or as it was before a version."""
+        with suppress(json.JSONDecodeError):
+            manifest = json.loads(files.read_note(self.spark, f"{self.path}/{_MANIFEST}"))
+            if before is None or before >= manifest["since"]:
+                return [_Folder(*folder) for folder in manifest["folders"]]
+        return self._listed()
+
+    def _listed(self) -> list[_Folder]:
         matches = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
         return [_Folder(*map(int, match.groups())) for match in matches if match]
 
@@ -90,22 +112,23 @@ class KeyedTable:
     def _live(self, before: int) -> list[_Folder]:
         """The fewest complete folders that hold the versions before one, oldest first."""
         live = []
-        for folder in sorted(self._folders(), key=lambda one: (one.first, -one.last, -one.attempt)):
+        for folder in sorted(self._folders(before), key=lambda one: (one.first, -one.last, -one.attempt)):
             if folder.last < before and (not live or folder.first > live[-1].last) and self._is_complete(folder):
                 live.append(folder)
         return live
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
-        return reader.parquet(*[f"{self.path}/{folder.name}" for folder in folders])
+    def _scan(self, folders: list[_Folder], dates: Sequence[date] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint, _since date, _until date")
+        changes = reader.parquet(*[f"{self.path}/{folder.name}" for folder in folders])
+        return changes if dates is None else changes.where(F.col("_since").isNull() | _touches(dates))
 
-    def _latest_changes(self, folders: list[_Folder]) -> DataFrame:
-        changes = self._scan(folders)
+    def _latest_changes(self, folders: list[_Folder], dates: Sequence[date] | None = None) -> DataFrame:
+        changes = self._scan(folders, dates)
         if not self.key or len(folders) < 2:
             return changes
         # Structs are equal where their fields are, null or not.
         key = F.struct(*self.key).alias("_key")
-        latest = self._scan(folders[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
+        latest = self._scan(folders[1:], dates).groupBy(key).agg(F.max("_version").alias("_latest"))
         if self.row_id:
             dated = join_lookup(changes.select("*", key), latest, ["_key"], salt_from=self.row_id, how="left")
         else:
@@ -123,12 +146,22 @@ class KeyedTable:
             self._write(first, version - 1, changes if first else changes.where(~F.col("_deleted")))
 
     def _write(self, first: int, last: int, changes: DataFrame) -> _Folder:
-        attempts = [folder.attempt for folder in self._folders() if folder[:2] == (first, last)]
+        known, since = self._folders(), max(self.next_version() - 1, 0)
+        attempts = [folder.attempt for folder in known if folder[:2] == (first, last)]
         folder = _Folder(first, last, max(attempts, default=-1) + 1)
-        changes.write.parquet(f"{self.path}/{folder.name}")
+        needed = {*self._live(since), *[one for one in known if one.last >= since - 1], folder}
+        manifest = json.dumps({"since": since, "folders": sorted(needed)})
+        files.write_note(self.spark, f"{self.path}/{_MANIFEST}", manifest)
+        (changes.sortWithinPartitions(*_DATES) if self.period else changes).write.parquet(f"{self.path}/{folder.name}")
         files.create_marker(self.spark, f"{self.path}/{folder.name}/{_COMPLETE}")
         return folder
 
 
+def _touches(dates: Sequence[date]) -> Column:
+    if len(dates) > 1:
+        return _touches(dates[::2]) | _touches(dates[1::2])
+    return (F.col("_since") <= dates[0]) & (F.col("_until") >= dates[0]) if dates else F.lit(False)
+
+
 def _visible(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("_deleted")).drop("_deleted", "_version")
+    return changes.where(~F.col("_deleted")).drop("_deleted", "_version", *_DATES)

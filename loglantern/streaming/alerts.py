@@ -1,6 +1,6 @@
 """Alerts raised as requests arrive."""
 
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ from loglantern.security.watchlist import first_listings
 from loglantern.sources.keyed_table import KeyedTable
 from loglantern.sources.tables import read_output
 from loglantern.streaming.job import LiveJob, UpdatingJob
-from loglantern.streaming.reach import within_reach
+from loglantern.streaming.reach import dates_in_reach, within_reach
+
+_MOMENT = ("logged_at", "logged_at")
 
 
 class ScoringAlerts(LiveJob):
@@ -70,7 +72,7 @@ class LoginTakeovers(UpdatingJob):
         super().__init__(spark, folder)
         self.routes = routes
         attempt = "log_id bigint, user_name string, ip_address string, logged_at timestamp_ntz"
-        self.attempts = KeyedTable(spark, f"{folder}/attempts", f"{attempt}, failed int")
+        self.attempts = KeyedTable(spark, f"{folder}/attempts", f"{attempt}, failed int", period=_MOMENT)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", f"{attempt}, failures bigint", ("log_id",))
 
     def changes(self, source: DataFrame) -> DataFrame:
@@ -81,7 +83,11 @@ class LoginTakeovers(UpdatingJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         arrived = self.attempts.upsert(batch, changes)
-        near = partial(within_reach, self.attempts.read(), arrived, "user_name", "logged_at", "logged_at")
+
+        def near(reach: timedelta) -> DataFrame:
+            stored = self.attempts.read(dates=dates_in_reach(arrived, *_MOMENT, reach))
+            return within_reach(stored, arrived, "user_name", *_MOMENT, reach)
+
         # Judging the successes within one span of the batch takes the failures within two.
         evidence = near(2 * BRUTE_FORCE_SPAN)
         successes = near(BRUTE_FORCE_SPAN).where(F.col("failed") == 0)

@@ -1,6 +1,6 @@
 """Finding the stored rows that a batch can affect."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from loglantern.operators.skew import join_lookup
 
 
-def within_reach(stored: DataFrame, arrived: DataFrame, key: str, start: str, end: str, reach: timedelta) -> DataFrame:
-    """The stored rows that lie at most `reach` outside the time that their key's arrived rows cover.
+def dates_in_reach(arrived: DataFrame, start: str, end: str, reach: timedelta) -> list[date]:
+    """The dates within `reach` of an arrived row. A late row brings its own date, but not those in between."""
+    dates = F.sequence((F.col(start) - F.lit(reach)).cast("date"), (F.col(end) + F.lit(reach)).cast("date"))
+    days = arrived.select(F.explode(dates).alias("day")).where(F.year("day").between(date.min.year, date.max.year))
+    return [row.day for row in days.distinct().collect()]
+
 
-    The batch's overall time range goes to the scan as well, which then skips older files by their
-    statistics.
-    """
+def within_reach(stored: DataFrame, arrived: DataFrame, key: str, start: str, end: str, reach: timedelta) -> DataFrame:
+    """The stored rows that lie at most `reach` outside the time that their key's arrived rows cover."""
     earliest, latest = F.min(start) - F.lit(reach), F.max(end) + F.lit(reach)
     covered = arrived.groupBy(key).agg(earliest.alias("_from"), latest.alias("_to"))
-    recent = stored.where(F.col(end) >= arrived.agg(earliest).scalar()).withColumn("_row", F.xxhash64(*stored.columns))
+    rows = stored.withColumn("_row", F.xxhash64(*stored.columns))
     near = (F.col(end) >= F.col("_from")) & (F.col(start) <= F.col("_to"))
-    return join_lookup(recent, covered, [key], salt_from="_row").where(near).select(*stored.columns)
+    return join_lookup(rows, covered, [key], salt_from="_row").where(near).select(*stored.columns)

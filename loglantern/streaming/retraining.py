@@ -14,23 +14,20 @@ from loglantern.sources.keyed_table import KeyedTable
 from loglantern.sources.tables import local_table
 from loglantern.streaming.job import UpdatingJob
 
-RETRAIN_GROWTH = 1.5
-
 
 class ModelRefresh(UpdatingJob):
     """Scores each batch with the newest model and only then learns from it, so no score has seen its label.
 
-    Version 0 is the `deployed` model. A new version is fitted to all labelled requests whenever they
-    have grown by the factor `growth`, which keeps the work of all refits within a fixed multiple of
-    the last. The fit runs beside the stream, which goes on scoring with the old version until the new
-    one is saved under `models` and entered in `releases`. A fit that a stop cut short is due again
-    with the next batch.
+    Version 0 is the `deployed` model. A new version is fitted to all labelled requests, starting from the
+    version before it, whenever there are new ones and no fit is running. The fit runs beside the stream,
+    which goes on scoring with the old version until the new one is saved under `models` and entered in
+    `releases`. What arrives meanwhile is learned by one further fit, and a fit that a stop cut short is
+    due again with the next batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, deployed: LinearModel, growth: float = RETRAIN_GROWTH):
+    def __init__(self, spark: SparkSession, folder: str, deployed: LinearModel):
         super().__init__(spark, folder)
         self.deployed = deployed
-        self.growth = growth
         self.requests = KeyedTable(spark, f"{folder}/requests", TABLE_SCHEMAS["request_logs"])
         self.releases = KeyedTable(spark, f"{folder}/releases", "model_version int, trained_on bigint")
         self.predictions = KeyedTable(
@@ -40,6 +37,7 @@ class ModelRefresh(UpdatingJob):
         )
         self._trainer = ThreadPoolExecutor(max_workers=1)
         self._refit: Future | None = None
+        self._last_batch = -1
 
     def model_folder(self, version: int) -> str:
         """Where a retrained version is saved."""
@@ -51,16 +49,19 @@ class ModelRefresh(UpdatingJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         arrived = self.requests.upsert(batch, changes)
         version, trained_on = self._newest_release(before=batch)
-        model = load_model(self.spark, self.model_folder(version)) if version else self.deployed
+        model = self._model(version)
         stamps = {
             "model_version": F.lit(version),
             "trained_on": F.lit(trained_on).cast("bigint"),
             "prediction": F.col("flagged").cast("int"),
         }
         self.predictions.upsert(batch, score_logs(arrived, model).withColumns(stamps))
-        if self._refit is None or self._refit.done():
+        self._last_batch = batch
+        if self._refit is not None and self._refit.done():
             self.await_refit()
-            self._refit = self._trainer.submit(self._retrain_if_due, batch)
+        # A fit that is still waiting for its turn will see this batch too.
+        if self._refit is None or self._refit.running() or self._refit.done():
+            self._refit = self._trainer.submit(self._retrain_if_due)
 
     def read(self) -> DataFrame:
         return self.predictions.read()
@@ -79,11 +80,16 @@ class ModelRefresh(UpdatingJob):
     def _newest_release(self, before: int | None = None) -> tuple[int, int]:
         return self.releases.read(before).orderBy(F.desc("model_version")).first() or (0, 0)
 
-    def _retrain_if_due(self, batch: int) -> None:
+    def _model(self, version: int) -> LinearModel:
+        return load_model(self.spark, self.model_folder(version)) if version else self.deployed
+
+    def _retrain_if_due(self) -> None:
+        batch = self._last_batch
         version, trained_on = self._newest_release()
         labelled = self.requests.read(batch + 1).where(F.col("label").isNotNull())
         records, suspicious = labelled.agg(record_count(), suspicious_count()).first()
-        if 0 < suspicious < records and records > trained_on * self.growth:
-            model = fit_logs(labelled, self.deployed.vocabulary.settings)
+        if 0 < suspicious < records and records > trained_on:
+            start = self._model(version) if version else None
+            model = fit_logs(labelled, self.deployed.vocabulary.settings, start=start)
             save_model(self.spark, model, self.model_folder(version + 1))
             self.releases.upsert(batch, local_table(self.spark, [(version + 1, records)], self.releases.schema))

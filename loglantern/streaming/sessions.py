@@ -8,7 +8,9 @@ from loglantern.operators.sessions import SESSION_GAP, activity_spans, with_sess
 from loglantern.plans.scratch import materialized
 from loglantern.sources.keyed_table import KeyedTable
 from loglantern.streaming.job import UpdatingJob
-from loglantern.streaming.reach import within_reach
+from loglantern.streaming.reach import dates_in_reach, within_reach
+
+_PERIOD = ("started_at", "ended_at")
 
 
 class UserSessions(UpdatingJob):
@@ -24,7 +26,7 @@ class UserSessions(UpdatingJob):
             "user_name string, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "records bigint, errors bigint, suspicious bigint"
         )
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ("user_name", "started_at"))
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", schema, ("user_name", "started_at"), period=_PERIOD)
 
     def changes(self, source: DataFrame) -> DataFrame:
         return source.select("user_name", "logged_at", "status_code", "label")
@@ -32,8 +34,8 @@ class UserSessions(UpdatingJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         spans = activity_spans(changes, "user_name", SESSION_GAP, record_count(), error_count(), suspicious_count())
         with materialized(spans.drop("slot"), "user-spans") as arrived:
-            stored = self.sessions.read(batch)
-            reopened = within_reach(stored, arrived, "user_name", "started_at", "ended_at", SESSION_GAP)
+            stored = self.sessions.read(batch, dates_in_reach(arrived, *_PERIOD, SESSION_GAP))
+            reopened = within_reach(stored, arrived, "user_name", *_PERIOD, SESSION_GAP)
             merged = (
                 with_session_start(arrived.unionByName(reopened), "user_name", SESSION_GAP)
                 .groupBy("user_name", F.col("session_start").alias("started_at"))

@@ -1,7 +1,7 @@
 """JSON Lines in and out, and the keyed table."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -109,7 +109,7 @@ def test_keyed_table_follows_upserts_and_deletes_through_folds(spark, tmp_path):
         table.upsert(version, local_table(spark, rows.items(), table.schema), gone)
         assert_same_rows(tuples(table.read()), list(expected.items()))
         assert_same_rows(tuples(table.read(version)), before)
-    needed = sorted(path.name for path in tmp_path.iterdir() if str(path) not in table.expired_folders())
+    needed = sorted(path.name for path in tmp_path.glob("[0-9]*") if str(path) not in table.expired_folders())
     assert [tuple(map(int, name.split("-")[:2])) for name in needed] == [(0, 3), (4, 5), (6, 6)]
 
 
@@ -128,3 +128,19 @@ def test_keyed_table_takes_the_last_complete_attempt_and_refuses_an_old_version(
     assert (table.next_version(), sorted(tuples(table.read()))) == (2, [("second attempt",), ("settled",)])
     with pytest.raises(InputError, match="already past"):
         add(0, "too late")
+
+
+def test_keyed_table_lists_no_old_folders_and_scans_no_other_dates(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "at timestamp_ntz", fold_every=3, period=("at", "at"))
+    for version in range(8):
+        table.upsert(version, local_table(spark, [(datetime(2025, 3, version + 1),)] * 10, table.schema))
+        monkeypatch.setattr("loglantern.sources.files.names_in", lambda *_: pytest.fail("The table was listed."))
+    assert len(json.loads((tmp_path / "_MANIFEST").read_text())["folders"]) <= 5
+    recent = table.read(dates=[date(2025, 3, 8), date(2025, 3, 20)])
+    assert len(recent.collect()) == 10
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10
+
+    monkeypatch.undo()
+    (tmp_path / "_MANIFEST").write_text('{"since": 6, "fol')
+    assert table.read().count() == 80

@@ -135,9 +135,9 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, awkward_dir, tmp_pat
 def test_scoring_goes_on_during_a_refit_and_then_switches(spark, awkward_dir, tmp_path, monkeypatch):
     may_finish = threading.Event()
 
-    def slow_fit(logs, settings):
+    def slow_fit(logs, settings, start):
         assert may_finish.wait(120)
-        return fit_logs(logs, settings)
+        return fit_logs(logs, settings, start=start)
 
     monkeypatch.setattr("loglantern.streaming.retraining.fit_logs", slow_fit)
     rows = table_rows(awkward_dir, "request_logs")
@@ -161,7 +161,7 @@ def test_scoring_goes_on_during_a_refit_and_then_switches(spark, awkward_dir, tm
     finally:
         query.stop()
     job.await_refit()
-    assert dict(tuples(job.read().groupBy("model_version").count())) == {0: 550, 1: 50}
+    assert dict(tuples(job.read().groupBy("model_version").count())) == {0: 550, 2: 50}
 
 
 def test_each_batch_is_scored_by_the_model_of_the_batches_before_it(spark, sample_dir, tmp_path):
@@ -180,7 +180,7 @@ def test_each_batch_is_scored_by_the_model_of_the_batches_before_it(spark, sampl
         scored = result.where(f"model_version = {version} AND trained_on = {labelled}")
         assert dict(tuples(scored.select("log_id", "probability"))) == dict(tuples(expected))
         labelled += sum(row["label"] is not None for row in delivery)
-    assert new_job().releases.read().count() == 2
+    assert max(tuples(new_job().releases.read())) == (3, labelled)
 
 
 def test_a_single_batch_is_scored_by_the_deployed_model(spark, awkward_dir):
