@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
 from loglantern.functions.json_text import is_blank, parse_object
-from loglantern.functions.times import parse_time
+from loglantern.functions.times import log_date, parse_time
 from loglantern.plans.barriers import with_column_once
-from loglantern.plans.scratch import materialized
+from loglantern.plans.sizing import spread
 from loglantern.schema import RECORD_FIELDS, RECORD_TYPES, TABLE_SCHEMAS, ddl, json_key
 from loglantern.sources import files
 from loglantern.sources.tables import read_output
 
 LOADED = "loaded"
 
+# A file of the typed table holds one date's records out of about a million consecutive line ids.
+_FILE_ID_BITS = 20
+
 _ORIGIN_TYPES = {"line_id": "bigint", "upload_id": "bigint"}
 _LOADED_TYPES = _ORIGIN_TYPES | RECORD_TYPES
 _QUARANTINE_TYPES = _ORIGIN_TYPES | {"line_no": "bigint", "line": "string", "verdict": "string"}
@@ -71,6 +74,12 @@ def loaded_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") == LOADED).select(*_LOADED_TYPES)
 
 
+def dated_records(checked: DataFrame) -> DataFrame:
+    """Each typed record once, with its `log_date`. One shuffle both drops copies and gathers the rows of a file."""
+    records = loaded_records(checked).select("*", log_date(), F.shiftright("line_id", _FILE_ID_BITS).alias("_stretch"))
+    return records.repartition("log_date", "_stretch").distinct().drop("_stretch")
+
+
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that were not loaded, with their raw text and verdict."""
     return checked.where(F.col("verdict") != LOADED).select(*_QUARANTINE_TYPES)
@@ -87,14 +96,16 @@ def ingest_lines(spark: SparkSession, source: str, table: str, quarantine: str)
     """Add the lines of a Parquet source to the typed table and the quarantine; return all stored.
 
     Lines that either place already holds are passed over. So a run can be repeated, whether or not
-    it finished, and a later source may overlap an earlier one.
+    it finished, and a later source may overlap an earlier one. The table is partitioned by date.
     """
     if not files.holds_parquet(spark, source):
         raise InputError(f"{source} is not a Parquet table of numbered lines.")
-    lines = spark.read.schema(TABLE_SCHEMAS["log_lines"]).parquet(source).dropDuplicates(["line_id"])
+    lines = spread(spark.read.schema(TABLE_SCHEMAS["log_lines"]).parquet(source))
     if files.exists(spark, table) or files.exists(spark, quarantine):
-        lines = lines.join(stored_lines(spark, table, quarantine), "line_id", "left_anti")
-    with materialized(for_storage(check_lines(lines)), "checked-lines") as checked:
-        loaded_records(checked).write.mode("append").parquet(table)
-        quarantined_lines(checked).write.mode("append").parquet(quarantine)
+        ids = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        stored = stored_lines(spark, table, quarantine).where(F.col("line_id").between(*map(F.lit, ids)))
+        lines = lines.join(stored, "line_id", "left_anti")
+    checked = check_lines(lines)
+    dated_records(checked).write.partitionBy("log_date").mode("append").parquet(table)
+    quarantined_lines(checked).distinct().write.mode("append").parquet(quarantine)
     return stored_lines(spark, table, quarantine)

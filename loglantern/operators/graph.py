@@ -6,6 +6,7 @@ combined before the shuffle like any other key.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from itertools import count
 
 import numpy as np
@@ -13,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.operators.skew import join_lookup
+from loglantern.operators import skew
 from loglantern.plans.scratch import materialize, materialized, scratch_folder, scratch_path, write_measured, write_new
+from loglantern.plans.sizing import is_small
 
 # A hub takes its lowest neighbour's name in one step and, if ranks stay, absorbs the rest in the next.
 _STEPS_PER_RANKING = 4
@@ -67,7 +69,7 @@ def _renamed(pairs: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in one of two columns by their `component` in `names`, where they have one."""
     (other,) = set(pairs.columns) - {column}
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    joined = join_lookup(pairs, lookup, [column], salt_from=other, how="left")
+    joined = skew.join_lookup(pairs, lookup, [column], salt_from=other, how="left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*pairs.columns)
 
 
@@ -100,8 +102,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components, "components")
 
 
-def _next_level(edges: DataFrame, level: DataFrame, level_before: DataFrame) -> DataFrame:
-    steps = join_lookup(_both_ways(edges), level, ["node"], salt_from="neighbour")
+class _Neighbours:
+    """Stored edges that are joined with one level after another.
+
+    Small levels are broadcast. For the first large one, hubs are found and the edges are salted, sorted by
+    node and cached that way, so later levels neither count nor shuffle them again.
+    """
+
+    def __init__(self, edges: DataFrame):
+        self.edges = _both_ways(edges)
+        self.hubs = self.arranged = None
+
+    def of(self, level: DataFrame) -> DataFrame:
+        if is_small(level):
+            return self.edges.join(F.broadcast(level), "node")
+        if self.arranged is None:
+            self.hubs = skew.hot_keys(self.edges, ["node"], skew.HOT_KEY_ROWS)
+            edges = self._salted(self.edges, "neighbour")
+            partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self.arranged = edges.repartition(partitions, *self._keys()).sortWithinPartitions(*self._keys()).persist()
+        return self.arranged.join(self._salted(level), self._keys())
+
+    def close(self) -> None:
+        if self.arranged is not None:
+            self.arranged.unpersist()
+
+    def _keys(self) -> list[str]:
+        return ["node"] if self.hubs is None else ["node", "_salt"]
+
+    def _salted(self, rows: DataFrame, salt_from: str | None = None) -> DataFrame:
+        return rows if self.hubs is None else skew.salted(rows, self.hubs, ["node"], salt_from)
+
+
+def _next_level(steps: DataFrame, level: DataFrame, level_before: DataFrame) -> DataFrame:
     visited = level.unionByName(level_before).select("node", F.lit(True).alias("visited"))
     return (
         steps.select(F.col("neighbour").alias("node"), "origin")
@@ -123,10 +156,10 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     folder = scratch_path(edges.sparkSession, "levels")
     reached = origins.select("node", "origin")
     level_before = reached.limit(0)
-    with materialized(edges, "edges") as stored_edges:
+    with materialized(edges, "edges") as stored_edges, closing(_Neighbours(stored_edges)) as neighbours:
         for hops in count():
             level, seen = write_measured(reached, f"{folder}/hops={hops}")
             if not seen["rows"]:
                 break
-            reached, level_before = _next_level(stored_edges, level, level_before), level
+            reached, level_before = _next_level(neighbours.of(level), level, level_before), level
     return edges.sparkSession.read.schema(level.withColumn("hops", F.lit(0)).schema).parquet(folder)

@@ -29,6 +29,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS)
     return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema)) if found.num_rows else None
 
 
+def salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt_from: str | None = None) -> DataFrame:
+    """Add `_salt`, a piece of the row's key: the one that `salt_from` hashes to or, without it, each in turn."""
+    hot = hot.select(*[F.col(key).alias(f"_hot_{key}") for key in keys], "_pieces")
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salt = F.pmod(F.xxhash64(salt_from), pieces) if salt_from else F.explode(F.sequence(F.lit(0), pieces - 1))
+    return rows.join(hot, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -48,11 +57,4 @@ def join_lookup(
     hot = hot_keys(rows if counted is None else counted, keys, HOT_KEY_ROWS)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-
-    hot = hot.select(*[F.col(key).alias(f"_hot_{key}") for key in keys], "_pieces")
-    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, F.pmod(F.xxhash64(salt_from), pieces).alias("_salt"))
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_piece.alias("_salt"))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted(rows, hot, keys, salt_from).join(salted(lookup, hot, keys), [*keys, "_salt"], how).drop("_salt")

@@ -11,11 +11,20 @@ from loglantern.functions.json_text import is_object
 from loglantern.ingest import sql
 from loglantern.ingest.daily_counts import DailyCounts
 from loglantern.ingest.discovery import infer_schema
-from loglantern.ingest.lines import check_lines, ingest_lines
+from loglantern.ingest.lines import check_lines, dated_records, ingest_lines
 from loglantern.ingest.uploads import LineStore
 from loglantern.sources import files
 from loglantern.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, assert_same_rows, frame, line_frame, table_rows, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    line_frame,
+    physical_plan,
+    table_rows,
+    tuples,
+    write_tables,
+)
 
 # Made up for the test, most of them broken on purpose.
 VERDICTS = {
@@ -131,6 +140,9 @@ def test_ingest_stores_each_line_once_over_overlapping_and_repeated_runs(spark,
     for _ in range(2):
         stored = ingest_lines(spark, table_path(awkward_dir, "log_lines"), table, quarantine)
     assert_matches_sql(stored, awkward_dir, sql.INGEST_LOG_LINES)
+    assert (tmp_path / "logs" / "log_date=2025-03-09").is_dir()
+    plan = physical_plan(dated_records(check_lines(read_table(spark, awkward_dir, "log_lines"))))
+    assert "Sort" not in plan and plan.count("Exchange") == 1
     kept = tuples(spark.read.parquet(quarantine).select("line_id", "line"))
     assert kept and set(kept) <= {(row["line_id"], row["line"]) for row in lines}
 

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -10,9 +11,11 @@ from loglantern.catalog import all_queries
 from loglantern.classifier.model import deployed_model
 from loglantern.classifier.scoring import score_logs
 from loglantern.errors import InputError
+from loglantern.operators.graph import nearest_origins
+from loglantern.operators.skew import hot_keys
 from loglantern.plans.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_root
 from loglantern.plans.sizing import broadcast_if_small, collect_bounded, spread
-from loglantern.sources.tables import request_logs
+from loglantern.sources.tables import local_table, request_logs
 from tests.support import physical_plan
 
 
@@ -91,3 +94,11 @@ def test_a_local_session_without_a_shared_folder_gets_its_own():
     folders = [None]
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     assert Path(scratch_root(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
+def test_a_search_over_large_levels_counts_hubs_once(spark, as_if_huge):
+    edges = local_table(spark, [(0, 1), (1, 2), (1, 3), (1, 4), (4, 5)], "a int, b int")
+    with patch("loglantern.operators.skew.hot_keys", wraps=hot_keys) as counting:
+        reached = nearest_origins(edges, local_table(spark, [(0, 0)], "node int, origin int"))
+    assert dict(reached.select("node", "hops").collect()) == {0: 0, 1: 1, 2: 2, 3: 2, 4: 2, 5: 3}
+    assert counting.call_count == 1
