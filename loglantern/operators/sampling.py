@@ -26,8 +26,7 @@ def with_content_id(rows: DataFrame) -> DataFrame:
     """
     counted, copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), F.col("_copies")
     stretches = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_STRETCH))))
-    is_flood = F.col("_first") > 0
-    stretches = stretches.where(~is_flood).union(stretches.where(is_flood).repartition(*stretches.columns))
+    stretches = stretches.repartition(*stretches.columns)
     numbers = F.sequence("_first", F.least(copies, F.col("_first") + COPIES_PER_STRETCH) - 1)
     content_id = F.xxhash64(F.to_json(F.struct(*rows.columns)), "_copy").bitwiseOR(_LOWEST_LOT)
     return stretches.withColumn("_copy", F.explode(numbers)).select(*rows.columns, content_id.alias("content_id"))
