@@ -1,6 +1,6 @@
 """Alerts raised as requests arrive."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from loglantern.classifier.model import LinearModel
 from loglantern.classifier.scoring import score_logs
 from loglantern.functions.measures import sums
 from loglantern.functions.requests import is_refused, is_served
+from loglantern.functions.times import DAY
 from loglantern.operators.skew import join_lookup
 from loglantern.operators.sliding import with_trailing_sums
 from loglantern.plans.scratch import materialized
@@ -84,13 +85,13 @@ class LoginTakeovers(UpdatingJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         arrived = self.attempts.upsert(batch, changes)
 
-        def near(reach: timedelta) -> DataFrame:
-            stored = self.attempts.read(dates=dates_in_reach(arrived, *_MOMENT, reach))
-            return within_reach(stored, arrived, "user_name", *_MOMENT, reach)
+        def near(reach: timedelta, dates: set[date]) -> DataFrame:
+            return within_reach(self.attempts.read(dates=sorted(dates)), arrived, "user_name", *_MOMENT, reach)
 
-        # Judging the successes within one span of the batch takes the failures within two.
-        evidence = near(2 * BRUTE_FORCE_SPAN)
-        successes = near(BRUTE_FORCE_SPAN).where(F.col("failed") == 0)
+        # Judging the successes within one span of the batch takes the failures within two, also before midnight.
+        touched = set(dates_in_reach(arrived, *_MOMENT, BRUTE_FORCE_SPAN))
+        evidence = near(2 * BRUTE_FORCE_SPAN, touched | {day - DAY for day in touched - {date.min}})
+        successes = near(BRUTE_FORCE_SPAN, touched).where(F.col("failed") == 0)
         with materialized(alarming_moments(evidence), "alarming-moments") as alarming:
             self.alerts.upsert(batch, join_lookup(successes, alarming, ["user_name", "logged_at"], salt_from="log_id"))
 

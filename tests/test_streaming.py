@@ -111,6 +111,14 @@ def test_late_failures_raise_and_update_an_alert_and_later_rows_leave_it_alone(s
     assert list(results) == [[], [(5, 5)], [(5, 6)], [(5, 6)]]
 
 
+def test_an_alert_keeps_its_failures_from_before_midnight_when_other_dates_arrive(spark, awkward_dir, tmp_path):
+    midnight, day = 43_200, 86_400
+    around_midnight = [*[(midnight - 60, "401")] * 2, *[(midnight, "401")] * 5, (midnight + 60, "200")]
+    deliveries = _logins(around_midnight, [(-5 * day, "200"), (day, "200")])
+    job = _takeovers(spark, str(tmp_path / "job"), awkward_dir)
+    assert list(_results_after_each(job, tmp_path, deliveries, "failures")) == [[(7,)], [(7,)]]
+
+
 def test_interrupted_ingest_stores_each_line_once(spark, awkward_dir, tmp_path):
     deliveries = _shuffled_thirds(awkward_dir, "log_lines")
     deliveries.append(deliveries[0])
