@@ -227,7 +227,8 @@ def test_three_hundred_patterns_are_learnt_saved_and_loaded(spark, tmp_path, mon
 
 
 def test_only_a_given_limit_stops_a_fit_short_and_a_warm_start_ends_at_the_same_minimum(spark, caplog):
-    logs = log_frame(spark, [{"endpoint": f"/a{n % 5}/b{n % 3}", "label": int(n % 5 == 0 or n == 7)} for n in range(60)])
+    records = [{"endpoint": f"/a{n % 5}/b{n % 3}", "label": int(n % 5 == 0 or n == 7)} for n in range(60)]
+    logs = log_frame(spark, records)
     exact = fit_logs(logs, TextSettings())
     assert "not converged" not in caplog.text
     short = fit_logs(logs, TextSettings(), max_iterations=2)
