@@ -16,6 +16,7 @@ _BUCKET_BITS = 8
 BUCKETS = 1 << _BUCKET_BITS
 _MANTISSA_BITS = 10
 _FRACTION_BITS = 53
+_SHINGLES_PER_PRODUCT = 1024
 
 
 class ShingleSets(NamedTuple):
@@ -32,6 +33,19 @@ class ShingleSets(NamedTuple):
         """The sets one by one."""
         return np.split(self.hashes, self.offsets[1:-1])
 
+    def overlaps(self) -> np.ndarray:
+        """The number of shingles that each set shares with each other one; the diagonal means nothing."""
+        _, shingles, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        shared = holders[shingles] > 1
+        rows, count = owners_of(self.offsets)[shared], len(self.offsets) - 1
+        parts, columns = np.divmod(np.cumsum(holders > 1)[shingles[shared]] - 1, _SHINGLES_PER_PRODUCT)
+        overlaps = np.zeros((count, count), np.int64)
+        for part in np.unique(parts):
+            holds = np.zeros((count, _SHINGLES_PER_PRODUCT), np.float32)
+            holds[rows[parts == part], columns[parts == part]] = 1
+            overlaps += (holds @ holds.T).astype(np.int64)
+        return overlaps
+
     def digest(self, half: int) -> np.ndarray:
         """Half 0 or 1 of a 128-bit digest of each set."""
         totals = np.zeros(len(self.hashes) + 1, np.uint64)

@@ -1,12 +1,12 @@
 """Groups of nearly equal texts, found with HyperMinHash and confirmed on their full shingle sets.
 
 1. Texts with the same set are tied to their lowest id, and only that one goes on.
-2. Sketches meet in bands. The members of a small band bucket are candidates of each other; those of a
-   crowded one are only compared with its lowest id, so a flood of near copies costs linear work.
+2. Sketches meet in bands. The members of a small band bucket are candidates of each other; those of
+   crowded ones are only compared with two of their lowest ids, so a flood of near copies costs linear work.
 3. Candidates whose estimated similarity is clearly too low go before any text is fetched. The rest are
    confirmed exactly, and the links are closed into groups.
 4. A crowded bucket that still spans several groups is settled exactly by prefix filtering (Xiao et al.,
-   2008), between different groups only. So crowding loses no link.
+   2008) and by comparing the remaining texts in tiles, which list no pairs. So crowding loses no link.
 """
 
 from collections.abc import Callable
@@ -16,13 +16,15 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
 from loglantern.llm import hyperminhash
 from loglantern.llm.frames import Batches, lowest_reachable, unpacked, whole_text
+from loglantern.llm.tiles import TILE, block_counts, in_tiles
 from loglantern.llm.words import in_slices
+from loglantern.operators.graph import lowest_connected
 from loglantern.operators.ranking import top_per_group
 from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize, scratch_folder, scratch_path, write_measured, write_new
@@ -32,6 +34,12 @@ _DIGEST = ["digest_high", "digest_low"]
 # A candidate is dismissed if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
+_TEXTS_PER_BLOCK = 512
+_SHINGLES_PER_BLOCK = 250_000
+# A cell's members are early (0) or late (1) outside its largest group, or early (2) or late (3) within it.
+# A new link has an early end and an end outside that group.
+_MEETS = [(0, 1, 2, 3), (0, 2), (0, 1), (0,)]
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -83,6 +91,12 @@ class _Similarity:
             columns = {name: values.repeat(sets.sizes()) for name, values in per_set.items()}
             yield pa.record_batch(columns | {"shingle": sets.hashes.view(np.int64)})
 
+    def connect(self, tile: pa.Table) -> pa.Table:
+        sets = hyperminhash.shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
+        linked = self.reaches(sets.overlaps(), sets.sizes()[:, None], sets.sizes()) & (sets.sizes() > 0)
+        nodes, lowest = lowest_connected(*(tile["node"].to_numpy()[ends] for ends in np.nonzero(np.triu(linked, 1))))
+        return pa.table({"a": lowest, "b": nodes})
+
     def reaches(self, shared, left_size, right_size):
         """Whether sets that share so many shingles are similar enough; exact, on arrays or on columns."""
         return shared * self.threshold.denominator >= (left_size + right_size - shared) * self.threshold.numerator
@@ -107,9 +121,10 @@ def _bucket_members(bands: DataFrame, store: Store) -> DataFrame:
 
 def _band_candidates(members: DataFrame, crowd: int) -> DataFrame:
     followers = members.where("node != leader")
-    with_leader = followers.select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    few = followers.where(F.col("members").between(3, crowd))
-    few = few.groupBy("bucket").agg(F.collect_set("node").alias("nodes"))
+    leaders = F.array(F.min("leader"), F.max_by("leader", "members")).alias("leaders")
+    crowded = followers.where(F.col("members") > crowd).groupBy("node").agg(leaders)
+    with_leader = crowded.select(F.explode("leaders").alias("a"), F.col("node").alias("b"))
+    few = members.where(F.col("members") <= crowd).groupBy("bucket").agg(F.collect_set("node").alias("nodes"))
     among_few = few.select(F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b"))
     return with_leader.union(among_few.where("a < b")).distinct()
 
@@ -119,18 +134,22 @@ def _with_group(rows: DataFrame, groups: DataFrame, salt_from: str) -> DataFrame
     return joined.withColumn("component_id", F.coalesce("component_id", "node"))
 
 
+def _spans_groups() -> Column:
+    return F.min("component_id") != F.max("component_id")
+
+
 def _unsettled(crowded: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
     """The nodes of those crowded buckets whose members are not all in one group."""
-    spans_groups = F.min("component_id") != F.max("component_id")
-    buckets = _with_group(crowded, groups, "bucket").groupBy("bucket").agg(spans_groups.alias("open")).where("open")
+    buckets = _with_group(crowded, groups, "bucket").groupBy("bucket").agg(_spans_groups().alias("open")).where("open")
     return store(join_lookup(crowded, store(buckets), ["bucket"], salt_from="node").select("node").distinct())
 
 
-def _prefix_candidates(texts: DataFrame, groups: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
-    """Pairs from different groups, among which is every such pair that is similar enough.
+def _cells(texts: DataFrame, groups: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
+    """`(cell, node, size, component_id, early)`, such that similar nodes of different groups share a cell.
 
-    Shingles are ordered from rare to common. At the first one that two sets share, each must have enough
-    `left` for the overlap that they need, so a passage that everybody quotes brings no pairs.
+    Shingles are ordered from rare to common. At the first one that two similar sets share, each has enough
+    `left` for their overlap, and the smaller is `early`: it has enough left to match a set of its own size.
+    So a passage that everybody quotes makes no cell. Shingles with the same lowest holder share one.
     """
     shingles = texts.mapInArrow(similarity.list_shingles, "node long, digest long, size long, shingle long")
     shared = store(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
@@ -140,30 +159,29 @@ def _prefix_candidates(texts: DataFrame, groups: DataFrame, similarity: _Similar
         join_lookup(shingles, shared, ["shingle"], salt_from="node")
         .select("shingle", "node", "size", F.row_number().over(common_first).cast("long").alias("left"))
         .where(similarity.reaches(left, size, left))
+        .withColumn("early", similarity.reaches(left, size, size))
     )
     prefixes = store(_with_group(prefixes, groups, "shingle"))
-
-    # Of two holders from different groups, one is outside the shingle's largest group.
-    per_group = prefixes.groupBy("shingle", "component_id").agg(F.count("*").alias("holders"))
-    contested = per_group.groupBy("shingle").agg(
-        F.max_by("component_id", "holders").alias("largest"), F.count("*").alias("groups")
-    )
-    entries = join_lookup(prefixes, store(contested.where("groups > 1")), ["shingle"], salt_from="node")
-
-    def in_roles(early_role: int) -> DataFrame:
-        """The smaller set of a pair holds the shingle early enough to match a set of its own size."""
-        roles = F.when(similarity.reaches(left, size, size), F.lit([0, 1])).otherwise(F.lit([1 - early_role]))
-        return entries.withColumn("role", F.explode(roles))
-
-    other = F.struct("node", "component_id", "size", "left").alias("other")
-    outsiders = store(in_roles(0).where("component_id != largest").select("shingle", "role", other))
-    return (
-        join_lookup(in_roles(1), outsiders, ["shingle", "role"], salt_from="node")
-        .where("component_id != other.component_id")
-        .where(similarity.reaches(F.least(left, "other.left"), size, F.col("other.size")))
-        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-        .distinct()
+    contested = (_spans_groups() & F.bool_or("early")).alias("contested")
+    cells = prefixes.groupBy("shingle").agg(F.min("node").alias("cell"), contested).where("contested")
+    members = join_lookup(prefixes, store(cells), ["shingle"], salt_from="node")
+    members = members.groupBy("cell", "node", "component_id")
+    return store(members.agg(F.max("size").alias("size"), F.bool_or("early").alias("early")))
+
+
+def _links_within(cells: DataFrame, texts: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
+    """Links that join the groups in each cell as all links would, at most one for each member of a tile."""
+    largest = cells.groupBy("cell", "component_id").count().groupBy("cell")
+    largest = store(largest.agg(F.max_by("component_id", "count").alias("largest")))
+    members = join_lookup(cells, largest, ["cell"], salt_from="node").select(
+        "cell",
+        "node",
+        (2 * (F.col("component_id") == F.col("largest")).cast("int") + (~F.col("early")).cast("int")).alias("kind"),
+        F.greatest(F.lit(1 / _TEXTS_PER_BLOCK), F.col("size") / _SHINGLES_PER_BLOCK).alias("load"),
     )
+    tiles = in_tiles(members, store(block_counts(members, _MEETS)), _MEETS, "node")
+    tiles = join_lookup(tiles, texts, ["node"], salt_from="cell", counted=cells)
+    return store(tiles.groupBy(*TILE).applyInArrow(lambda tile: similarity.connect(tile), "a long, b long").distinct())
 
 
 def near_duplicate_groups(
@@ -211,7 +229,7 @@ def near_duplicate_groups(
         unsettled = _unsettled(members.where(F.col("members") > crowd), groups, store)
         if not unsettled.isEmpty():
             open_texts = store(texts.join(broadcast_if_small(unsettled), "node", "left_semi").distinct())
-            more = confirmed(_prefix_candidates(open_texts, groups, similarity, store))
+            more = _links_within(_cells(open_texts, groups, similarity, store), open_texts, similarity, store)
             groups = groups if more.isEmpty() else lowest_reachable(more.union(groups))
 
         result = _with_group(rows.select("node", "size", "digest_low"), groups, "digest_low").select(

@@ -61,7 +61,8 @@ def test_short_texts_do_not_meet_in_their_empty_buckets():
 @pytest.mark.parametrize(
     ("percent", "crowd", "either_size"), [(85, 8, "broadcast"), (80, 2, "salted")], indirect=["either_size"]
 )
-def test_agrees_with_all_pairs_also_in_crowded_buckets(spark, either_size, percent, crowd):
+def test_agrees_with_all_pairs_also_in_crowded_buckets(spark, either_size, monkeypatch, percent, crowd):
+    monkeypatch.setattr("loglantern.llm.near_duplicates._TEXTS_PER_BLOCK", 16)
     rng = random.Random(percent)
     texts = [edited(prose(base, 160), rng.randint(0, 4), rng) for base in range(15) for _ in range(4)]
     texts += [edited(prose("template", 140), rng.randint(1, 3), rng) for _ in range(90)]
