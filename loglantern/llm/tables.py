@@ -12,9 +12,17 @@ COLUMNS = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 << 20
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, which may have more columns than those that it must have."""
+    """Read a table, which may have more columns than those that it must have.
+
+    Spark's usual Arrow batch of 10,000 rows is tens of megabytes of documents, held several times over by a
+    task. So a session that sets no limit on the bytes of a batch is given one.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
     table = spark.read.parquet(table_path(data_dir, name))
     if missing := [column for column in COLUMNS[name] if column not in table.columns]:
         raise InputError(f"The table {name} in {data_dir} lacks {', '.join(missing)}.")
