@@ -14,7 +14,7 @@ from loglantern.llm.frames import DOCUMENT_KEY, document_key, unpacked, with_fin
 from loglantern.operators.skew import join_lookup
 from loglantern.plans.barriers import with_column_once
 from loglantern.plans.scratch import materialize, scratch_folder, write_measured
-from loglantern.plans.sizing import is_small, spread
+from loglantern.plans.sizing import spread
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -29,11 +29,11 @@ _UNIT_SIGNS = "foot feet inch inches percent mm cm km ft mph mg kg oz lb lbs ml
 _UNITS = _UNIT_NOUNS + [f"{noun}s" for noun in _UNIT_NOUNS] + _UNIT_SIGNS
 
 # Japanese and Chinese are written without spaces, so each of their characters is a token.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{{Sc}}\p{{N}}{_UNSPACED}]"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 
-# Ahead of a join that needs a shuffle, windows are tested against a bitmap of this many 64-bit cells.
+# Before its tokens are copied or shuffled, a window is tested against a bitmap of this many 64-bit cells.
 _FILTER_CELLS = 1 << 20
 
 _ITEM = ["item_key", "item_id", "item_tokens"]
@@ -126,8 +126,7 @@ def benchmark_matches(
     with scratch_folder(docs.sparkSession, "benchmark") as folder:
         items = _item_windows(benchmark, window, shortest_item)
         items, seen = write_measured(items, f"{folder}/windows", widths=F.collect_set("width"))
-        windows = _document_windows(docs, sorted(seen["widths"] or [window]))
-        windows = windows if is_small(items) else _possibly_in(windows, items)
+        windows = _possibly_in(_document_windows(docs, sorted(seen["widths"] or [window])), items)
         found = F.slice("values", F.col("start") + 1, window).alias("found")
         windows = windows.select(*DOCUMENT_KEY, "start", "window", found)
 
