@@ -48,6 +48,13 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     return materialize(named.select("node", "component_id"), "groups")
 
 
+def commonest(counts: DataFrame, highest: int, size: int) -> pa.Table:
+    """The rows whose `count`, at most `highest`, reaches the lowest power of two that leaves `size` or fewer."""
+    floors = [1 << power for power in range(highest.bit_length() + 1)]
+    above = counts.agg(*[F.count_if(F.col("count") >= floor) for floor in floors]).first()
+    return counts.where(F.col("count") >= next(floor for floor, rows in zip(floors, above) if rows <= size)).toArrow()
+
+
 def summed_vector(frame: DataFrame, vectors: Callable[[Batches], Iterable[np.ndarray]], size: int) -> np.ndarray:
     """The sum of all vectors that a function yields over the partitions of a frame.
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.llm.frames import Batches, summed_vector, whole_text
+from loglantern.llm.frames import Batches, commonest, summed_vector, whole_text
 from loglantern.llm.hidden_markov import Chain
 from loglantern.llm.words import Words, in_slices, mixed, offsets_of, owners_of, places_in, spaced_words, word_counts
 from loglantern.operators.skew import join_lookup
@@ -143,12 +143,7 @@ class LanguageModel:
 
 
 def _head(vocabulary: DataFrame, tokens: int, size: int) -> Head:
-    """The words above the lowest power of two that leaves at most `size` of them, which takes no global sort."""
-    floors = [1 << power for power in range(tokens.bit_length() + 1)]
-    above = vocabulary.agg(*[F.count_if(F.col("count") >= floor) for floor in floors]).first()
-    floor = next(floor for floor, words in zip(floors, above) if words <= size)
-    table = vocabulary.where(F.col("count") >= floor).toArrow()
-    table = table.sort_by([("count", "descending"), ("word", "ascending")])
+    table = commonest(vocabulary, tokens, size).sort_by([("count", "descending"), ("word", "ascending")])
     counts = table["count"].to_numpy()
     own_symbols = min(int((counts >= _LEAST_COUNT_FOR_OWN_SYMBOL).sum()), _MOST_OWN_SYMBOLS)
     return Head(table["word"].combine_chunks(), counts, own_symbols)

@@ -16,14 +16,15 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
 from loglantern.llm import hyperminhash
-from loglantern.llm.frames import Batches, lowest_reachable, unpacked, whole_text
+from loglantern.llm.frames import Batches, commonest, lowest_reachable, unpacked, whole_text
 from loglantern.llm.tiles import TILE, block_counts, in_tiles
-from loglantern.llm.words import in_slices
+from loglantern.llm.words import in_slices, owners_of, places_in
 from loglantern.operators.graph import lowest_connected
 from loglantern.operators.ranking import top_per_group
 from loglantern.operators.skew import join_lookup
@@ -34,6 +35,7 @@ _DIGEST = ["digest_high", "digest_low"]
 # A candidate is dismissed if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
+_ORDERED_SHINGLES = 1 << 18
 _TEXTS_PER_BLOCK = 512
 _SHINGLES_PER_BLOCK = 250_000
 # A cell's members are early (0) or late (1) outside its largest group, or early (2) or late (3) within it.
@@ -84,12 +86,20 @@ class _Similarity:
             shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
             yield batch.select(["a", "b"]).filter((shared > 0) & self.reaches(shared, left.sizes(), right.sizes()))
 
-    def list_shingles(self, batches: Batches) -> Batches:
+    def count_shingles(self, batches: Batches) -> Batches:
+        for batch in in_slices(batches):
+            hashes = hyperminhash.shingle_sets(batch["text"], self.shingle_words).hashes.view(np.int64)
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "count"])
+
+    def list_prefixes(self, batches: Batches, common: pa.Array) -> Batches:
         for batch in in_slices(batches):
             sets = hyperminhash.shingle_sets(batch["text"], self.shingle_words)
-            per_set = {"node": batch["node"].to_numpy(), "digest": sets.digest(0), "size": sets.sizes()}
-            columns = {name: values.repeat(sets.sizes()) for name, values in per_set.items()}
-            yield pa.record_batch(columns | {"shingle": sets.hashes.view(np.int64)})
+            shingles, rows = sets.hashes.view(np.int64), owners_of(sets.offsets)
+            shingles = shingles[np.lexsort((pc.index_in(shingles, common).fill_null(-1).to_numpy(), rows))]
+            size = sets.sizes()[rows]
+            left = size - places_in(sets.sizes())
+            columns = [shingles, batch["node"].to_numpy()[rows], size, self.reaches(left, size, size)]
+            yield pa.record_batch(columns, ["shingle", "node", "size", "early"]).filter(self.reaches(left, size, left))
 
     def connect(self, tile: pa.Table) -> pa.Table:
         sets = hyperminhash.shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
@@ -151,15 +161,12 @@ def _cells(texts: DataFrame, groups: DataFrame, similarity: _Similarity, store:
     `left` for their overlap, and the smaller is `early`: it has enough left to match a set of its own size.
     So a passage that everybody quotes makes no cell. Shingles with the same lowest holder share one.
     """
-    shingles = texts.mapInArrow(similarity.list_shingles, "node long, digest long, size long, shingle long")
-    shared = store(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    common_first = Window.partitionBy("node", "digest").orderBy(F.desc("holders"), "shingle")
-    left, size = F.col("left"), F.col("size")
-    prefixes = (
-        join_lookup(shingles, shared, ["shingle"], salt_from="node")
-        .select("shingle", "node", "size", F.row_number().over(common_first).cast("long").alias("left"))
-        .where(similarity.reaches(left, size, left))
-        .withColumn("early", similarity.reaches(left, size, size))
+    counts = texts.mapInArrow(similarity.count_shingles, "shingle long, count long")
+    counts = store(counts.groupBy("shingle").agg(F.sum("count").alias("count")).where("count > 1"))
+    # Any one order is exact. So tasks get only the commonest shingles, and put all others first, by hash.
+    common = commonest(counts, texts.count(), _ORDERED_SHINGLES).sort_by("count")["shingle"].combine_chunks()
+    prefixes = texts.mapInArrow(
+        lambda batches: similarity.list_prefixes(batches, common), "shingle long, node long, size long, early boolean"
     )
     prefixes = store(_with_group(prefixes, groups, "shingle"))
     contested = (_spans_groups() & F.bool_or("early")).alias("contested")
