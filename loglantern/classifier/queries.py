@@ -5,7 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.classifier import evaluation, jobs, monitoring, patterns, raw_jobs, scoring, validation
+from loglantern.classifier import (
+    behaviour,
+    blocking,
+    evaluation,
+    jobs,
+    monitoring,
+    patterns,
+    raw_jobs,
+    scoring,
+    validation,
+)
 from loglantern.classifier.model import deployed_model, load_model, save_model
 from loglantern.classifier.training import TrainingRun
 from loglantern.features import audits
@@ -33,11 +43,15 @@ def _split_predictions(scored: DataFrame) -> DataFrame:
     return scored.select("log_id", "label", "held_out", "probability", F.col("flagged").cast("int").alias("prediction"))
 
 
+def _report_hold_out(scored: DataFrame) -> None:
+    for row in evaluation.classification_report(scored.where("held_out")).collect():
+        log.info("Hold-out %s: precision %.4f, recall %.4f, F1 %.4f, support %d", *row)
+
+
 def _reported_predictions(run: TrainingRun, *carried: str) -> DataFrame:
     scored = scoring.score_logs(run.logs, run.model)
     scored = materialize(scored.select("log_id", *carried, "label", "held_out", "probability", "flagged"), "scores")
-    for row in evaluation.classification_report(scored.where("held_out")).collect():
-        log.info("Hold-out %s: precision %.4f, recall %.4f, F1 %.4f, support %d", *row)
+    _report_hold_out(scored)
     return scored
 
 
@@ -133,6 +147,13 @@ def attack_pattern_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.train_pattern_classifier(request_logs(spark, data_dir), settings, scratch_path(spark, "patterns"))
 
 
+def train_behaviour_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to flag a request from what its address did in the last ten minutes, and score every request."""
+    scored = behaviour.train_detector(request_logs(spark, data_dir), scratch_path(spark, "detector"))
+    _report_hold_out(scored)
+    return scored.drop("flagged")
+
+
 def score_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's score, probability and verdict for every request."""
     return _scored(spark, data_dir).select("log_id", "score", "probability", "flagged")
@@ -215,6 +236,11 @@ def top_flagged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.top_flagged_addresses(request_logs(spark, data_dir), deployed_model(spark, data_dir), watchlist)
 
 
+def blocking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocking each address for an hour after an alert would have stopped, and whom it would have hit."""
+    return blocking.blocking_impact(_scored(spark, data_dir))
+
+
 def recall_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attack patterns the deployed model catches, with and without the attack fields."""
     return monitoring.recall_by_pattern(request_logs(spark, data_dir), deployed_model(spark, data_dir))

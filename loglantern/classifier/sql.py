@@ -143,3 +143,24 @@ VOCABULARY_DRIFT = f"""
           FROM (SELECT term, true AS fresh FROM ({BUILD_VOCABULARY}))
           FULL JOIN (FROM model_terms WHERE term <> '(intercept)') USING (term) LEFT JOIN ({TERM_COUNTS}) USING (term))
 """
+
+BLOCKING_IMPACT = f"""
+    WITH RECURSIVE placed AS MATERIALIZED (
+        SELECT ip_address, logged_at, user_name, label, flagged,
+               row_number() OVER (PARTITION BY ip_address ORDER BY logged_at, log_id) AS place
+        FROM ({SCORED_LOGS}) WHERE ip_address IS NOT NULL AND logged_at IS NOT NULL),
+    starts AS (
+        SELECT ip_address, min(logged_at) AS logged_at, min(place) AS place FROM placed WHERE flagged GROUP BY 1
+        UNION ALL
+        SELECT p.ip_address, min(p.logged_at), min(p.place)
+        FROM starts s JOIN placed p ON p.ip_address = s.ip_address AND p.logged_at >= s.logged_at + INTERVAL 1 HOUR
+        WHERE p.flagged GROUP BY 1)
+    SELECT ip_address, count(*) FILTER (opens) AS blocks, count(*) FILTER (blocked AND label = 1) AS blocked_suspicious,
+           count(*) FILTER (blocked AND label = 0) AS blocked_normal,
+           count(DISTINCT user_name) FILTER (blocked AND label = 0) AS users_hit,
+           count(*) FILTER (NOT blocked AND label = 1) AS passed_suspicious
+    FROM (SELECT p.*, p.place = s.place AS opens,
+                 coalesce(p.place > s.place AND p.logged_at < s.logged_at + INTERVAL 1 HOUR, false) AS blocked
+          FROM placed p ASOF LEFT JOIN starts s ON p.ip_address = s.ip_address AND p.place >= s.place)
+    GROUP BY 1 HAVING blocks > 0
+"""

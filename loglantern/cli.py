@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglantern import catalog
 from loglantern.classifier import jobs, raw_jobs
+from loglantern.classifier.behaviour import train_detector
+from loglantern.classifier.evaluation import classification_report
 from loglantern.classifier.model import LinearModel, deployed_model, load_model
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings
 from loglantern.ingest.daily_counts import DailyCounts
 from loglantern.ingest.lines import ingest_lines
+from loglantern.ingest.retention import ExpiringStore
 from loglantern.ingest.uploads import LineStore
 from loglantern.operators.sampling import DEFAULT_SEED
 from loglantern.reports.daily import update_history
@@ -77,6 +80,13 @@ def _apply_uploads(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [counts.read().orderBy("log_date", "status_code")]
 
 
+def _expire(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Load a data folder's new requests into a store, and replace those before a date by hourly summaries."""
+    store = ExpiringStore(spark, args.store)
+    store.apply(read_table(spark, args.data, "request_logs"), args.cut_off)
+    return [store.hourly_traffic().groupBy("tier").sum("records")]
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Show every dashboard panel for a JSON Lines folder."""
     return [dashboard_report(spark, args.source)]
@@ -103,6 +113,12 @@ def _train(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [jobs.train(spark, args.source, args.model, settings, not args.without_leaks, args.c).hold_out_report()]
 
 
+def _train_behaviour(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Train and save a detector that judges a request by its address's last ten minutes."""
+    scored = train_detector(read_table(spark, args.data, "request_logs"), args.detector)
+    return [classification_report(scored.where("held_out"))]
+
+
 def _score(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Score every request and store the prediction table."""
     predictions = jobs.score_all(spark, args.source, _model(spark, args), args.output)
@@ -164,6 +180,7 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, "source", "folder")
     command("ingest", _ingest, "source", "table", "quarantine")
     command("apply-uploads", _apply_uploads, "data", "store")
+    command("expire", _expire, "data", "store").add_argument("cut_off", type=date.fromisoformat)
     command("dashboard", _dashboard, "source")
     daily = command("daily-report", _daily_report, "source", "history")
     daily.add_argument("--date", type=date.fromisoformat, action="append", default=[], help="may be repeated")
@@ -175,6 +192,7 @@ def _parser() -> ArgumentParser:
     variant.add_argument("--skip-bad-files", action="store_true", help="list files with bad JSON and train on the rest")
     train.add_argument("-c", type=float, default=1.0, help="inverse strength of the penalty")
 
+    command("train-behaviour", _train_behaviour, "data", "detector")
     command("score", _score, "source", "model", "output")
     command("score-lines", _score_lines, "source", "model", "output")
     for name, run, size in (

@@ -1,16 +1,21 @@
 """Ingest jobs and data checks over the tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loglantern.functions.times import WEEK
 from loglantern.ingest import discovery, quality, upload_checks
 from loglantern.ingest.daily_counts import DailyCounts
 from loglantern.ingest.lines import ingest_lines
+from loglantern.ingest.retention import ExpiringStore, in_arrival_order
 from loglantern.ingest.uploads import LineStore, upload_history
 from loglantern.plans.scratch import scratch_path
 from loglantern.plans.sizing import spread
 from loglantern.sources.tables import read_table, request_logs, table_path
 
 BACKFILL_RUNS = 3
+KEEP_WHOLE_FROM = date(2025, 3, 25)
 
 
 def _lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +45,14 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, DailyCounts(spark, scratch_path(spark, "daily-counts")))
 
 
+def expire_old_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all logs into a new store in runs that each expire another week, and return its hourly traffic."""
+    store = ExpiringStore(spark, scratch_path(spark, "expiring-store"))
+    for run, logs in enumerate(in_arrival_order(request_logs(spark, data_dir), BACKFILL_RUNS), 1):
+        store.apply(logs, KEEP_WHOLE_FROM - (BACKFILL_RUNS - run) * WEEK)
+    return store.hourly_traffic()
+
+
 def inferred_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the raw lines hold, of what type and how often."""
     return discovery.infer_schema(_lines_to_parse(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the ingest queries return, stated in DuckDB SQL."""
 
-from loglantern.functions.sql import PARSED_LINES
+from loglantern.functions.sql import PARSED_LINES, SUSPICIOUS
 from loglantern.schema import ATTACK_FIELDS, RECORD_FIELDS, RECORD_TYPES, json_key
 
 _BAD_NUMBER = " OR ".join(
@@ -104,3 +104,10 @@ LOG_FIELD_PROFILE = " UNION ALL ".join(
     """
     for name in RECORD_FIELDS
 )
+
+EXPIRE_OLD_LOGS = f"""
+    SELECT if(logged_at < TIMESTAMP '2025-03-25', 'summary', 'raw') AS tier,
+           date_trunc('hour', logged_at) AS hour_start, method, status_code, count(*) AS records, {SUSPICIOUS},
+           avg(response_time) AS avg_ms, min(response_time) AS min_ms, max(response_time) AS max_ms
+    FROM request_logs GROUP BY 1, 2, 3, 4
+"""

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.times import MICROSECOND, slot_number
+from loglantern.functions.times import MICROSECOND, slot_number, slot_start
 
 _SPANS_PER_BLOCK = 12
 
@@ -48,3 +48,40 @@ def with_trailing_sums(
         .where(F.col("_block") == block_of(tick))
         .drop("_tick", "_block")
     )
+
+
+def with_trailing_distinct(
+    moments: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, counts: Mapping[str, str]
+) -> DataFrame:
+    """Add to `moments` how many different values, nulls aside, their key's `rows` hold in `(time - span, time]`.
+
+    `counts` maps new names to columns of `rows` that have one type.
+
+    No set of values is gathered. In a clock slot as long as the span, a value counts until its last sighting in
+    the slot before has aged out, and again from its first sighting in this one. That is three steps up or down at
+    most, and a running sum of the steps within each slot gives the count.
+    """
+    at, carried = F.col(time), F.col("_carried")
+    values = (
+        rows.unpivot([*keys, time], list(counts.values()), "_column", "_value")
+        .where(F.col("_value").isNotNull())
+        .withColumn("_carried", F.explode(F.array(F.lit(0), F.lit(1))))
+        .groupBy(*keys, "_column", "_value", (slot_number(span, time) + carried).alias("_slot"))
+        .agg(F.min(F.when(carried == 0, at)).alias("_first"), F.max(F.when(carried == 1, at)).alias("_last_before"))
+    )
+    first, until = F.col("_first"), F.col("_last_before") + F.lit(span)
+    unbroken = (first <= until).eqNullSafe(True)
+    opening = F.when(until.isNotNull(), slot_start(span, F.col("_slot")))
+    changes = [(opening, 1), (F.when(~unbroken, until), -1), (F.when(~unbroken, first), 1)]
+    changes = F.array(*[F.struct(moment.alias(time), F.lit(step).alias("_step")) for moment, step in changes])
+    totals = [F.sum(F.when(F.col("_column") == source, F.col("_step"))).alias(name) for name, source in counts.items()]
+    steps = values.select(*keys, "_column", F.inline(changes)).where(at.isNotNull()).groupBy(*keys, time).agg(*totals)
+    so_far = Window.partitionBy(*keys, "_slot").orderBy(time)
+    return (
+        moments.withColumn("_asked", F.lit(True))
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumn("_slot", slot_number(span, time))
+        .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in counts})
+        .where("_asked")
+        .drop("_asked", "_slot")
+    )

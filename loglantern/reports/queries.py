@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.plans.scratch import scratch_path
-from loglantern.reports import audience, daily, dashboard, estimates, panels, routes, timeline, visits
+from loglantern.reports import audience, daily, dashboard, estimates, funnel, panels, routes, timeline, visits
 from loglantern.sources.tables import read_table, request_logs, table_path
 
 
@@ -117,6 +117,11 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.latency_percentiles(request_logs(spark, data_dir), read_table(spark, data_dir, "api_routes"))
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits browse, then order and then pay, per date and device."""
+    return funnel.purchase_funnel(request_logs(spark, data_dir), read_table(spark, data_dir, "api_routes"))
+
+
 def route_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which route users call next after each route."""
     return routes.route_transitions(request_logs(spark, data_dir), read_table(spark, data_dir, "api_routes"))

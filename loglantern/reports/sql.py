@@ -182,3 +182,14 @@ ADDRESS_SESSIONS = f"""
            last(endpoint ORDER BY logged_at, log_id) AS exit_endpoint
     FROM ({session_rows("ip_address")}) GROUP BY ip_address, visit
 """
+
+PURCHASE_FUNNEL = f"""
+    SELECT log_date, device, count(*) AS visits, count(*) FILTER (steps LIKE '%<browse>%') AS browsed,
+           count(*) FILTER (steps LIKE '%<browse>%<order>%') AS ordered,
+           count(*) FILTER (steps LIKE '%<browse>%<order>%<payment>%') AS paid, paid / visits AS conversion
+    FROM (SELECT min(logged_at)::DATE AS log_date, first(device ORDER BY logged_at, log_id) AS device,
+                 string_agg('<' || kind || '>' ORDER BY logged_at, log_id) FILTER (status_code LIKE '2%') AS steps
+          FROM ({session_rows("user_name")}) JOIN (SELECT log_id, kind FROM ({ROUTED_LOGS})) USING (log_id)
+          GROUP BY user_name, visit)
+    GROUP BY 1, 2
+"""

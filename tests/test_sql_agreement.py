@@ -34,6 +34,7 @@ UNSTATED_QUERIES = {
     "train_reload_and_score",
     "train_without_leaks",
     "train_from_uploads",
+    "train_behaviour_detector",
     "score_raw_lines",
     "dashboard_with_detection",
     "train_classifier",
@@ -70,6 +71,8 @@ SALTING_QUERIES = {
     "merge_uploads",
     "upload_lateness",
     "address_sessions",
+    "purchase_funnel",
+    "blocking_impact",
     "credential_stuffing_sources",
     "stream_login_takeovers",
 }
