@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.errors import InputError
 from loglantern.functions.measures import record_count, sums, suspicious_count
 from loglantern.functions.times import HOUR, log_date, slot_number, slot_start
 from loglantern.plans.scratch import materialized
@@ -79,7 +80,7 @@ class ExpiringStore:
         """Load the requests that are new, and replace all those logged before `cut_off` by summaries.
 
         The cut-off never moves back, so a late request of an expired hour joins its summary. Requests
-        without a time never expire, and a field that the logs lack counts as null.
+        without a time never expire, and a field that the logs lack counts as null. Each must have a `log_id`.
         """
         run = self.summaries.next_version()
         reached, folders = self._state(run)
@@ -129,7 +130,9 @@ class ExpiringStore:
     def _admit(self, run: int, logs: DataFrame) -> DataFrame:
         """Enter the ids that no earlier run has loaded, and return their requests."""
         logs = self._read([]).unionByName(logs, allowMissingColumns=True).select(*LOG_TYPES, _id_cell())
-        lowest, highest = logs.agg(F.min("cell"), F.max("cell")).first()
+        lowest, highest, unnumbered = logs.agg(F.min("cell"), F.max("cell"), F.count_if(F.isnull("log_id"))).first()
+        if unnumbered:
+            raise InputError(f"{unnumbered:,} requests have no log_id, so the store cannot tell whether they are new.")
         known = self.loaded.read(run).where(F.col("cell").between(lowest, highest))
         known = known.groupBy("cell").agg(F.bit_or("bits").alias("bits"))
         fresh = logs.join(known, "cell", "left").where(F.coalesce("bits", F.lit(0)).bitwiseAND(_id_bit()) == 0)

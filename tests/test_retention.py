@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from loglantern.cli import main
+from loglantern.errors import InputError
 from loglantern.ingest.retention import ExpiringStore
 from loglantern.sources import files
 from tests.support import arrow_table, assert_same_rows, frame, numbered, tuples, write_tables
@@ -54,6 +55,11 @@ def test_stopped_overlapping_and_repeated_runs_count_each_request_once(spark, tm
     assert released == ["log_date=2025-03-02", "log_date=2025-03-03"]
 
 
+def test_requests_without_an_id_are_refused_and_not_lost(spark, tmp_path):
+    with pytest.raises(InputError, match="no log_id"):
+        ExpiringStore(spark, str(tmp_path)).apply(frame(spark, "request_logs", LOGS).drop("log_id"), date(2025, 3, 2))
+
+
 def test_the_command_expires_from_the_store_and_leaves_the_source_alone(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, request_logs=LOGS)
     source = (tmp_path / "request_logs.parquet").read_bytes()
