@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loglantern.classifier import behaviour
 from loglantern.classifier.blocking import blocking_impact
+from loglantern.cli import main
 from loglantern.errors import InputError
 from loglantern.reports.funnel import purchase_funnel
 from loglantern.sources.tables import request_logs
@@ -102,3 +103,10 @@ def test_detector_needs_both_classes(spark, rows, message):
     counts = spark.range(rows).select(F.lit(0).alias("label"), *[F.col("id").alias(name) for name in behaviour.COUNTS])
     with pytest.raises(InputError, match=message):
         behaviour.fit_detector(counts)
+
+
+def test_the_command_reports_on_held_out_requests_or_says_why_not(spark, sample_dir, empty_dir, tmp_path, capsys):
+    assert main(["train-behaviour", sample_dir, str(tmp_path / "detector")]) == 0
+    assert "weighted" in capsys.readouterr().out
+    assert main(["train-behaviour", empty_dir, str(tmp_path / "detector")]) == 1
+    assert "no records" in capsys.readouterr().err
