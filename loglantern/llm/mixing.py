@@ -1,32 +1,31 @@
-"""Mixing sources to target weights with a proportionate-fair schedule (Baruah et al., 1996).
+"""Mixing sources to target weights with a proportionate-fair schedule.
 
-Each source is shuffled and cut into blocks, and the mix is a row of slots that take one block each.
-Block `j` of a source of weight `w` is released at slot `floor(j / w)` and due before `ceil((j + 1) / w)`.
-Every slot goes to the released block that is due first. No block is ever late, so after any number of
-slots every source is less than one block away from its share.
+Each source is shuffled and cut into blocks, and the mix is a row of slots that take one block each,
+earliest deadline first. After any number of slots every source is less than one block away from its
+share. Weights are never rounded, so this holds for a corpus of any size.
 
-With whole-number quotas the schedule repeats. One cycle is worked out, and a join gives every block
+With whole-number quotas the schedule repeats. Tasks work out one cycle, and a join gives every block
 its slot, so neither the corpus nor a source is ever put in order in one place.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
+from loglantern.llm.fair_schedule import FairSchedule
 from loglantern.llm.frames import unpacked
+from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize
 from loglantern.plans.sizing import broadcast_if_small, collect_bounded
 from loglantern.sources.tables import local_table
 
 Weights = Mapping[str | None, float]
 
-LONGEST_CYCLE = 100_000
+_MOST_SOURCES = 100_000
 
 # A source's shuffled order is cut into 2 ** 12 lanes that are numbered independently.
 _LANE_BITS = 12
@@ -39,23 +38,9 @@ def tempered_weights(blocks: Mapping[str | None, int]) -> Weights:
 
 
 def cycle_quotas(shares: Sequence[Fraction]) -> list[int]:
-    """Slots per cycle for each share: exact if `LONGEST_CYCLE` slots allow that, and else rounded."""
-    length = min(math.lcm(*[share.denominator for share in shares]), LONGEST_CYCLE)
-    return [max(round(share * length), 1) for share in shares]
-
-
-def earliest_deadline_cycle(quotas: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """`(source, turn, release, deadline, slot)` for each slot of a cycle. Of equal deadlines the first source wins."""
-    length = sum(quotas)
-    releases = defaultdict(list, {0: [(source, 0, 0) for source in range(len(quotas))]})
-    ready = []
-    for slot in range(length):
-        for source, turn, release in releases.pop(slot, ()):
-            heapq.heappush(ready, (-(-(turn + 1) * length // quotas[source]), source, turn, release))
-        deadline, source, turn, release = heapq.heappop(ready)
-        yield source, turn, release, deadline, slot
-        next_release = (turn + 1) * length // quotas[source]
-        releases[max(next_release, slot + 1)].append((source, turn + 1, next_release))
+    """Each share's slots in the shortest cycle that holds all shares exactly."""
+    length = math.lcm(*[share.denominator for share in shares])
+    return [int(share * length) for share in shares]
 
 
 def _shares(weights: Weights, blocks: Mapping[str | None, int]) -> dict[str | None, Fraction]:
@@ -87,7 +72,8 @@ def mix_sources(
 
     Returns every row with `target_weight`, `block`, `release`, `deadline`, `slot`, `position` (unique; the
     order for reading) and `in_mix`. The mix lasts as long as all sources can hold their shares. Later rows
-    have `in_mix` false, and so have sources without a weight, whose schedule is null.
+    have `in_mix` false, and so have sources without a weight, whose schedule is null. A cycle is worked out
+    for no more slots than there are blocks, which covers any mix; rows beyond that have a null schedule too.
 
     A null source is a source like any other, and weights of absent sources are shared out. Texts are not
     read. Repeated rows and null or repeated ids each get a position, in no particular order among
@@ -106,16 +92,19 @@ def mix_sources(
     lanes = rows.groupBy("source", F.col("lane").alias("of_lane")).agg(F.sum("units").alias("lane_units"))
     lane_end = F.sum("lane_units").over(Window.partitionBy("source").orderBy("of_lane"))
     lanes = materialize(lanes.withColumn("lane_start", lane_end - F.col("lane_units")), "lanes")
-    totals = collect_bounded(lanes.groupBy("source").sum("lane_units"), LONGEST_CYCLE, "sources")
+    totals = collect_bounded(lanes.groupBy("source").sum("lane_units"), _MOST_SOURCES, "sources")
 
     blocks = {source: -(-units // block_size) for source, units in totals}
     shares = _shares(weights(blocks) if callable(weights) else weights, blocks)
-    names, quotas = list(shares), cycle_quotas(list(shares.values()))
     mix_length = min((blocks[name] // share for name, share in shares.items()), default=0)
-    # Both tables have at most twice LONGEST_CYCLE rows.
-    quota_table = F.broadcast(local_table(spark, zip(names, quotas), "source string, quota long"))
-    turns = [(names[source], *times) for source, *times in earliest_deadline_cycle(quotas)]
-    cycle = F.broadcast(local_table(spark, turns, "source string, turn long, release long, deadline long, slot long"))
+    schedule = FairSchedule(cycle_quotas(list(shares.values())))
+    cycle_length = min(schedule.period, sum(blocks.values()))
+    cycle = materialize(schedule.table(spark, cycle_length), "cycle")
+    targets = [
+        (name, number, float(share), quota if cycle_length == schedule.period else cycle_length)
+        for number, ((name, share), quota) in enumerate(zip(shares.items(), schedule.quotas))
+    ]
+    targets = F.broadcast(local_table(spark, targets, "source string, source_no long, share double, turns long"))
 
     in_lane = Window.partitionBy("source", "lane").orderBy("draw", "units").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
@@ -123,12 +112,13 @@ def mix_sources(
         .withColumn("start", F.col("lane_start") + F.sum("units").over(in_lane) - F.col("units"))
         .withColumn("block", F.expr(f"start div {block_size:d}"))
     )
-    scheduled = _beside(_beside(placed, quota_table, F.lit(True)), cycle, F.expr("block % quota = turn"))
-    cycle_start = F.expr("block div quota") * sum(quotas)
+    placed = _beside(placed, targets, F.lit(True)).withColumn("turn", F.col("block") % F.col("turns"))
+    scheduled = join_lookup(placed, cycle, ["source_no", "turn"], salt_from="start", how="left")
+    cycle_start = F.expr("block div turns") * cycle_length
     slot = cycle_start + F.col("slot")
     return unpacked(
         scheduled,
-        target_weight=F.try_divide("quota", F.lit(sum(quotas))),
+        target_weight=F.col("share"),
         block=F.col("block"),
         release=cycle_start + F.col("release"),
         deadline=cycle_start + F.col("deadline"),

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loglantern.errors import InputError
-from loglantern.llm.mixing import LONGEST_CYCLE, cycle_quotas, earliest_deadline_cycle, mix_sources, tempered_weights
+from loglantern.llm.fair_schedule import FairSchedule
+from loglantern.llm.mixing import cycle_quotas, mix_sources, tempered_weights
 from tests.llm.support import documents, records
 
 
@@ -29,15 +30,39 @@ def greatest_lag(sources, shares):
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_a_cycle_meets_every_window_and_never_lags_a_block(quotas):
-    cycle = list(earliest_deadline_cycle(quotas))
+    cycle = list(FairSchedule(quotas).serve([0] * len(quotas), range(sum(quotas))))
     assert all(release <= slot < deadline for _, _, release, deadline, slot in cycle)
     shares = {source: Fraction(quota, sum(quotas)) for source, quota in enumerate(quotas)}
     assert greatest_lag([turn[0] for turn in cycle], shares) < 1
 
 
-def test_quotas_are_exact_where_they_can_be_and_leave_no_source_out():
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 300), min_size=1, max_size=12), st.integers(1, 90))
+def test_spare_slots_tell_how_every_stretch_begins(quotas, length):
+    schedule, served = FairSchedule(quotas), [0] * len(quotas)
+    in_one_pass = [turn[0] for turn in schedule.serve(served, range(500 + length))]
+    for start in range(0, 500, length):
+        stretch = range(start, start + length)
+        spare = schedule.spare_slots(stretch)
+        served = schedule.served_after(stretch, served, spare)
+        assert len(spare) < len(quotas)
+        assert served == [in_one_pass[: stretch.stop].count(source) for source in range(len(quotas))]
+
+
+def test_quotas_are_exact_and_leave_no_source_out():
     assert cycle_quotas([Fraction(1, 2), Fraction(1, 3), Fraction(1, 6)]) == [3, 2, 1]
-    assert cycle_quotas([Fraction(1, 10**9), 1 - Fraction(1, 10**9)]) == [1, LONGEST_CYCLE]
+    assert cycle_quotas([Fraction(1, 10**9), 1 - Fraction(1, 10**9)]) == [1, 10**9 - 1]
+
+
+def test_weights_with_an_endless_cycle_are_followed_across_stretches(spark, either_size, monkeypatch):
+    monkeypatch.setattr("loglantern.llm.fair_schedule._SHORTEST_STRETCH", 97)
+    weights = {"web": 2**0.5, "books": 1 / 3, "code": 0.07, "rare": 1e-30}
+    shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    rows = records(mix_sources(corpus(spark, {"web": 400, "books": 150, "code": 30, "rare": 5}), weights, block_size=1))
+    mix = sorted((row for row in rows if row["in_mix"]), key=lambda row: row["position"])
+    assert len(rows) == 585 and [row["position"] for row in mix] == list(range(int(400 / shares["web"])))
+    assert greatest_lag([row["source"] for row in mix], shares) < 1
+    assert {row["source"]: row["target_weight"] for row in rows} == pytest.approx(shares, rel=1e-12, abs=0)
 
 
 def test_default_weights_temper_only_large_sources():
