@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglantern.plans.scratch import materialize
+
 _VALUES_PER_BLOCK = 1 << 16
 
 
@@ -65,10 +67,11 @@ def with_dense_index(frame: DataFrame, key: str, per: Sequence[str] = ()) -> Dat
 def exact_percentiles(frame: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Nearest-rank percentiles of an integer column per group, with the group's size in `records`.
 
-    Rows are reduced to a histogram before the shuffle, so the work after it grows with the number
-    of different values and not with the number of rows.
+    Rows are read once and reduced to a histogram before the shuffle, so the work after it grows with
+    the number of different values and not with the number of rows.
     """
     histogram = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    histogram = materialize(histogram, "histogram")
     ranked = with_running_totals(
         histogram, keys, F.col(value), F.floor(F.col(value) / _VALUES_PER_BLOCK), {"_rank": "_rows"}
     )

@@ -5,6 +5,7 @@ share a session. So requests are first reduced to one span per key and slot, bef
 only spans are put in order: 48 a day for a 30-minute pause, however busy the key is.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +16,11 @@ from loglantern.functions.times import slot_number
 SESSION_GAP = timedelta(minutes=30)
 
 
-def activity_spans(logs: DataFrame, key: str, gap: timedelta, *measures: Column) -> DataFrame:
-    """One row per key and `slot` with its `started_at`, `ended_at` and the given aggregates."""
+def activity_spans(logs: DataFrame, key: str, gap: timedelta, *measures: Column, per: Sequence[str] = ()) -> DataFrame:
+    """One row per key, `slot` and values of `per`, with its `started_at`, `ended_at` and the given aggregates."""
     return (
         logs.where(F.col(key).isNotNull() & F.col("logged_at").isNotNull())
-        .groupBy(key, slot_number(gap).alias("slot"))
+        .groupBy(key, slot_number(gap).alias("slot"), *per)
         .agg(F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), *measures)
     )
 

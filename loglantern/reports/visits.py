@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.measures import error_count, record_count, sums, suspicious_count
-from loglantern.functions.times import slot_number
 from loglantern.operators.sessions import SESSION_GAP, activity_spans, with_session_start
 from loglantern.operators.skew import join_lookup
 from loglantern.plans.scratch import materialize
@@ -16,10 +15,11 @@ def address_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     """Each address's sessions, which end at a pause longer than `gap`, with what happened in them.
 
     A gateway's session may last for weeks and hold most users. Its requests are never brought
-    together: spans carry the counts, and different users are counted by a separate aggregation.
+    together: one scan reduces them to a span per user and slot, from which both the sessions and
+    their different users are counted.
     """
     request = F.struct("logged_at", "log_id", "endpoint")
-    spans = activity_spans(
+    user_spans = activity_spans(
         logs,
         "ip_address",
         gap,
@@ -28,30 +28,33 @@ def address_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
         suspicious_count(),
         F.min(request).alias("entry"),
         F.max(request).alias("exit"),
+        per=["user_name"],
     )
+    user_spans = materialize(user_spans, "user-spans")
+    merged = [
+        *[F.min(name).alias(name) for name in ("started_at", "entry")],
+        *[F.max(name).alias(name) for name in ("ended_at", "exit")],
+        *sums("records", "errors", "suspicious"),
+    ]
+    spans = user_spans.groupBy("ip_address", "slot").agg(*merged)
     spans = materialize(with_session_start(spans, "ip_address", gap), "address-spans")
     session = ["ip_address", "session_start"]
-    sightings = logs.select("ip_address", slot_number(gap).alias("slot"), "user_name").dropna()
+    sightings = user_spans.select("ip_address", "slot", "user_name").dropna()
     slot_sessions = spans.select(*session, "slot")
     users = (
-        join_lookup(sightings.distinct(), slot_sessions, ["ip_address", "slot"], "user_name", counted=sightings)
+        join_lookup(sightings, slot_sessions, ["ip_address", "slot"], salt_from="user_name")
         .groupBy(*session)
         .agg(F.count_distinct("user_name").alias("users"))
     )
-    sessions = spans.groupBy(*session).agg(
-        F.max("ended_at").alias("ended_at"),
-        *sums("records", "errors", "suspicious"),
-        F.min("entry")["endpoint"].alias("entry_endpoint"),
-        F.max("exit")["endpoint"].alias("exit_endpoint"),
-    )
+    sessions = spans.groupBy(*session).agg(*merged)
     return sessions.join(users, session, "left").select(
         "ip_address",
-        F.col("session_start").alias("started_at"),
+        "started_at",
         "ended_at",
         "records",
         F.coalesce("users", F.lit(0)).alias("users"),
         "errors",
         "suspicious",
-        "entry_endpoint",
-        "exit_endpoint",
+        F.col("entry.endpoint").alias("entry_endpoint"),
+        F.col("exit.endpoint").alias("exit_endpoint"),
     )
