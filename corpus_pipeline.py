@@ -2,11 +2,17 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given, also
 extra ones. Null texts pass every filter, and an empty table stays empty; the operators state the rest.
+
+Run it as `python corpus_pipeline.py DATA OUTPUT`, or with `spark-submit` on a cluster.
 """
 
+import sys
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.llm.command import run_command
 from loglantern.llm.decontamination import drop_contaminated
 from loglantern.llm.frames import unpacked
 from loglantern.llm.line_dedup import drop_common_lines
@@ -63,3 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = write_new(stage(spark, docs, sf_dir), f"{folder}/{name}")
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn the raw documents of a data folder into a training mix.")
+    sys.exit(run_command(parser, lambda arguments: run))
