@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglantern.classifier.scoring import SHOWN_FIELDS
 from loglantern.features.term_matrix import find_terms
 from loglantern.features.text import TextSettings, with_text
-from loglantern.features.vocabulary import Vocabulary, count_terms, fetch_most_frequent
+from loglantern.features.vocabulary import VOCABULARY_SIZE, Vocabulary, count_terms, most_frequent
 from loglantern.functions.measures import ratio_or_zero, record_count, sums
 from loglantern.functions.times import HOUR, slot_number
 from loglantern.operators.ranking import with_running_totals
@@ -20,6 +20,12 @@ from loglantern.plans.scratch import materialize, materialized
 _DECIMALS = 6
 _BLOCKS_PER_SCORE_UNIT = 1_000
 
+# Every task gets a copy of the common terms, which spares their occurrences a shuffle. Which terms count as
+# common changes no score; more traffic pays for a longer list.
+_MOST_COMMON_TERMS = 250_000
+_VISITS_PER_COMMON_TERM = 2
+_LEAST_COMMON_SHARE = 2e-6
+
 
 def term_rarities(logs: DataFrame, settings: TextSettings) -> tuple[DataFrame, Vocabulary]:
     """Every term's `rarity`, minus the log of the share of visits that hold it, and the commonest terms apart.
@@ -34,8 +40,10 @@ def term_rarities(logs: DataFrame, settings: TextSettings) -> tuple[DataFrame, V
         counts, visits = count_terms(requests, settings, weight=1 / F.col("records")), sizes.count()
         rarity = F.log(visits / F.col("doc_weight")).alias("rarity")
         rarities = materialize(counts.select("term", "doc_weight", rarity), "rarities")
-    common = fetch_most_frequent(rarities, visits, by="doc_weight")
-    return rarities.drop("doc_weight"), Vocabulary.of(settings, {row.term: row.rarity for row in common})
+    size = min(max(visits // _VISITS_PER_COMMON_TERM, VOCABULARY_SIZE), _MOST_COMMON_TERMS)
+    contenders = rarities.where(F.col("doc_weight") >= visits * _LEAST_COMMON_SHARE)
+    common = most_frequent(contenders, size, by="doc_weight").select("term", "rarity").collect()
+    return rarities.drop("doc_weight"), Vocabulary.of(settings, dict(common))
 
 
 def _weighed(text: Column | str, common: Vocabulary) -> Column:
@@ -65,7 +73,9 @@ def _mean_rarities(logs: DataFrame, settings: TextSettings) -> DataFrame:
     weighed = with_text(logs, settings.excluded_fields).select(*shown, _weighed("text", common).alias("weighed"))
     with materialized(weighed, "weighed-requests") as requests:
         others = requests.select("log_id", F.explode("weighed.others").alias("term"))
-        rest = join_lookup(others, rarities, ["term"], salt_from="log_id").groupBy("log_id").agg(*sums("rarity"))
+        found = join_lookup(others, rarities, ["term"], salt_from="log_id").select("log_id", "rarity")
+        # The join scatters a request's terms over the tasks, so summing before the shuffle would only fill memory.
+        rest = found.repartition("log_id").groupBy("log_id").agg(*sums("rarity"))
         mean = ratio_or_zero(F.col("weighed.common") + F.coalesce("rarity", F.lit(0.0)), "weighed.terms")
         scores = requests.join(rest, "log_id", "left").select(*shown, F.round(mean, _DECIMALS).alias("anomaly_score"))
         return materialize(scores, "anomaly-scores")

@@ -8,7 +8,7 @@ import pytest
 from loglantern.features.text import TextSettings
 from loglantern.schema import ATTACK_FIELDS
 from loglantern.unsupervised import queries
-from loglantern.unsupervised.anomalies import anomaly_scores
+from loglantern.unsupervised.anomalies import anomaly_scores, term_rarities
 from loglantern.unsupervised.clusters import cluster_addresses
 from tests import brute_force as plain
 from tests.support import assert_same_rows, log_frame, table_rows, tuples
@@ -101,3 +101,12 @@ def test_a_term_seen_once_outranks_an_uncommon_one_beyond_thousands_of_common_on
     logs = log_frame(spark, [{"ip_address": str(n), "endpoint": path} for n, path in enumerate(paths)])
     ranks = dict(tuples(anomaly_scores(logs, TextSettings((), ("ip_address",))).select("log_id", "rank")))
     assert [ranks[log_id] for log_id in (1, 2, 3, 4)] == [1, 2, 2, 4]
+
+
+def test_more_traffic_keeps_more_terms_out_of_the_shuffle_and_scores_stay(spark, monkeypatch):
+    logs = log_frame(spark, [{"ip_address": str(n), "endpoint": f"page{n % 3_500}"} for n in range(12_000)])
+    settings = TextSettings((), ("ip_address",))
+    assert len(term_rarities(logs, settings)[1].terms) == 6_000
+    scores = tuples(anomaly_scores(logs, settings))
+    monkeypatch.setattr("loglantern.unsupervised.anomalies._MOST_COMMON_TERMS", 1)
+    assert_same_rows(tuples(anomaly_scores(logs, settings)), scores)
