@@ -28,7 +28,8 @@ class LiveDashboard(UpdatingJob):
         candidates = dashboard.shown_tallies(changes).unionByName(self.report.read(batch))
         tally = F.max(F.struct("records", "avg", "max", "min")).alias("tally")
         newest = candidates.groupBy("section", "item").agg(tally).select("section", "item", "tally.*")
-        self.report.upsert(batch, dashboard.shown_tallies(newest).coalesce(1))
+        # Without a shuffle, the task that writes the report would also sort every partition before it.
+        self.report.upsert(batch, dashboard.shown_tallies(newest).repartition(1))
 
     def read(self) -> DataFrame:
         return dashboard.present(self.report.read())

@@ -5,6 +5,7 @@ import random
 import threading
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,7 +21,7 @@ from loglantern.streaming.ingest import LineIngest, verdict_counts
 from loglantern.streaming.monitors import AddressProfiles, ErrorWindows, LiveDashboard
 from loglantern.streaming.retraining import ModelRefresh
 from loglantern.streaming.sessions import UserSessions
-from tests.support import assert_matches_sql, deliver, frame, table_rows, tuples
+from tests.support import assert_matches_sql, deliver, frame, log_frame, physical_plan, table_rows, tuples
 
 
 def _crash_after_storing(job, source):
@@ -80,6 +81,14 @@ def test_interrupted_job_ends_with_the_batch_answer(spark, awkward_dir, tmp_path
     assert_matches_sql(result, awkward_dir, statement)
 
 
+def test_the_task_that_writes_the_dashboard_sorts_no_partition(spark, tmp_path):
+    job = LiveDashboard(spark, str(tmp_path))
+    job.report = Mock(read=job.report.read)
+    job.store(job.changes(log_frame(spark, [{"endpoint": "/shop"}])), 0)
+    last_stage = physical_plan(job.report.upsert.call_args.args[1]).partition("Exchange")[0]
+    assert "Sort" not in last_stage
+
+
 def _logins(*batches):
     """Batches of one made-up user's logins, each given as seconds after noon and a status."""
     noon, ids = datetime(2025, 3, 1, 12), itertools.count(1)
