@@ -19,7 +19,7 @@ from loglantern.features.vocabulary import (
 )
 from loglantern.sources.tables import local_table
 from tests.brute_force import text_terms
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 STOP_WORDS = ("the", "aa")
 UNUSUAL_TEXTS = ["größe a_b 1.0.22 x it's", "ΟΔΟΣ İstanbul ǅ2 ½Ⅷ", "été 物流 🎁🎁 𝐀𝐁", "the THE a", "", "x yy zz"]
@@ -46,6 +46,13 @@ def test_listed_and_counted_terms_agree_beyond_ascii(spark):
     assert dict(tuples(counted)) == Counter(term for terms in expected for term in terms)
 
 
+def test_ascii_text_takes_a_plain_pattern_and_gives_the_same_terms(spark):
+    texts = [f"Ab{chr(code)}cd {chr(code) * 2}{ending}" for code in range(128) for ending in ("", " é")]
+    listed = ngram_terms(tokenize(_corpus(spark, texts).repartition(2)), "tokens").orderBy("log_id")
+    assert r"\w\w+" in physical_plan(listed)
+    assert [row.terms for row in listed.collect()] == list(map(text_terms, texts))
+
+
 def test_longer_runs_of_tokens(spark):
     terms = ngram_terms(tokenize(_corpus(spark, ["aa bb cc dd"])), "tokens", sizes=(3, 5))
     assert terms.first().terms == ["aa bb cc", "bb cc dd"]
