@@ -14,6 +14,7 @@ from loglantern.classifier.regression import Fit, run_fits
 from loglantern.classifier.scoring import score_logs
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings, with_label, with_text
+from loglantern.features.tokenized import tokenized
 from loglantern.features.vocabulary import Vocabulary, choose_vocabulary, count_terms
 from loglantern.operators.sampling import DEFAULT_SEED, TEST_SHARE, with_held_out
 
@@ -57,7 +58,8 @@ def fit_corpus(corpus: DataFrame, settings: TextSettings, c: float = 1.0, **sear
     """
     corpus = with_label(corpus)
     sizes = _class_sizes(corpus)
-    return _fit(corpus, choose_vocabulary(count_terms(corpus, settings), sum(sizes), settings), sizes, c, **search)
+    with tokenized(corpus, settings.stop_words) as tokens:
+        return _fit(tokens, choose_vocabulary(count_terms(tokens, settings), sum(sizes), settings), sizes, c, **search)
 
 
 def fit_logs(logs: DataFrame, settings: TextSettings, c: float = 1.0, **search) -> LinearModel:
