@@ -59,3 +59,23 @@ def test_tokens_are_dealt_out_in_whole_waves_of_tasks(spark, monkeypatch):
         assert tokens.rdd.getNumPartitions() == cores
         counted = count_terms(tokens, SETTINGS).collect()
     assert sorted(counted) == [(term, RECORDS, RECORDS) for term in ("aa", "aa bb", "bb")]
+
+
+def test_common_terms_take_a_bit_each_and_sums_stay_exact(spark):
+    random = np.random.default_rng(0)
+    shared = " ".join(f"key{n}" for n in range(50))
+    texts = [" ".join([shared, *(f"w{n}" for n in random.zipf(1.3, 12) % 150)]) for _ in range(97)]
+    texts += ["", None, "w1 " * 300 + "w149 " * 4]
+    labels = np.arange(100) % 2
+    corpus = local_table(spark, zip(texts, labels.tolist()), "text string, label int")
+    vocabulary, coefficients = fit_vocabulary(corpus, SETTINGS, size=400), random.normal(size=(1, 401))
+    with Examples(corpus, [Subset(vocabulary)]) as examples:
+        (sums,) = examples.sums([Probe(0, coefficients, with_moments=True)])
+        assert examples._blocks.agg(F.sum(F.length("columns"))).first()[0] < 60 * len(texts)
+
+    cells, matrix = vocabulary.features(pa.array(texts)), np.zeros((100, 401))
+    matrix[:, 0], matrix[cells.rows, cells.columns + 1] = 1, cells.values
+    chances = 1 / (1 + np.exp(-matrix @ coefficients[0]))
+    assert sums.loss == pytest.approx(-np.log(np.where(labels, chances, 1 - chances)).sum())
+    assert sums.gradient[0] == pytest.approx((chances - labels) @ matrix)
+    assert sums.moments[:, 0] == pytest.approx(np.array([chances * (1 - chances) @ matrix**n for n in (1, 2)]))
