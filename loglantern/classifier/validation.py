@@ -1,7 +1,7 @@
 """Testing the training recipe on rows that it has not seen: by folds and by weeks.
 
-Every trial has its own vocabulary and model, yet the logs are tokenised just twice for a whole
-group of trials: once to count terms per part, and once to build all their examples.
+Every trial has its own vocabulary and model, yet the logs are tokenised just once. Those tokens give
+the term counts per part, and the examples of each group of trials.
 """
 
 from collections import Counter, defaultdict
@@ -17,6 +17,7 @@ from loglantern.classifier.examples import Examples, Probe, Subset
 from loglantern.classifier.regression import Fit, run_fits
 from loglantern.classifier.training import both_classes
 from loglantern.features.text import TextSettings, with_label, with_text
+from loglantern.features.tokenized import tokenized
 from loglantern.features.vocabulary import Vocabulary, choose_vocabulary, count_terms
 from loglantern.functions.measures import sums
 from loglantern.functions.times import SLOT_ORIGIN, WEEK, slot_number
@@ -82,8 +83,16 @@ def run_trials(
 
     Each group of trials starts from the last model of the group before it.
     """
-    corpus = with_text(labelled, settings.excluded_fields)
-    vocabularies = _vocabularies(corpus, part, settings, trials) if trials else []
+    if not trials:
+        return
+    with tokenized(with_text(labelled, settings.excluded_fields), settings.stop_words, part) as tokens:
+        yield from _outcomes(tokens, F.col("part"), settings, trials, strengths)
+
+
+def _outcomes(
+    corpus: DataFrame, part: Column, settings: TextSettings, trials: Sequence[Trial], strengths: Sequence[float]
+) -> Iterator[Outcome]:
+    vocabularies = _vocabularies(corpus, part, settings, trials)
     latest = None
     for group in batched(zip(trials, vocabularies), TRIALS_PER_GROUP):
         subsets, runs = [], []

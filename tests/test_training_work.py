@@ -79,3 +79,8 @@ def test_common_terms_take_a_bit_each_and_sums_stay_exact(spark):
     assert sums.loss == pytest.approx(-np.log(np.where(labels, chances, 1 - chances)).sum())
     assert sums.gradient[0] == pytest.approx((chances - labels) @ matrix)
     assert sums.moments[:, 0] == pytest.approx(np.array([chances * (1 - chances) @ matrix**n for n in (1, 2)]))
+
+
+def test_all_folds_and_strengths_share_one_reading(logs, texts_written):
+    assert [row.records for row in tune_regularisation(logs, SETTINGS).collect()] == [RECORDS] * 4
+    assert texts_written.value == RECORDS
