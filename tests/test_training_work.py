@@ -84,3 +84,16 @@ def test_common_terms_take_a_bit_each_and_sums_stay_exact(spark):
 def test_all_folds_and_strengths_share_one_reading(logs, texts_written):
     assert [row.records for row in tune_regularisation(logs, SETTINGS).collect()] == [RECORDS] * 4
     assert texts_written.value == RECORDS
+
+
+@pytest.mark.parametrize("counts_per_merge", [1, 30, 1_000])
+def test_counts_are_exact_however_a_task_merges_its_batches(spark, monkeypatch, counts_per_merge):
+    monkeypatch.setattr("loglantern.features.vocabulary._COUNTS_PER_MERGE", counts_per_merge)
+    corpus = spark.range(25_000, numPartitions=1).withColumn("text", F.expr("concat('aa the aa aa b', id % 7)"))
+    totals, holders = Counter(), Counter()
+    for n in range(25_000):
+        terms = [(n % 2, term) for term in text_terms(f"aa the aa aa b{n % 7}", SETTINGS.stop_words)]
+        totals.update(terms)
+        holders.update(set(terms))
+    counted = count_terms(corpus, SETTINGS, part=F.col("id") % 2, weight=F.lit(0.5)).collect()
+    assert sorted(counted) == sorted((*key, totals[key], holders[key], holders[key] / 2) for key in totals)
