@@ -97,11 +97,10 @@ def train_with_hold_out(
     sizes = _class_sizes(logs)
     log.info("Loaded %d records.", sum(sizes))
     split = with_held_out(logs, "label", seed=seed)
-    training = with_text(split.where(~F.col("held_out")), settings.excluded_fields)
+    corpus = with_text(split if vocabulary_from_all else split.where(~F.col("held_out")), settings.excluded_fields)
     training_sizes = [size - round(size * TEST_SHARE) for size in sizes]
-    if vocabulary_from_all:
-        term_counts, texts = count_terms(with_text(logs, settings.excluded_fields), settings), sum(sizes)
-    else:
-        term_counts, texts = count_terms(training, settings), sum(training_sizes)
-    model = _fit(training, choose_vocabulary(term_counts, texts, settings), training_sizes, c, max_iterations)
+    texts = sum(sizes if vocabulary_from_all else training_sizes)
+    with tokenized(corpus, settings.stop_words, part=F.col("held_out")) as tokens:
+        vocabulary = choose_vocabulary(count_terms(tokens, settings), texts, settings)
+        model = _fit(tokens.where(F.col("part") == 0), vocabulary, training_sizes, c, max_iterations)
     return TrainingRun(model, split, sum(sizes))

@@ -97,3 +97,10 @@ def test_counts_are_exact_however_a_task_merges_its_batches(spark, monkeypatch,
         holders.update(set(terms))
     counted = count_terms(corpus, SETTINGS, part=F.col("id") % 2, weight=F.lit(0.5)).collect()
     assert sorted(counted) == sorted((*key, totals[key], holders[key], holders[key] / 2) for key in totals)
+
+
+def test_held_out_texts_are_read_once_for_the_vocabulary_and_not_learnt(logs, texts_written):
+    run = train_with_hold_out(logs, SETTINGS)
+    assert texts_written.value == RECORDS
+    unlearnt = {term for term, _, weight in run.model.rows() if abs(weight) < 0.005}
+    assert all((f"item{row.log_id}" in unlearnt) == row.held_out for row in run.logs.collect())
