@@ -104,3 +104,13 @@ def test_held_out_texts_are_read_once_for_the_vocabulary_and_not_learnt(logs, te
     assert texts_written.value == RECORDS
     unlearnt = {term for term, _, weight in run.model.rows() if abs(weight) < 0.005}
     assert all((f"item{row.log_id}" in unlearnt) == row.held_out for row in run.logs.collect())
+
+
+def test_lower_case_letters_beyond_ascii_need_no_pattern():
+    texts = ["skipped É", "größe Logística", "CAFÉ au lait", "物流 ok", "aa—bb", "ΟΔΟΣ. οδος"]
+    replace = term_matrix.pc.replace_substring_regex
+    with patch.object(term_matrix.pc, "replace_substring_regex", wraps=replace) as replacing:
+        found = term_matrix.find_terms(pa.array(texts).slice(1), ())
+    assert len(replacing.call_args.args[0]) == 3
+    for row, text in enumerate(texts[1:]):
+        assert found.terms.take(found.codes[found.rows == row]).to_pylist() == text_terms(text)
