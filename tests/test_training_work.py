@@ -114,3 +114,10 @@ def test_lower_case_letters_beyond_ascii_need_no_pattern():
     assert len(replacing.call_args.args[0]) == 3
     for row, text in enumerate(texts[1:]):
         assert found.terms.take(found.codes[found.rows == row]).to_pylist() == text_terms(text)
+
+
+def test_a_vocabulary_of_training_rows_reads_only_those_once(logs, texts_written):
+    run = train_with_hold_out(logs, SETTINGS, vocabulary_from_all=False)
+    assert texts_written.value == RECORDS * 4 // 5
+    terms = run.model.vocabulary.terms.to_pylist()
+    assert all((f"item{row.log_id}" in terms) != row.held_out for row in run.logs.collect())
