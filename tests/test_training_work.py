@@ -121,3 +121,11 @@ def test_a_vocabulary_of_training_rows_reads_only_those_once(logs, texts_written
     assert texts_written.value == RECORDS * 4 // 5
     terms = run.model.vocabulary.terms.to_pylist()
     assert all((f"item{row.log_id}" in terms) != row.held_out for row in run.logs.collect())
+
+
+def test_uploaded_records_are_written_as_text_once(spark, tmp_path, texts_written):
+    rows = [(n, 1, n, f'{{"path": "/page{n % 3}", "label": {n % 2}}}') for n in range(RECORDS)]
+    source = str(tmp_path / "lines.parquet")
+    local_table(spark, rows, "line_id bigint, upload_id bigint, line_no bigint, line string").write.parquet(source)
+    run, _ = train_from_uploads(spark, source, str(tmp_path / "model"), SETTINGS)
+    assert texts_written.value == run.records == RECORDS
