@@ -129,3 +129,8 @@ def test_uploaded_records_are_written_as_text_once(spark, tmp_path, texts_writte
     local_table(spark, rows, "line_id bigint, upload_id bigint, line_no bigint, line string").write.parquet(source)
     run, _ = train_from_uploads(spark, source, str(tmp_path / "model"), SETTINGS)
     assert texts_written.value == run.records == RECORDS
+
+
+def test_patterns_are_learnt_from_one_reading(logs, texts_written):
+    assert list(fit_patterns(logs, SETTINGS)) == ["pattern 0", "pattern 1", "pattern 2"]
+    assert texts_written.value == RECORDS
