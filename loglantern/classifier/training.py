@@ -15,7 +15,7 @@ from loglantern.classifier.scoring import score_logs
 from loglantern.errors import InputError
 from loglantern.features.text import TextSettings, with_label, with_text
 from loglantern.features.tokenized import tokenized
-from loglantern.features.vocabulary import Vocabulary, choose_vocabulary, count_terms
+from loglantern.features.vocabulary import Vocabulary, vocabulary_of_tokens
 from loglantern.operators.sampling import DEFAULT_SEED, TEST_SHARE, with_held_out
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def fit_corpus(corpus: DataFrame, settings: TextSettings, c: float = 1.0, **sear
     corpus = with_label(corpus)
     sizes = _class_sizes(corpus)
     with tokenized(corpus, settings.stop_words) as tokens:
-        return _fit(tokens, choose_vocabulary(count_terms(tokens, settings), sum(sizes), settings), sizes, c, **search)
+        return _fit(tokens, vocabulary_of_tokens(tokens, sum(sizes), settings), sizes, c, **search)
 
 
 def fit_logs(logs: DataFrame, settings: TextSettings, c: float = 1.0, **search) -> LinearModel:
@@ -101,6 +101,6 @@ def train_with_hold_out(
     training_sizes = [size - round(size * TEST_SHARE) for size in sizes]
     texts = sum(sizes if vocabulary_from_all else training_sizes)
     with tokenized(corpus, settings.stop_words, part=F.col("held_out")) as tokens:
-        vocabulary = choose_vocabulary(count_terms(tokens, settings), texts, settings)
+        vocabulary = vocabulary_of_tokens(tokens, texts, settings)
         model = _fit(tokens.where(F.col("part") == 0), vocabulary, training_sizes, c, max_iterations)
     return TrainingRun(model, split, sum(sizes))
