@@ -1,5 +1,6 @@
 """Watching a deployed model: what it flags, what it misses and what it leans on."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from loglantern.classifier.evaluation import ranking_quality
 from loglantern.classifier.model import LinearModel
-from loglantern.classifier.scoring import assess, score_logs
+from loglantern.classifier.scoring import assess, score_logs, scores_under
 from loglantern.features.text import text_fields, with_label, with_text
 from loglantern.functions.json_text import record_json
 from loglantern.functions.measures import ratio_or_zero, record_count, suspicious_count
 from loglantern.functions.requests import is_suspicious
 from loglantern.functions.times import log_date
 from loglantern.operators.ranking import top_per_group
+from loglantern.plans.scratch import materialize
 from loglantern.plans.sizing import broadcast_if_small
 from loglantern.reports.panels import TOP_LIST_LENGTH, largest_first
 from loglantern.schema import ATTACK_FIELDS, json_key
@@ -94,9 +96,14 @@ def text_skew(logs: DataFrame, model: LinearModel) -> DataFrame:
 
 def compare_models(logs: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """One row of ranking quality per named `model`, on the same requests with their attack fields removed."""
-    unannotated = logs.drop(*ATTACK_FIELDS)
-    rows = [
-        ranking_quality(score_logs(unannotated, model)).select(F.lit(name).alias("model"), "*")
-        for name, model in models.items()
-    ]
+    unannotated, readers, scored = with_label(logs.drop(*ATTACK_FIELDS)), defaultdict(list), {}
+    for name, model in models.items():
+        hidden = frozenset(model.vocabulary.settings.excluded_fields)
+        # Models that see the same text share one reading. A raw record may hold any field among its members.
+        readers[hidden if "members" in logs.columns else hidden.intersection(unannotated.columns)].append(name)
+    for hidden, names in readers.items():
+        scores = scores_under("text", [models[name] for name in names]).alias("scores")
+        stored = materialize(with_text(unannotated, sorted(hidden)).select("label", scores), "scores")
+        scored |= {name: stored.select("label", F.col("scores")[at].alias("score")) for at, name in enumerate(names)}
+    rows = [ranking_quality(scored[name]).select(F.lit(name).alias("model"), "*") for name in models]
     return reduce(lambda table, row: table.unionByName(row), rows)

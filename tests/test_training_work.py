@@ -8,15 +8,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loglantern.classifier.evaluation import ranking_quality
 from loglantern.classifier.examples import Examples, Probe, Subset
+from loglantern.classifier.model import with_weights
+from loglantern.classifier.monitoring import compare_models
 from loglantern.classifier.patterns import fit_patterns
 from loglantern.classifier.raw_jobs import train_from_uploads
+from loglantern.classifier.scoring import score_logs
 from loglantern.classifier.training import fit_logs, train_with_hold_out
 from loglantern.classifier.validation import tune_regularisation
 from loglantern.features import term_matrix
 from loglantern.features.text import TextSettings
 from loglantern.features.tokenized import tokenized
-from loglantern.features.vocabulary import count_terms, fit_vocabulary
+from loglantern.features.vocabulary import Vocabulary, count_terms, fit_vocabulary
 from loglantern.sources.tables import local_table
 from tests.brute_force import text_terms
 
@@ -134,3 +138,19 @@ def test_uploaded_records_are_written_as_text_once(spark, tmp_path, texts_writte
 def test_patterns_are_learnt_from_one_reading(logs, texts_written):
     assert list(fit_patterns(logs, SETTINGS)) == ["pattern 0", "pattern 1", "pattern 2"]
     assert texts_written.value == RECORDS
+
+
+def test_compared_models_that_see_the_same_text_share_one_reading(logs, texts_written):
+    def model(settings):
+        weights = {"endpoint": 1.0, "item1": 2.0, "item2": -3.0, "pattern": 5.0, "the": 0.5}
+        return with_weights(Vocabulary.of(settings, dict.fromkeys(weights, 1.0)), weights)
+
+    models = {"all": model(SETTINGS), "blind": model(TextSettings((), ("endpoint",)))}
+    models["honest"] = model(TextSettings((), ("suspicious_pattern",)))
+    logs = logs.withColumn("response_time", F.col("log_id"))
+    compared = compare_models(logs, models).collect()
+    assert texts_written.value == 2 * RECORDS
+    assert [row.model for row in compared] == list(models)
+    for name, *measures in compared:
+        alone = ranking_quality(score_logs(logs.drop("suspicious_pattern"), models[name])).first()
+        assert measures == pytest.approx(list(alone), rel=1e-12)
