@@ -154,3 +154,23 @@ def test_compared_models_that_see_the_same_text_share_one_reading(logs, texts_wr
     for name, *measures in compared:
         alone = ranking_quality(score_logs(logs.drop("suspicious_pattern"), models[name])).first()
         assert measures == pytest.approx(list(alone), rel=1e-12)
+
+
+def test_uploaded_lines_are_parsed_once(spark, tmp_path, monkeypatch, either_size):
+    parsed, from_json = spark.sparkContext.accumulator(0), F.from_json
+
+    @F.arrow_udf("string")
+    def counted(lines: pa.Array) -> pa.Array:
+        parsed.add(len(lines))
+        return lines
+
+    monkeypatch.setattr(F, "from_json", lambda line, *arguments: from_json(counted(line), *arguments))
+    good = [(n, 1, n, f'{{"path": "/page{n % 3}", "label": {n % 2}}}') for n in range(RECORDS)]
+    # An upload that is damaged on purpose.
+    bad = [(100, 2, 1, '{"label": 1}'), (101, 2, 3, "[]"), (102, 2, 2, '{"cut": ')]
+    source, rows = str(tmp_path / "lines.parquet"), [*good, *bad, good[0], bad[2], (103, 1, 99, " ")]
+    local_table(spark, rows, "line_id bigint, upload_id bigint, line_no bigint, line string").write.parquet(source)
+    run, rejected = train_from_uploads(spark, source, str(tmp_path / "model"), SETTINGS)
+    assert rejected.collect() == [(2, '{"cut": ')]
+    assert sorted(row.log_id for row in run.logs.collect()) == list(range(RECORDS))
+    assert parsed.value == len(good) + len(bad)
